@@ -1,0 +1,25 @@
+"""Joins against small dimension tables, broadcast only behind a checked row bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension side that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def attach_small(df: DataFrame, small: DataFrame, on, how: str = "left",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join `df` with a dimension side, broadcasting it when its size is proven small.
+
+    Beyond the bound the join is left to the planner, which shuffles both sides (and adaptive
+    execution may still switch strategy at run time).
+    """
+    side = F.broadcast(small) if is_bounded(small, max_rows) else small
+    return df.join(side, on, how)
