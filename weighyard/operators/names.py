@@ -6,9 +6,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """Unicode case folding, outer white space removed, inner runs of white space as one space."""
     return names.map(lambda s: None if s is None else " ".join(s.casefold().split()))

@@ -14,7 +14,7 @@ from weighyard.operators.plants import plant_codes, plant_list
 from weighyard.operators.status import status_board
 from weighyard.plans.report import report_lines
 from weighyard.sources import storage as store
-from weighyard.sources.feed import read_feed_fetches, read_plants, table_path
+from weighyard.sources.feed import read_feed_fetches, read_plants
 from weighyard.streaming.snapshot_stream import current_snapshot, run_snapshot_stream
 
 Build = Callable[[DataFrame], DataFrame]
@@ -31,10 +31,11 @@ def live_table(spark: SparkSession, tables_dir: str, name: str, build: Build | N
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         if build is not None:
-            store.publish(build(snapshot), published, name=f"v={batch_id:012d}")
+            suffix = store.new_version_name("x").split("=", 1)[1]
+            store.publish(build(snapshot), published, name=f"v={batch_id:012d}-{suffix}")
 
-    run_snapshot_stream(spark, table_path(tables_dir, "shipment_records"), read_feed_fetches(spark, tables_dir),
-                        f"{root}/snapshot", on_update=publish)
+    run_snapshot_stream(spark, tables_dir, read_feed_fetches(spark, tables_dir), f"{root}/snapshot",
+                        on_update=publish, file_glob="shipment_records.parquet")
     if build is None:
         return current_snapshot(spark, f"{root}/snapshot")
     latest = store.read_latest(spark, published)

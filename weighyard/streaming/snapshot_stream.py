@@ -57,18 +57,21 @@ def upsert_batch(batch: DataFrame, batch_id: int, fetches: DataFrame, root: str,
         on_update(spark.read.parquet(f"{target}/snapshot").select(*SHIPMENT_COLUMNS), batch_id)
 
 
-def run_snapshot_stream(spark: SparkSession, records_path: str, fetches: DataFrame, root: str,
+def run_snapshot_stream(spark: SparkSession, landing_dir: str, fetches: DataFrame, root: str,
                         on_update: OnUpdate | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True):
-    """Start the stream from landed record files into the snapshot under `root`.
+                        available_now: bool = True, file_glob: str | None = None):
+    """Start the stream from record files landing in `landing_dir` into the snapshot under `root`.
 
-    With `available_now` the query processes everything landed so far and stops; otherwise it
-    keeps running and the caller manages the returned StreamingQuery.
+    `file_glob` picks the record files when the folder holds other files too. With
+    `available_now` the query processes everything landed so far and stops; otherwise it keeps
+    running and the caller manages the returned StreamingQuery.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(records_path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    stream = reader.parquet(landing_dir)
     writer = (
         stream.writeStream
         .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, fetches, root, on_update))
