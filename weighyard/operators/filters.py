@@ -12,7 +12,12 @@ BULK = "02"
 
 
 def lookback(df: DataFrame, as_of, history: int = DEFAULT_HISTORY, column: str = "planning_ts") -> DataFrame:
-    """Rows planned on or after the as_of day minus `history` days; no upper bound; NULL drops out."""
+    """Rows planned on or after the as_of day minus `history` days; no upper bound; NULL drops out.
+
+    `history=None` keeps every row.
+    """
+    if history is None:
+        return df
     return df.where(F.to_date(F.col(column)) >= F.lit(lookback_start(as_of, history)))
 
 
