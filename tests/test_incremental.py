@@ -59,7 +59,8 @@ def test_merge_batch_twice_is_unchanged(spark):
     records = records_frame(spark, _records())
     once = merge_batch(None, records, fetches)
     twice = merge_batch(once, records, fetches)
-    assert _rows(once) == _rows(twice)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert once.count() == 5
 
 
 def test_stream_with_restarts_and_late_files(spark, scratch):

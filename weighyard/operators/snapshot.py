@@ -1,11 +1,14 @@
 """The current version of every shipment, chosen from all its landed records.
 
 Version rule: the greatest modified_at wins, an unparsable one ranking lowest; ties go to the
-record whose fetch was requested later, then to the larger fetch_id; rows still tied are repeats.
-
-The choice is one hash aggregation, `max(struct(rank, row))` per shipment_no. Spark computes it
-partially on the map side, so a shipment with very many records (repeats, refetches) is reduced
-before the shuffle instead of landing whole in one task, as a sort-based `row_number` would.
+record whose fetch was requested later, then to the larger fetch_id; rows still tied are repeats
+(any remaining difference is settled by the delivered text, so the choice is deterministic).
+
+The choice is one hash-partitioned aggregation, `max(struct(rank, record))` per shipment number,
+over the records as delivered: only modified_at is parsed before the shuffle, and the other
+fields are typed after it, for the winning record alone. Spark computes the maximum partially
+on the map side, so a shipment with very many records (repeats, refetches) is reduced before
+the shuffle instead of landing whole in one task, as a sort-based `row_number` would.
 """
 
 from __future__ import annotations
@@ -13,36 +16,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weighyard.operators.joins import attach_small
+from weighyard.functions.stamps import parse_record_time
 from weighyard.operators.ingest import type_records
-from weighyard.schema import SHIPMENT_COLUMNS
+from weighyard.operators.joins import attach_small
+from weighyard.schema import FEED_FIELDS, RECORD_COLUMNS
 
-_RANK = ["modified_at", "requested_at", "fetch_id"]
+_RANK = ["_modified_at", "requested_at", "fetch_id"]
+_TEXT = [f for f in FEED_FIELDS if f != "tedlr_shipment_no"]
 
 
-def with_requested_at(typed: DataFrame, fetches: DataFrame) -> DataFrame:
+def with_requested_at(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add the requested_at of each row's fetch (NULL when the fetch is unknown)."""
-    return attach_small(typed, fetches.select("fetch_id", "requested_at"), "fetch_id")
+    return attach_small(records, fetches.select("fetch_id", "requested_at"), "fetch_id")
+
+
+def latest_records(candidates: DataFrame) -> DataFrame:
+    """The winning landed record per shipment, from records carrying requested_at.
+
+    Returns the record columns plus requested_at, so the result can be merged again.
+    """
+    ranked = candidates.withColumn("_modified_at", parse_record_time("modifiedon"))
+    best = ranked.groupBy("tedlr_shipment_no").agg(
+        F.max(F.struct(*[F.col(c) for c in _RANK + _TEXT])).alias("best"))
+    return best.select("tedlr_shipment_no", *[F.col(f"best.{c}").alias(c) for c in _TEXT + ["fetch_id",
+                                                                                             "requested_at"]]) \
+        .select(*RECORD_COLUMNS, "requested_at")
 
 
-def latest_versions(candidates: DataFrame, carry=()) -> DataFrame:
-    """One row per shipment_no from typed rows that carry requested_at.
+def shipment_snapshot(records: DataFrame, fetches: DataFrame, extra=None) -> DataFrame:
+    """The current typed row per shipment from raw landed records and the fetch log.
 
-    `carry` names extra columns to keep from the chosen row; they take part in the final
-    tie-break only after every shipment column.
+    `extra` adds named expressions over the winning record's feed fields.
     """
-    rest = [c for c in SHIPMENT_COLUMNS if c not in ("shipment_no", "modified_at", "fetch_id")]
-    rest += [c for c in carry if c not in _RANK]
-    ranked = F.struct(*[F.col(c) for c in _RANK], *[F.col(c) for c in rest])
-    best = candidates.groupBy("shipment_no").agg(F.max(ranked).alias("best"))
-    out = [c for c in SHIPMENT_COLUMNS if c != "shipment_no"] + list(carry)
-    return best.select("shipment_no", *[F.col(f"best.{c}").alias(c) for c in out]) \
-        .select(*SHIPMENT_COLUMNS, *carry)
-
-
-def shipment_snapshot(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The current row per shipment from raw landed records and the fetch log."""
-    return latest_versions(with_requested_at(type_records(records), fetches))
+    winners = latest_records(with_requested_at(records.select(*RECORD_COLUMNS), fetches))
+    return type_records(winners, extra)
 
 
 def landed_by(records: DataFrame, fetches: DataFrame, cutoff_utc) -> tuple[DataFrame, DataFrame]:

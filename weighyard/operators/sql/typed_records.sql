@@ -1,4 +1,5 @@
--- Landed shipment records typed by the ingest rules (DuckDB dialect), one row per record.
+-- Landed shipment records typed by the ingest rules (DuckDB dialect), one row per record,
+-- followed by the delivered text fields.
 SELECT
   tedlr_shipment_no AS shipment_no,
   CAST(fetch_id AS BIGINT) AS fetch_id,
@@ -24,5 +25,6 @@ SELECT
        WHEN regexp_full_match(tedlr_weighout_date || tedlr_weighout_time, '[0-9]{14}')
        THEN try_strptime(tedlr_weighout_date || tedlr_weighout_time, '%Y%m%d%H%M%S') END AS weighout_ts,
   CASE WHEN regexp_full_match(createdon, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(createdon AS TIMESTAMP) END AS created_at,
-  CASE WHEN regexp_full_match(modifiedon, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(modifiedon AS TIMESTAMP) END AS modified_at
+  CASE WHEN regexp_full_match(modifiedon, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(modifiedon AS TIMESTAMP) END AS modified_at,
+  shipment_records.* EXCLUDE (fetch_id)
 FROM shipment_records

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from weighyard.functions.days import utc_instant
 from weighyard.operators.ingest import quarantine, type_records
 from weighyard.operators.pages import ingest_pages
-from weighyard.operators.snapshot import latest_versions, shipment_snapshot, snapshot_as_of, with_requested_at
-from weighyard.schema import RECORD_COLUMNS, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
+from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
+from weighyard.schema import RECORD_COLUMNS, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
 from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records
 
@@ -122,7 +122,7 @@ def shipment_snapshot_all_sources(spark: SparkSession, tables_dir: str, workspac
     page_records, _, _ = ingest_pages(read_feed_pages(spark, tables_dir))
     candidates = read_shipment_records(spark, tables_dir).select(*RECORD_COLUMNS).unionByName(
         page_candidates(page_records))
-    snap = latest_versions(with_requested_at(type_records(candidates), fetches))
+    snap = type_records(latest_records(with_requested_at(candidates, fetches)))
     return _published(spark, snap, f"{store.workspace(spark, workspace)}/shipment_snapshot_all_sources")
 
 
@@ -139,14 +139,15 @@ def _progress(spark: SparkSession, root: str):
 
 
 def merge_batch(state: DataFrame | None, batch_records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Upsert a batch of records into the stored snapshot under the version rule.
+    """Upsert a batch of records into the stored winners under the version rule.
 
-    An incoming row replaces the stored one only if it ranks higher, so repeats and late rows
-    change nothing and applying the same batch twice gives the same table.
+    The stored state holds the winning record per shipment as delivered, with its fetch's
+    requested_at. An incoming record replaces the stored one only if it ranks higher, so repeats
+    and late records change nothing and applying the same batch twice gives the same table.
     """
-    incoming = with_requested_at(type_records(batch_records), fetches)
+    incoming = with_requested_at(batch_records.select(*RECORD_COLUMNS), fetches)
     candidates = incoming if state is None else state.unionByName(incoming)
-    return latest_versions(candidates, carry=["requested_at"])
+    return latest_records(candidates)
 
 
 def merge_fetches(records: DataFrame, fetches: DataFrame, root: str, batch_size: int = 50,
@@ -189,7 +190,7 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
     progress = _progress(spark, root)
     if progress is None:
         return spark.createDataFrame([], SHIPMENT_SCHEMA)
-    return spark.read.parquet(f"{progress[0]}/snapshot").select(*SHIPMENT_COLUMNS)
+    return type_records(spark.read.parquet(f"{progress[0]}/snapshot").select(*RECORD_COLUMNS))
 
 
 def shipment_snapshot_merge(spark: SparkSession, tables_dir: str, workspace: str | None = None,

@@ -13,8 +13,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weighyard.operators.ingest import type_records
 from weighyard.plans.landing import COMMIT_MARKER, merge_batch
-from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
+from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
 
 OnUpdate = Callable[[DataFrame, int], None]
@@ -39,7 +40,7 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     state = latest_state(spark, root)
     if state is None:
         return spark.createDataFrame([], SHIPMENT_SCHEMA)
-    return state.select(*SHIPMENT_COLUMNS)
+    return type_records(state.select(*RECORD_COLUMNS))
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, fetches: DataFrame, root: str,
@@ -54,7 +55,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, fetches: DataFrame, root: str,
     merged.write.mode("errorifexists").parquet(f"{target}/snapshot")
     store.write_text_file(spark, f"{target}/{COMMIT_MARKER}", str(batch_id))
     if on_update is not None:
-        on_update(spark.read.parquet(f"{target}/snapshot").select(*SHIPMENT_COLUMNS), batch_id)
+        on_update(type_records(spark.read.parquet(f"{target}/snapshot").select(*RECORD_COLUMNS)), batch_id)
 
 
 def run_snapshot_stream(spark: SparkSession, landing_dir: str, fetches: DataFrame, root: str,
