@@ -158,3 +158,14 @@ def report_page(lines: DataFrame) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("section", "line", "html")))
     body = F.array_join(F.transform(ordered, lambda x: x["html"]), "\n")
     return fragments.agg(F.concat(F.lit(PAGE_HEAD), body, F.lit(PAGE_TAIL)).alias("html"))
+
+
+STATUS_DISPLAY = dict(zip(["material", "qty", "trucks_awaiting", "trucks_inside", "trucks_departed"], STATUS_LABELS))
+CUSTOMER_DISPLAY = dict(zip(["customer", "bagged_material", "qty_bagged", "bulk_material", "qty_bulk"],
+                            CUSTOMER_LABELS))
+PACKER_DISPLAY = dict(zip(["packer", "qty"], PACKER_LABELS))
+
+
+def label_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename typed columns to their display labels (for example `qty_bagged` to 'Qty Bagged')."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
