@@ -14,6 +14,7 @@ from weighyard.schema import (
     SHIPMENT_COLUMNS,
     STAMP_COLUMNS,
     TEXT_COLUMNS,
+    TYPED_FIELDS,
     require_columns,
 )
 
@@ -38,9 +39,10 @@ def typed_columns(strict_stamps: bool = False) -> dict[str, Column]:
 def type_records(records: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """One typed row per landed record. Malformed stamps and quantities become NULL; text is kept as delivered.
 
-    `extra` adds named expressions over the feed fields after the typed columns.
+    Only the feed fields the typed row is made from are needed, plus fetch_id. `extra` adds named
+    expressions over the feed fields after the typed columns.
     """
-    require_columns(records.columns, RECORD_COLUMNS, "shipment records")
+    require_columns(records.columns, TYPED_FIELDS + ["fetch_id"], "shipment records")
     exprs = {**typed_columns(), **(extra or {})}
     return records.select(*[expr.alias(name) for name, expr in exprs.items()])
 

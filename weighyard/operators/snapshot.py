@@ -1,12 +1,16 @@
 """The current version of every shipment, chosen from all its landed records.
 
 Version rule: the greatest modified_at wins, an unparsable one ranking lowest; ties go to the
-record whose fetch was requested later, then to the larger fetch_id; rows still tied are repeats
-(any remaining difference is settled by the delivered text, so the choice is deterministic).
+record whose fetch was requested later, then to the larger fetch_id. Rows still tied are meant to
+be repeats, but landed data also holds tied rows that differ (a stamp filled in one and blank in
+the other). Those are settled by the delivered text of the fields the typed row is made from, in
+feed order, so the choice is deterministic and never depends on a field the snapshot drops; the
+carried-only fields (driver, dispatcher, ...) break ties last, among rows whose typed values agree.
 
 The choice is one hash-partitioned aggregation, `max(struct(rank, record))` per shipment number,
 over the records as delivered: only modified_at is parsed before the shuffle, and the other
-fields are typed after it, for the winning record alone. Spark computes the maximum partially
+fields are typed after it, for the winning record alone. The typed snapshot never reads the
+carried-only fields, so the scan prunes them. Spark computes the maximum partially
 on the map side, so a shipment with very many records (repeats, refetches) is reduced before
 the shuffle instead of landing whole in one task, as a sort-based `row_number` would.
 """
@@ -19,10 +23,11 @@ from pyspark.sql import functions as F
 from weighyard.functions.stamps import parse_record_time
 from weighyard.operators.ingest import type_records
 from weighyard.operators.joins import attach_small
-from weighyard.schema import FEED_FIELDS, RECORD_COLUMNS
+from weighyard.schema import CARRIED_FIELDS, FEED_FIELDS, TYPED_FIELDS
 
 _RANK = ["_modified_at", "requested_at", "fetch_id"]
-_TEXT = [f for f in FEED_FIELDS if f != "tedlr_shipment_no"]
+_KEY = "tedlr_shipment_no"
+_TYPED = [f for f in TYPED_FIELDS if f != _KEY]
 
 
 def with_requested_at(records: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -30,17 +35,19 @@ def with_requested_at(records: DataFrame, fetches: DataFrame) -> DataFrame:
     return attach_small(records, fetches.select("fetch_id", "requested_at"), "fetch_id")
 
 
-def latest_records(candidates: DataFrame) -> DataFrame:
+def latest_records(candidates: DataFrame, carried: bool = True) -> DataFrame:
     """The winning landed record per shipment, from records carrying requested_at.
 
-    Returns the record columns plus requested_at, so the result can be merged again.
+    Returns the record columns plus requested_at, so the result can be merged again. With
+    `carried=False` only the fields the typed row needs take part (and come back), which picks
+    a record with the same typed values.
     """
+    fields = _TYPED + (CARRIED_FIELDS if carried else [])
     ranked = candidates.withColumn("_modified_at", parse_record_time("modifiedon"))
-    best = ranked.groupBy("tedlr_shipment_no").agg(
-        F.max(F.struct(*[F.col(c) for c in _RANK + _TEXT])).alias("best"))
-    return best.select("tedlr_shipment_no", *[F.col(f"best.{c}").alias(c) for c in _TEXT + ["fetch_id",
-                                                                                             "requested_at"]]) \
-        .select(*RECORD_COLUMNS, "requested_at")
+    best = ranked.groupBy(_KEY).agg(F.max(F.struct(*[F.col(c) for c in _RANK + fields])).alias("best"))
+    out = [f for f in FEED_FIELDS if f == _KEY or f in fields]
+    return best.select(_KEY, *[F.col(f"best.{c}").alias(c) for c in fields + ["fetch_id", "requested_at"]]) \
+        .select(*out, "fetch_id", "requested_at")
 
 
 def shipment_snapshot(records: DataFrame, fetches: DataFrame, extra=None) -> DataFrame:
@@ -48,7 +55,7 @@ def shipment_snapshot(records: DataFrame, fetches: DataFrame, extra=None) -> Dat
 
     `extra` adds named expressions over the winning record's feed fields.
     """
-    winners = latest_records(with_requested_at(records.select(*RECORD_COLUMNS), fetches))
+    winners = latest_records(with_requested_at(records.select(*TYPED_FIELDS, "fetch_id"), fetches), carried=False)
     return type_records(winners, extra)
 
 

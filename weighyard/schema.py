@@ -86,6 +86,16 @@ SHIPMENT_COLUMNS = (
     + list(RECORD_TIME_COLUMNS)
 )
 
+# The feed fields the typed shipment row is made from, in feed order; the others are carried only.
+_TYPED_SOURCES = (
+    set(TEXT_COLUMNS.values())
+    | set(QUANTITY_COLUMNS.values())
+    | {part for parts in STAMP_COLUMNS.values() for part in parts}
+    | set(RECORD_TIME_COLUMNS.values())
+)
+TYPED_FIELDS = [f for f in FEED_FIELDS if f in _TYPED_SOURCES]
+CARRIED_FIELDS = [f for f in FEED_FIELDS if f not in _TYPED_SOURCES]
+
 SHIPMENT_SCHEMA = T.StructType(
     [T.StructField("shipment_no", T.StringType(), True), T.StructField("fetch_id", T.LongType(), True)]
     + [T.StructField(c, T.StringType(), True) for c in TEXT_COLUMNS if c != "shipment_no"]
