@@ -1,8 +1,9 @@
 """Customers served today: bagged and bulk quantities per customer, materials paired side by side.
 
-Both sides are aggregated before they meet, so the full outer join pairs groups, not shipments:
-its input is at most (customers x materials) rows per plant, and the m x n pairing per customer
-is the table's defined shape, not an accident of joining raw rows.
+Both sides are cut from one aggregation (per plant, customer, division and material), so the
+shipments are read and shuffled once, and the full outer join pairs groups, not shipments: its
+input is at most (customers x materials) rows per plant, and the m x n pairing per customer is
+the table's defined shape, not an accident of joining raw rows.
 """
 
 from __future__ import annotations
@@ -26,22 +27,27 @@ def departed_rows(shipments: DataFrame, as_of, plants, history: int = DEFAULT_HI
     return lookback(rows, as_of, history).where(is_departed(as_of, day_match))
 
 
-def bagged_by_customer(departed: DataFrame) -> DataFrame:
-    """Planned quantity of bagged ('01') departures per plant, customer and material."""
+def by_customer_and_division(departed: DataFrame) -> DataFrame:
+    """Planned quantity and net weight of bagged and bulk departures per plant, customer, division
+    and material, in one aggregation that both sides of the table are cut from."""
     return (
-        departed.where((F.col("division") == BAGGED) & F.col("customer").isNotNull() & F.col("material").isNotNull())
-        .groupBy("plant", "customer", F.col("material").alias("bagged_material"))
-        .agg(sum_or_zero("planned_qty").alias("qty_bagged"))
+        departed.where(F.col("division").isin(BAGGED, BULK) & F.col("customer").isNotNull()
+                       & F.col("material").isNotNull())
+        .groupBy("plant", "customer", "division", "material")
+        .agg(sum_or_zero("planned_qty").alias("planned_qty"), sum_or_zero("net_weight").alias("net_weight"))
     )
 
 
-def bulk_by_customer(departed: DataFrame) -> DataFrame:
+def bagged_by_customer(groups: DataFrame) -> DataFrame:
+    """Planned quantity of bagged ('01') departures per plant, customer and material."""
+    return groups.where(F.col("division") == BAGGED).select(
+        "plant", "customer", F.col("material").alias("bagged_material"), F.col("planned_qty").alias("qty_bagged"))
+
+
+def bulk_by_customer(groups: DataFrame) -> DataFrame:
     """Net weight of bulk ('02') departures per plant, customer and material."""
-    return (
-        departed.where((F.col("division") == BULK) & F.col("customer").isNotNull() & F.col("material").isNotNull())
-        .groupBy("plant", "customer", F.col("material").alias("bulk_material"))
-        .agg(sum_or_zero("net_weight").alias("qty_bulk"))
-    )
+    return groups.where(F.col("division") == BULK).select(
+        "plant", "customer", F.col("material").alias("bulk_material"), F.col("net_weight").alias("qty_bulk"))
 
 
 def pair_bagged_bulk(bagged: DataFrame, bulk: DataFrame, strict: bool = True) -> DataFrame:
@@ -62,8 +68,8 @@ def pair_bagged_bulk(bagged: DataFrame, bulk: DataFrame, strict: bool = True) ->
 def customer_dispatch(shipments: DataFrame, as_of, plants, history: int = DEFAULT_HISTORY,
                       day_match: str = DAY_MATCH_DATE, strict: bool = True) -> DataFrame:
     """Columns: plant, customer, bagged_material, qty_bagged, bulk_material, qty_bulk."""
-    departed = departed_rows(shipments, as_of, plants, history, day_match)
-    return pair_bagged_bulk(bagged_by_customer(departed), bulk_by_customer(departed), strict)
+    groups = by_customer_and_division(departed_rows(shipments, as_of, plants, history, day_match))
+    return pair_bagged_bulk(bagged_by_customer(groups), bulk_by_customer(groups), strict)
 
 
 def order_customers(df: DataFrame) -> DataFrame:

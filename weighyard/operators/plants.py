@@ -41,9 +41,3 @@ def plant_list(plants: DataFrame, codes=None, reported_only: bool = True) -> lis
 
 def plant_codes(plants: DataFrame, codes=None, reported_only: bool = True) -> list[str]:
     return [p.code for p in plant_list(plants, codes, reported_only)]
-
-
-def scope_frame(spark, codes, include_all: bool) -> DataFrame:
-    """A small frame of scope codes: 'all' (optionally) and the given plant codes."""
-    scopes = (["all"] if include_all else []) + list(codes)
-    return spark.createDataFrame([(s,) for s in scopes], "scope string").select(F.col("scope"))
