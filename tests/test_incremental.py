@@ -3,6 +3,7 @@
 import datetime as dt
 
 from fixtures import record, records_frame
+from pyspark.sql import functions as F
 
 from weighyard.operators.snapshot import shipment_snapshot
 from weighyard.plans.landing import ingest_records, merge_batch, merge_fetches
@@ -54,6 +55,22 @@ def test_merge_resumes_and_equals_snapshot(spark, scratch):
     assert _rows(final) == expected
 
 
+def test_merge_applies_rows_of_quiet_and_unlogged_fetches(spark, scratch):
+    # Fetch 2 is logged as failed yet has rows; fetch 9 is missing from the log.
+    logged = _fetches(spark, 8).withColumn(
+        "http_status", F.when(F.col("fetch_id") == 2, F.lit(500)).otherwise(F.col("http_status")))
+    rows = [r for r in _records() if r[-1] != 2]
+    rows += [record(tedlr_shipment_no="S1", fetch_id=2, modifiedon="2024-03-01 11:59:00", tedlr_plant="quiet"),
+             record(tedlr_shipment_no="S9", fetch_id=9, modifiedon="2024-03-01 09:00:00", tedlr_plant="unlogged")]
+    records = records_frame(spark, rows)
+    expected = _rows(shipment_snapshot(records, logged))
+    root = f"{scratch}/merge"
+    assert _rows(merge_fetches(records, logged, root, batch_size=3)) == expected
+    assert _rows(merge_fetches(records, logged, root, batch_size=3)) == expected
+    plants = {r.shipment_no: r.plant for r in merge_fetches(records, logged, root).collect()}
+    assert plants["S1"] == "quiet" and plants["S9"] == "unlogged"
+
+
 def test_merge_batch_twice_is_unchanged(spark):
     fetches = _fetches(spark, 8)
     records = records_frame(spark, _records())
@@ -76,3 +93,13 @@ def test_stream_with_restarts_and_late_files(spark, scratch):
         run_snapshot_stream(spark, landing, fetches, root)
     expected = _rows(shipment_snapshot(records_frame(spark, rows), fetches))
     assert _rows(current_snapshot(spark, root)) == expected
+
+
+def test_merge_keeps_state_per_input_folder(spark, scratch, data_dir):
+    from weighyard.plans.landing import shipment_snapshot_merge
+    from weighyard.sources.feed import read_feed_fetches, read_shipment_records
+
+    for folder in (f"{data_dir}/sf0.001", f"{data_dir}/odd", f"{data_dir}/sf0.001"):
+        merged = shipment_snapshot_merge(spark, folder, workspace=scratch, batch_size=500)
+        expected = shipment_snapshot(read_shipment_records(spark, folder), read_feed_fetches(spark, folder))
+        assert _rows(merged) == _rows(expected)

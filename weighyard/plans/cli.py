@@ -31,9 +31,8 @@ def main(argv=None) -> None:
     job = jobs.dispatch_report_html if args.html else jobs.dispatch_report
     df = job(spark, args.tables, as_of=args.as_of, history=args.history, plants=args.plants,
              workspace=args.workspace)
-    root = store.workspace(spark, args.workspace)
     name = "dispatch_report_html" if args.html else "dispatch_report"
-    print(store.latest_version(spark, f"{root}/{name}") or df.inputFiles())
+    print(store.latest_version(spark, store.job_root(spark, name, args.tables, args.workspace)) or df.inputFiles())
 
 
 if __name__ == "__main__":

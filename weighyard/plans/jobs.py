@@ -161,7 +161,7 @@ def dispatch_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, h
                     plants=None, workspace: str | None = None, shipments: DataFrame | None = None) -> DataFrame:
     """The daily report as displayed lines, published as the new current report and read back."""
     lines = _report(spark, tables_dir, as_of, history, plants, shipments)
-    root = f"{store.workspace(spark, workspace)}/dispatch_report"
+    root = store.job_root(spark, "dispatch_report", tables_dir, workspace)
     return spark.read.parquet(store.publish(lines, root))
 
 
@@ -172,7 +172,7 @@ def dispatch_report_point_in_time(spark: SparkSession, tables_dir: str, as_of=DE
     rows = snapshot_at(spark, tables_dir, plant_time_to_utc(as_of))
     lines = _report(spark, tables_dir, as_of, history, plants, rows)
     stamp = as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
-    root = f"{store.workspace(spark, workspace)}/dispatch_report_at/as_of={stamp}"
+    root = f"{store.job_root(spark, 'dispatch_report_at', tables_dir, workspace)}/as_of={stamp}"
     return spark.read.parquet(store.publish(lines, root))
 
 
@@ -182,7 +182,7 @@ def dispatch_report_html(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     from weighyard.plans.report import report_page
 
     page = report_page(_report(spark, tables_dir, as_of, history, plants, None))
-    root = f"{store.workspace(spark, workspace)}/dispatch_report_html"
+    root = store.job_root(spark, "dispatch_report_html", tables_dir, workspace)
     path = store.publish(page.coalesce(1), root, fmt="text")
     return spark.read.text(path, wholetext=True).withColumnRenamed("value", "html")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weighyard.functions.days import utc_instant
 from weighyard.operators.ingest import quarantine, type_records
+from weighyard.operators.joins import attach_small
 from weighyard.operators.pages import ingest_pages
 from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
 from weighyard.schema import RECORD_COLUMNS, SHIPMENT_SCHEMA
@@ -68,7 +69,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
 
 def shipment_records_ingest(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Typed shipment records, one per landed row, ingesting only fetches not ingested before."""
-    root = f"{store.workspace(spark, workspace)}/shipment_records_typed"
+    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace)
     return ingest_records(read_shipment_records(spark, tables_dir), root)
 
 
@@ -88,7 +89,7 @@ def write_page_ingest(pages: DataFrame, root: str) -> str:
 
 def feed_pages_ingest(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Shipment records parsed from raw pages (26 text fields, keyed by fetch, page and position)."""
-    root = f"{store.workspace(spark, workspace)}/feed_pages_ingest"
+    root = store.job_root(spark, "feed_pages_ingest", tables_dir, workspace)
     folder = write_page_ingest(read_feed_pages(spark, tables_dir), root)
     return spark.read.parquet(f"{folder}/records")
 
@@ -102,7 +103,7 @@ def _published(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 def shipment_snapshot_job(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """The current row per shipment, written as a new version of the snapshot table."""
     snap = shipment_snapshot(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir))
-    return _published(spark, snap, f"{store.workspace(spark, workspace)}/shipment_snapshot")
+    return _published(spark, snap, store.job_root(spark, "shipment_snapshot", tables_dir, workspace))
 
 
 def shipment_snapshot_as_of(spark: SparkSession, tables_dir: str, cutoff_utc=DEFAULT_CUTOFF_UTC) -> DataFrame:
@@ -123,7 +124,7 @@ def shipment_snapshot_all_sources(spark: SparkSession, tables_dir: str, workspac
     candidates = read_shipment_records(spark, tables_dir).select(*RECORD_COLUMNS).unionByName(
         page_candidates(page_records))
     snap = type_records(latest_records(with_requested_at(candidates, fetches)))
-    return _published(spark, snap, f"{store.workspace(spark, workspace)}/shipment_snapshot_all_sources")
+    return _published(spark, snap, store.job_root(spark, "shipment_snapshot_all_sources", tables_dir, workspace))
 
 
 # --- incremental merge -------------------------------------------------------------------------------
@@ -135,7 +136,8 @@ def _progress(spark: SparkSession, root: str):
         return None
     folder = states[-1]
     seq, requested_at, fetch_id = store.read_text_file(spark, f"{folder}/{COMMIT_MARKER}").split("\t")
-    return folder, int(seq), dt.datetime.fromisoformat(requested_at), int(fetch_id)
+    last_at = dt.datetime.fromisoformat(requested_at) if requested_at else None
+    return folder, int(seq), last_at, int(fetch_id)
 
 
 def merge_batch(state: DataFrame | None, batch_records: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -154,38 +156,60 @@ def merge_fetches(records: DataFrame, fetches: DataFrame, root: str, batch_size:
                   max_batches: int | None = None) -> DataFrame:
     """Apply landed fetches in order of requested_at then fetch_id, `batch_size` at a time.
 
-    Progress is stored with each new state; a restart resumes after the last committed batch.
-    Returns the current snapshot (without the bookkeeping column).
+    Every fetch of the log is applied: one whose status says it carries nothing adds no rows,
+    and rows that did land under it are not lost. Progress is stored with each new state; a
+    restart resumes after the last committed batch. Records whose fetch is missing from the log
+    are applied last, in one more batch (repeating it changes nothing). Returns the current
+    snapshot (without the bookkeeping column).
     """
     spark = records.sparkSession
-    carrying = fetches.where((F.col("http_status") == 200) & (F.col("landing") == "records")) \
-        .select("fetch_id", "requested_at")
+    logged = fetches.select("fetch_id", "requested_at")
     applied = 0
     while max_batches is None or applied < max_batches:
         progress = _progress(spark, root)
-        pending = carrying
+        pending = logged
         state = None
         seq = 0
         if progress is not None:
             folder, seq, last_at, last_id = progress
-            last_at_lit = F.lit(last_at.replace(tzinfo=dt.timezone.utc))
-            pending = carrying.where((F.col("requested_at") > last_at_lit)
-                                     | ((F.col("requested_at") == last_at_lit) & (F.col("fetch_id") > last_id)))
+            if last_at is not None:
+                last_at_lit = F.lit(last_at.replace(tzinfo=dt.timezone.utc))
+                pending = logged.where((F.col("requested_at") > last_at_lit)
+                                       | ((F.col("requested_at") == last_at_lit) & (F.col("fetch_id") > last_id)))
             state = spark.read.parquet(f"{folder}/snapshot")
         batch = pending.orderBy("requested_at", "fetch_id").limit(batch_size).collect()
         if not batch:
             break
         ids = [r["fetch_id"] for r in batch]
-        merged = merge_batch(state, records.where(F.col("fetch_id").isin(ids)).select(*RECORD_COLUMNS), fetches)
-        target = f"{root}/{store.new_version_name('state')}"
-        merged.write.mode("errorifexists").parquet(f"{target}/snapshot")
         last = batch[-1]
         last_at = last["requested_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
-        _commit(spark, target, f"{seq + 1}\t{last_at.isoformat()}\t{last['fetch_id']}")
+        _write_state(spark, root, merge_batch(state, records.where(F.col("fetch_id").isin(ids)), fetches),
+                     f"{seq + 1}\t{last_at.isoformat()}\t{last['fetch_id']}")
         applied += 1
+    if max_batches is None or applied < max_batches:
+        _apply_unlogged(records, fetches, root)
     return read_merged(spark, root)
 
 
+def _write_state(spark: SparkSession, root: str, merged: DataFrame, marker: str) -> None:
+    target = f"{root}/{store.new_version_name('state')}"
+    merged.write.mode("errorifexists").parquet(f"{target}/snapshot")
+    _commit(spark, target, marker)
+
+
+def _apply_unlogged(records: DataFrame, fetches: DataFrame, root: str) -> None:
+    """Merge the records whose fetch_id the log lacks, if any, keeping the stored progress."""
+    spark = records.sparkSession
+    unlogged = attach_small(records, fetches.select("fetch_id"), "fetch_id", how="left_anti")
+    if not unlogged.limit(1).collect():
+        return
+    progress = _progress(spark, root)
+    state = spark.read.parquet(f"{progress[0]}/snapshot") if progress else None
+    seq, last_at, last_id = progress[1:] if progress else (0, None, -1)
+    last_at = last_at.isoformat() if last_at is not None else ""
+    _write_state(spark, root, merge_batch(state, unlogged, fetches), f"{seq}\t{last_at}\t{last_id}")
+
+
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
     progress = _progress(spark, root)
     if progress is None:
@@ -196,6 +220,6 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
 def shipment_snapshot_merge(spark: SparkSession, tables_dir: str, workspace: str | None = None,
                             batch_size: int = 50) -> DataFrame:
     """The snapshot kept current by merging each fetch's records in landing order."""
-    root = f"{store.workspace(spark, workspace)}/shipment_snapshot_merge"
+    root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=2)
     return merge_fetches(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir), root,
                          batch_size)

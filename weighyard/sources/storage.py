@@ -10,6 +10,8 @@ version replaces an earlier one without removing it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -45,6 +47,20 @@ def workspace(spark: SparkSession, override: str | None = None) -> str:
     return (override or ensure_checkpoint_dir(spark)).rstrip("/")
 
 
+def job_root(spark: SparkSession, job: str, tables_dir: str, override: str | None = None, layout: int = 1) -> str:
+    """The folder where `job` keeps what it writes for the tables in `tables_dir`.
+
+    State is kept per input folder, so a job resuming over one set of tables never picks up
+    progress or rows made from another, and per layout of what is stored, so a state written
+    in an older layout is left alone rather than read under the new one.
+    """
+    fs, path = _jvm_path(spark, tables_dir.rstrip("/"))
+    text = str(fs.makeQualified(path))
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", text.rsplit("/", 1)[-1]) or "root"
+    digest = hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+    return f"{workspace(spark, override)}/{job}/layout={layout}/source={name}-{digest}"
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -26,7 +26,7 @@ def live_table(spark: SparkSession, tables_dir: str, name: str, build: Build | N
 
     Returns the latest published table, or the snapshot itself when `build` is None.
     """
-    root = f"{store.workspace(spark, workspace)}/streams/{name}"
+    root = store.job_root(spark, f"streams/{name}", tables_dir, workspace, layout=2)
     published = f"{root}/published"
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:

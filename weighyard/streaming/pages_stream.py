@@ -67,7 +67,7 @@ def run_pages_stream(spark: SparkSession, landing_dir: str, root: str, available
 
 def feed_pages_stream(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Records parsed from streamed pages so far; quarantines sit beside them under the same root."""
-    root = f"{store.workspace(spark, workspace)}/streams/feed_pages"
+    root = store.job_root(spark, "streams/feed_pages", tables_dir, workspace)
     run_pages_stream(spark, tables_dir, root, file_glob="feed_pages.parquet")
     records = read_part(spark, root, "records")
     if records is None:
