@@ -64,3 +64,34 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     assert [d[0] for d in q.description] == df.columns
     expected = q.fetchall()
     assert Counter(tuple(map(_norm, r)) for r in result) == Counter(tuple(map(_norm, r)) for r in expected)
+
+
+PAST_CUTOFF_UTC = "2024-03-10 09:00:00"  # the default past moment, 12:00 plant time (UTC+03:00)
+
+VARIANTS = {
+    "shipment_records_ingest": (landing.shipment_records_ingest, lambda: reference_sql("shipment_records_ingest")),
+    "shipment_snapshot_as_of": (landing.shipment_snapshot_as_of,
+                                lambda: reference_sql("shipment_snapshot", landed_by=PAST_CUTOFF_UTC)),
+    "dispatch_status_point_in_time": (jobs.dispatch_status_point_in_time,
+                                      lambda: reference_sql("dispatch_status_every_plant", landed_by=PAST_CUTOFF_UTC,
+                                                            report_day="2024-03-10")),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(VARIANTS))
+def test_past_and_ingest_jobs_match_reference_sql(spark, data_dir, scratch, folder, name):
+    tables = f"{data_dir}/{folder}"
+    job, sql = VARIANTS[name]
+    df = job(spark, tables, workspace=scratch) if name == "shipment_records_ingest" else job(spark, tables)
+    q = _duck(tables).execute(sql())
+    assert [d[0] for d in q.description] == df.columns
+    expected = q.fetchall()
+    assert Counter(tuple(map(_norm, r)) for r in df.collect()) == Counter(tuple(map(_norm, r)) for r in expected)
+
+
+def test_snapshot_as_of_after_last_landing_equals_snapshot(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    late = landing.shipment_snapshot_as_of(spark, tables, cutoff_utc=dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
+    now = jobs.snapshot(spark, tables)
+    assert Counter(tuple(map(_norm, r)) for r in late.collect()) == Counter(tuple(map(_norm, r)) for r in now.collect())

@@ -22,15 +22,30 @@ def _body(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
-    """The full query `name`, with the typing and snapshot steps it needs as common table expressions."""
+_REPORT_DAY = "DATE '2024-03-15'"
+_RECORDS_SOURCE = "FROM shipment_records"
+
+
+def reference_sql(name: str, landed_by: str | None = None, report_day: str | None = None) -> str:
+    """The full query `name`, with the typing and snapshot steps it needs as common table expressions.
+
+    `landed_by` (a UTC time, 'yyyy-MM-dd HH:mm:ss') keeps only the records whose fetch had landed
+    by then; `report_day` ('yyyy-MM-dd') replaces the default report day of the board queries.
+    """
     shared = [s for s in _SHARED if s != name]
     if name == "typed_records":
         return _body(name)
     if name == "shipment_snapshot":
         shared = ["typed_records"]
-    ctes = ",\n".join(f"{s} AS (\n{_body(s)}\n)" for s in shared)
-    return f"WITH {ctes}\nSELECT * FROM (\n{_body(name)}\n) AS q"
+    bodies = {s: _body(s) for s in shared + [name]}
+    if landed_by is not None:
+        landed = (f"FROM (SELECT * FROM shipment_records WHERE fetch_id IN (SELECT fetch_id FROM feed_fetches "
+                  f"WHERE landed_at <= TIMESTAMPTZ '{landed_by}+00')) AS shipment_records")
+        bodies["typed_records"] = bodies["typed_records"].replace(_RECORDS_SOURCE, landed)
+    if report_day is not None:
+        bodies[name] = bodies[name].replace(_REPORT_DAY, f"DATE '{report_day}'")
+    ctes = ",\n".join(f"{s} AS (\n{bodies[s]}\n)" for s in shared)
+    return f"WITH {ctes}\nSELECT * FROM (\n{bodies[name]}\n) AS q"
 
 
 def available() -> list[str]:
