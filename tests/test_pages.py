@@ -5,6 +5,8 @@ Every body here is made up for the test.
 
 import json
 
+import pytest
+
 from weighyard.operators.pages import ingest_pages
 from weighyard.schema import FEED_FIELDS, PAGE_SCHEMA
 
@@ -42,3 +44,65 @@ def test_pages(spark):
     assert sorted((r.fetch_id, r.page_no) for r in bad_pages.collect()) == [(10, 2), (10, 3), (11, 2)]
     rec_q = bad_records.collect()
     assert [(r.fetch_id, r.page_no, r.record_no, r.missing_fields) for r in rec_q] == [(11, 1, 1, ["tedlr_plant"])]
+
+
+def _brute_force_pages(path):
+    """Records and quarantines of a landed pages table, parsed in plain Python."""
+    import pyarrow.parquet as pq
+
+    pages = {}
+    for row in pq.read_table(path).to_pylist():
+        pages.setdefault((row["fetch_id"], row["page_no"]), row["body"])
+    records, bad_pages, bad_records = {}, set(), {}
+    for key, body in pages.items():
+        try:
+            items = json.loads(body, parse_int=str, parse_float=str)
+        except (TypeError, ValueError):
+            items = None
+        if not isinstance(items, list) or not all(isinstance(i, dict) for i in items):
+            bad_pages.add(key)
+            continue
+        for no, item in enumerate(items, start=1):
+            missing = [f for f in FEED_FIELDS if f not in item]
+            if missing:
+                bad_records[key + (no,)] = missing
+            else:
+                records[key + (no,)] = tuple(item[f] for f in FEED_FIELDS)
+    return records, bad_pages, bad_records
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_pages_match_brute_force(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}/feed_pages.parquet"
+    want_records, want_pages, want_missing = _brute_force_pages(path)
+    records, bad_pages, bad_records = ingest_pages(spark.read.parquet(path))
+    got = {(r.fetch_id, r.page_no, r.record_no): tuple(r[f] for f in FEED_FIELDS) for r in records.collect()}
+    assert got == want_records
+    assert {(r.fetch_id, r.page_no) for r in bad_pages.collect()} == want_pages
+    assert {(r.fetch_id, r.page_no, r.record_no): list(r.missing_fields) for r in bad_records.collect()} == want_missing
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_over_both_routes_matches_reference_sql(spark, data_dir, scratch, folder):
+    import duckdb
+    import pyarrow as pa
+
+    from weighyard.operators.sql import reference_sql
+    from weighyard.plans.landing import shipment_snapshot_all_sources
+
+    tables = f"{data_dir}/{folder}"
+    page_rows, _, _ = _brute_force_pages(f"{tables}/feed_pages.parquet")
+    parsed = pa.table({**{f: [v[i] for v in page_rows.values()] for i, f in enumerate(FEED_FIELDS)},
+                       "fetch_id": pa.array([k[0] for k in page_rows], pa.int64())})
+    con = duckdb.connect()
+    con.register("parsed_pages", parsed)
+    con.execute(f"CREATE VIEW shipment_records AS SELECT * FROM '{tables}/shipment_records.parquet' "
+                f"UNION ALL BY NAME SELECT * FROM parsed_pages")
+    con.execute(f"CREATE VIEW feed_fetches AS SELECT * FROM '{tables}/feed_fetches.parquet'")
+    expected = con.execute(reference_sql("shipment_snapshot")).fetchall()
+    got = shipment_snapshot_all_sources(spark, tables, workspace=scratch).collect()
+
+    def norm(r):
+        return tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") else v for v in r)
+
+    assert sorted(map(norm, got), key=repr) == sorted(map(norm, expected), key=repr)
