@@ -49,22 +49,21 @@ def feed_quality_by_fetch(records: DataFrame, fetches: DataFrame) -> DataFrame:
 def late_rows(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Versions that landed after a newer version of the same shipment had landed.
 
-    Records are reduced to the newest modified_at per (shipment, fetch) before the window, so a
-    window partition holds one row per fetch that delivered the shipment, not one per record.
+    Records are first reduced to distinct (shipment, fetch, modified_at) versions, map-side and
+    then in one shuffle, so a window partition holds one row per version a fetch delivered, not
+    one per landed record. The window compares each version with those of strictly earlier
+    fetches; no join back is needed.
     """
     typed = type_records(records).select("shipment_no", "fetch_id", "modified_at") \
         .where(F.col("modified_at").isNotNull())
     typed = attach_small(typed, fetches.select("fetch_id", "requested_at"), "fetch_id")
-    per_fetch = typed.groupBy("shipment_no", "requested_at").agg(F.max("modified_at").alias("fetch_max"))
+    versions = typed.where(F.col("requested_at").isNotNull()).distinct()
     earlier = (
         Window.partitionBy("shipment_no").orderBy(F.unix_micros("requested_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    prior = per_fetch.where(F.col("requested_at").isNotNull()).select(
-        "shipment_no", "requested_at", F.max("fetch_max").over(earlier).alias("newer_modified_at"))
-    versions = typed.select("shipment_no", "fetch_id", "modified_at", "requested_at").distinct()
     return (
-        versions.join(prior, ["shipment_no", "requested_at"])
+        versions.withColumn("newer_modified_at", F.max("modified_at").over(earlier))
         .where(F.col("newer_modified_at") > F.col("modified_at"))
         .select("shipment_no", "fetch_id", "modified_at", "newer_modified_at")
     )
