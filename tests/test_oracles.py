@@ -34,6 +34,8 @@ JOBS = {
     "packer_output_every_plant": jobs.packer_output_every_plant,
     "packer_output_day_of_month": jobs.packer_output_day_of_month,
     "dispatch_status_day_of_month": jobs.dispatch_status_day_of_month,
+    "truck_turnaround_by_day": jobs.truck_turnaround_by_day,
+    "weighbridge_mismatch": jobs.weighbridge_mismatch,
 }
 
 

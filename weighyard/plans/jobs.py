@@ -223,6 +223,23 @@ def packer_daily_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.packer_daily_output(snapshot(spark, tables_dir))
 
 
+# --- trucks inside the plant ---------------------------------------------------------------------
+
+def truck_turnaround_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant, material and weigh-out day: trucks that left and their minutes at the plant."""
+    from weighyard.operators.yard import truck_turnaround_by_day as turnaround
+
+    return turnaround(snapshot(spark, tables_dir))
+
+
+def weighbridge_mismatch(spark: SparkSession, tables_dir: str, tolerance=None) -> DataFrame:
+    """Shipments whose recorded net weight disagrees with their two weighings."""
+    from weighyard.operators.yard import DEFAULT_TOLERANCE
+    from weighyard.operators.yard import weighbridge_mismatch as mismatch
+
+    return mismatch(snapshot(spark, tables_dir), DEFAULT_TOLERANCE if tolerance is None else tolerance)
+
+
 # --- feed health -------------------------------------------------------------------------------
 
 def feed_quality_by_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
