@@ -5,6 +5,10 @@ consolidated status, the status of each plant, the customers of each plant and t
 each plant. Line 0 of a section is its heading, line 1 the column labels, and lines 2 onward the
 rows in display order. All sections come from one status aggregation, one customer pairing and
 one packer aggregation; line numbers are assigned without gathering the report into one task.
+
+Every table reads only the shipments of the lookback, so those rows (with just the columns the
+tables use) are taken from the snapshot once and checkpointed to the shared folder. The three
+tables then read that small table rather than each re-deriving the snapshot.
 """
 
 from __future__ import annotations
@@ -16,10 +20,16 @@ from pyspark.sql import types as T
 from weighyard.functions.days import DEFAULT_HISTORY, as_datetime
 from weighyard.functions.display import escape_markup, number_cell, text_cell
 from weighyard.operators.customers import customer_dispatch
+from weighyard.operators.filters import lookback
 from weighyard.operators.ordering import number_rows
 from weighyard.operators.packers import packer_output
 from weighyard.operators.plants import Plant
 from weighyard.operators.status import status_board
+from weighyard.sources.storage import ensure_checkpoint_dir
+
+# The shipment columns the status, customer and packer tables read.
+REPORT_COLUMNS = ["plant", "division", "customer", "material", "packer", "planned_qty", "net_weight",
+                  "planning_ts", "weighin_ts", "weighout_ts"]
 
 STATUS_LABELS = ["Material", "Qty", "Trucks Awaiting Weigh In", "Trucks Inside", "Trucks Departed"]
 CUSTOMER_LABELS = ["Customer Name", "Bagged Material Description", "Qty Bagged", "Bulk Material Description",
@@ -82,6 +92,8 @@ def report_lines(shipments: DataFrame, plants: list[Plant], as_of, history: int
     spark = shipments.sparkSession
     plan = section_plan(plants)
     codes = [p.code for p in plants]
+    ensure_checkpoint_dir(spark)
+    shipments = lookback(shipments.select(*REPORT_COLUMNS), as_of, history).checkpoint(eager=True)
 
     status = status_board(shipments, as_of, history, codes, include_all=True)
     status_section = F.when(F.col("scope") == "all", F.lit(1)).otherwise(_section_of(plan, "status", F.col("scope")))
