@@ -103,3 +103,14 @@ def test_merge_keeps_state_per_input_folder(spark, scratch, data_dir):
         merged = shipment_snapshot_merge(spark, folder, workspace=scratch, batch_size=500)
         expected = shipment_snapshot(read_shipment_records(spark, folder), read_feed_fetches(spark, folder))
         assert _rows(merged) == _rows(expected)
+
+
+def test_report_stream_equals_report(spark, scratch, data_dir):
+    from weighyard.plans import jobs
+    from weighyard.streaming.boards import dispatch_report_stream
+
+    tables = f"{data_dir}/odd"
+    expected = sorted((r.section, r.line, tuple(r.cells)) for r in jobs.dispatch_report(spark, tables, workspace=scratch).collect())
+    for _ in range(2):
+        got = sorted((r.section, r.line, tuple(r.cells)) for r in dispatch_report_stream(spark, tables, workspace=scratch).collect())
+        assert got == expected

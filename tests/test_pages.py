@@ -106,3 +106,20 @@ def test_snapshot_over_both_routes_matches_reference_sql(spark, data_dir, scratc
         return tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") else v for v in r)
 
     assert sorted(map(norm, got), key=repr) == sorted(map(norm, expected), key=repr)
+
+
+def test_pages_stream_equals_brute_force_and_survives_a_rerun(spark, data_dir, scratch):
+    from weighyard.sources.storage import job_root
+    from weighyard.streaming.pages_stream import feed_pages_stream, read_part
+
+    tables = f"{data_dir}/odd"
+    want_records, want_pages, want_missing = _brute_force_pages(f"{tables}/feed_pages.parquet")
+    for _ in range(2):  # the second run finds everything consumed and changes nothing
+        records = feed_pages_stream(spark, tables, workspace=scratch)
+        rows = [((r.fetch_id, r.page_no, r.record_no), tuple(r[f] for f in FEED_FIELDS)) for r in records.collect()]
+        assert len(rows) == len(want_records) and dict(rows) == want_records
+    root = job_root(spark, "streams/feed_pages", tables, scratch)
+    assert {(r.fetch_id, r.page_no) for r in read_part(spark, root, "page_quarantine").collect()} == want_pages
+    missing = {(r.fetch_id, r.page_no, r.record_no): list(r.missing_fields)
+               for r in read_part(spark, root, "record_quarantine").collect()}
+    assert missing == want_missing
