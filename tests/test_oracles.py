@@ -40,6 +40,8 @@ JOBS = {
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 3)
     if isinstance(v, dt.datetime):
@@ -72,6 +74,8 @@ PAST_CUTOFF_UTC = "2024-03-10 09:00:00"  # the default past moment, 12:00 plant
 
 VARIANTS = {
     "shipment_records_ingest": (landing.shipment_records_ingest, lambda: reference_sql("shipment_records_ingest")),
+    "shipment_records_quarantine": (landing.shipment_records_quarantine,
+                                    lambda: reference_sql("shipment_records_quarantine")),
     "shipment_snapshot_as_of": (landing.shipment_snapshot_as_of,
                                 lambda: reference_sql("shipment_snapshot", landed_by=PAST_CUTOFF_UTC)),
     "dispatch_status_point_in_time": (jobs.dispatch_status_point_in_time,
@@ -85,7 +89,7 @@ VARIANTS = {
 def test_past_and_ingest_jobs_match_reference_sql(spark, data_dir, scratch, folder, name):
     tables = f"{data_dir}/{folder}"
     job, sql = VARIANTS[name]
-    df = job(spark, tables, workspace=scratch) if name == "shipment_records_ingest" else job(spark, tables)
+    df = job(spark, tables, workspace=scratch) if name.startswith("shipment_records_") else job(spark, tables)
     q = _duck(tables).execute(sql())
     assert [d[0] for d in q.description] == df.columns
     expected = q.fetchall()

@@ -18,7 +18,7 @@ from weighyard.operators.ingest import quarantine, type_records
 from weighyard.operators.joins import attach_small
 from weighyard.operators.pages import ingest_pages
 from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
-from weighyard.schema import RECORD_COLUMNS, SHIPMENT_SCHEMA
+from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
 from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records
 
@@ -73,6 +73,15 @@ def shipment_records_ingest(spark: SparkSession, tables_dir: str, workspace: str
     return ingest_records(read_shipment_records(spark, tables_dir), root)
 
 
+def shipment_records_quarantine(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """The landed records that typed ingest set aside, as delivered, with the names of their
+    malformed typed columns (stamps first, then quantities), after ingesting any new fetches."""
+    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace)
+    ingest_records(read_shipment_records(spark, tables_dir), root)
+    found = read_quarantine(spark, root)
+    return found if found is not None else quarantine(spark.createDataFrame([], RECORD_SCHEMA))
+
+
 # --- raw pages --------------------------------------------------------------------------------------
 
 def write_page_ingest(pages: DataFrame, root: str) -> str:
