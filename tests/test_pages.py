@@ -123,3 +123,17 @@ def test_pages_stream_equals_brute_force_and_survives_a_rerun(spark, data_dir, s
     missing = {(r.fetch_id, r.page_no, r.record_no): list(r.missing_fields)
                for r in read_part(spark, root, "record_quarantine").collect()}
     assert missing == want_missing
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])  # sf0.1 holds a rejected page
+def test_quarantine_jobs_match_brute_force(spark, data_dir, scratch, folder):
+    from weighyard.plans.landing import feed_pages_rejected, feed_records_incomplete
+
+    tables = f"{data_dir}/{folder}"
+    _, want_pages, want_missing = _brute_force_pages(f"{tables}/feed_pages.parquet")
+    rejected = feed_pages_rejected(spark, tables, workspace=scratch).collect()
+    assert {(r.fetch_id, r.page_no) for r in rejected} == want_pages and len(rejected) == len(want_pages)
+    assert all(r.reason and r.body is not None for r in rejected)
+    incomplete = feed_records_incomplete(spark, tables, workspace=scratch).collect()
+    assert {(r.fetch_id, r.page_no, r.record_no): list(r.missing_fields) for r in incomplete} == want_missing
+    assert len(incomplete) == len(want_missing)

@@ -103,6 +103,18 @@ def feed_pages_ingest(spark: SparkSession, tables_dir: str, workspace: str | Non
     return spark.read.parquet(f"{folder}/records")
 
 
+def feed_pages_rejected(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Pages the page ingest rejected: fetch_id, page_no, the reason and the body as delivered."""
+    root = store.job_root(spark, "feed_pages_ingest", tables_dir, workspace)
+    return spark.read.parquet(f"{write_page_ingest(read_feed_pages(spark, tables_dir), root)}/page_quarantine")
+
+
+def feed_records_incomplete(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Records of readable pages that lack feed fields: their key, the missing names and the record text."""
+    root = store.job_root(spark, "feed_pages_ingest", tables_dir, workspace)
+    return spark.read.parquet(f"{write_page_ingest(read_feed_pages(spark, tables_dir), root)}/record_quarantine")
+
+
 # --- snapshots --------------------------------------------------------------------------------------
 
 def _published(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
