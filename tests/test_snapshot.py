@@ -79,3 +79,36 @@ def test_snapshot_as_of_uses_landed_fetches_only(spark):
     late = dt.datetime(2030, 1, 1, tzinfo=UTC)
     full = {r.shipment_no: r.plant for r in snapshot_as_of(records_frame(spark, rows), fetches, late).collect()}
     assert full == {"A": "new", "B": "b"}
+
+
+def test_differing_ties_settle_on_typed_fields_only(spark):
+    """Rows tied on the rank differ in typed and carried-only fields; carried ones never decide."""
+    from weighyard.schema import CARRIED_FIELDS, TYPED_FIELDS
+
+    rnd = random.Random(11)
+    varied = ["tedlr_plant", "tedlr_weighin_date", "tedlr_weighin_time", "tedlr_planned_qty"]
+    raw = []
+    for _ in range(300):
+        row = {"tedlr_shipment_no": f"S{rnd.randint(1, 25)}", "fetch_id": rnd.randint(1, 3),
+               "modifiedon": rnd.choice(["2024-03-01 10:00:00", "2024-03-01 10:01:00"])}
+        for f in varied:
+            row[f] = rnd.choice([None, "", "1000", "20240301", "093000", "40.000"])
+        for f in CARRIED_FIELDS:
+            row[f] = rnd.choice([None, "a", "z"])
+        raw.append(row)
+    fetches = _fetches(spark)
+    requested = {r.fetch_id: r.requested_at.astimezone(UTC) for r in fetches.collect()}
+
+    def rank(row):
+        typed_text = tuple((row.get(f) is not None, row.get(f) or "") for f in TYPED_FIELDS if f != "tedlr_shipment_no")
+        return (row["modifiedon"], requested[row["fetch_id"]], row["fetch_id"], typed_text)
+
+    best = {}
+    for row in raw:
+        no = row["tedlr_shipment_no"]
+        if no not in best or rank(row) > rank(best[no]):
+            best[no] = row
+    snap = shipment_snapshot(records_frame(spark, [record(**r) for r in raw]), fetches)
+    got = {r.shipment_no: (r.fetch_id, r.plant, r.planned_qty, r.weighin_ts) for r in snap.collect()}
+    winners = shipment_snapshot(records_frame(spark, [record(**row) for row in best.values()]), fetches)
+    assert got == {r.shipment_no: (r.fetch_id, r.plant, r.planned_qty, r.weighin_ts) for r in winners.collect()}
