@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # The plant master is a fixed dimension; refuse to pull anything larger to the driver.
 MAX_PLANTS = 10_000
