@@ -114,3 +114,53 @@ def test_json_round_trip(spark, scratch):
     frame.coalesce(1).write.json(f"{scratch}/landed")
     back = read_json_records(spark, f"{scratch}/landed", multi_line=False)
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in frame.collect()]
+
+
+def _python_quantity(text):
+    """The quantity rule in plain Python: optional '-', digits, optionally '.' and 1-3 digits."""
+    import re
+
+    if text is None:
+        return None
+    s = re.sub(r"^\s+|\s+$", "", text)
+    if not re.fullmatch(r"-?[0-9]+(\.[0-9]{1,3})?", s):
+        return None
+    value = Decimal(s)
+    return value.quantize(Decimal("0.001")) if abs(value) < Decimal(10) ** 15 else None
+
+
+def _python_stamp(date, time):
+    """The stamp rule in plain Python: NULL part or two empty parts is absent; else 14 digits of a real time."""
+    import datetime as dt
+    import re
+
+    if date is None or time is None or (date == "" and time == ""):
+        return None
+    text = date + time
+    if not re.fullmatch(r"[0-9]{14}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y%m%d%H%M%S")
+    except ValueError:
+        return None
+
+
+def test_quantities_and_stamps_match_plain_python_on_odd_text(spark):
+    import random
+
+    from weighyard.functions.numbers import parse_quantity
+    from weighyard.functions.stamps import parse_stamp
+
+    rnd = random.Random(5)
+    pieces = ["0", "7", "40", "-", ".", "000", " ", "\t", "N/A", ",", "1e3", "99999999999999999", "12.3456"]
+    quantities = [None, "", " ", "35,000", "-0.000", "007.5"] + [
+        "".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 4))) for _ in range(400)]
+    dates = [None, "", "20240229", "20230229", "20241301", "00000000", "2024031", "20240315"]
+    times = [None, "", "000000", "235959", "240000", "93000", "126000", "101010"]
+    stamps = [(rnd.choice(dates), rnd.choice(times)) for _ in range(300)]
+    rows = [(q, d, t) for q, (d, t) in zip(quantities, stamps + [(None, None)] * len(quantities))]
+    df = spark.createDataFrame(rows, "q string, d string, t string")
+    got = df.select("q", "d", "t", parse_quantity("q").alias("qty"), parse_stamp("d", "t").alias("ts")).collect()
+    for r in got:
+        assert r.qty == _python_quantity(r.q), r.q
+        assert r.ts == _python_stamp(r.d, r.t), (r.d, r.t)
