@@ -202,14 +202,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     return found
 
 
+def _holds_none(shared: Shared):
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not shared.value[1].find(t) for t in texts], dtype=bool)
+
+    return clean
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
                   item_text: str = "text", q: int = Q, edit_share: float = EDIT_SHARE,
                   block_letters: int = BLOCK_LETTERS) -> DataFrame:
     """The documents that hold no benchmark item, by the rule of `find_leaks`, with all their columns."""
     for shared in _indexes(benchmark, item_key, item_text, q, edit_share, block_letters):
-
-        def clean(texts: pd.Series, shared=shared) -> pd.Series:
-            return pd.Series([not shared.value[1].find(t) for t in texts], dtype=bool)
-
-        docs = docs.where(F.pandas_udf(clean, "boolean")(F.col(text)))
+        docs = docs.where(_holds_none(shared)(F.col(text)))
     return docs
