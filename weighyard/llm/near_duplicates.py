@@ -287,7 +287,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = placed.select("root", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
                           "node", "size", "lists")
-    links = tasks.groupBy("root", "first", "second").applyInArrow(_search(percent), "a bigint, b bigint")
+    links = cut_lineage(tasks.groupBy("root", "first", "second").applyInArrow(_search(percent), "a bigint, b bigint"))
     linked = components(links).withColumnRenamed("root", "class")
 
     classes = cut_lineage(members.join(linked, "node", "left").withColumn("class", F.coalesce("class", "node")))
