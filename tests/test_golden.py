@@ -9,7 +9,7 @@ from weighyard.functions.days import DAY_MATCH_DAY_OF_MONTH
 from weighyard.operators.customers import customer_dispatch
 from weighyard.operators.packers import packer_output
 from weighyard.operators.status import status_board
-from weighyard.operators.tables import unfused_status
+from unfused_status import unfused_status
 
 STATUS = """
 all,Clinker,0,0,1,1

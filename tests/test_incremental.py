@@ -2,13 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from fixtures import record, records_frame
 from pyspark.sql import functions as F
 
 from weighyard.operators.snapshot import shipment_snapshot
-from weighyard.plans.landing import ingest_records, merge_batch, merge_fetches
+from weighyard.plans import versions
+from weighyard.plans.landing import ingest_records, merge_fetches
+from weighyard.plans.versions import add_records, current_parts, current_shipments
 from weighyard.schema import FETCH_SCHEMA, SHIPMENT_COLUMNS
-from weighyard.streaming.snapshot_stream import current_snapshot, run_snapshot_stream
+from weighyard.streaming.snapshot_stream import run_snapshot_stream
 
 UTC = dt.timezone.utc
 
@@ -71,13 +74,33 @@ def test_merge_applies_rows_of_quiet_and_unlogged_fetches(spark, scratch):
     assert plants["S1"] == "quiet" and plants["S9"] == "unlogged"
 
 
-def test_merge_batch_twice_is_unchanged(spark):
-    fetches = _fetches(spark, 8)
-    records = records_frame(spark, _records())
-    once = merge_batch(None, records, fetches)
-    twice = merge_batch(once, records, fetches)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    assert once.count() == 5
+def test_adding_records_twice_is_unchanged(spark, scratch):
+    fetches, records, root = _fetches(spark, 8), records_frame(spark, _records()), f"{scratch}/store"
+    add_records(spark, root, records)
+    once = _rows(current_shipments(spark, root, fetches))
+    add_records(spark, root, records)
+    assert _rows(current_shipments(spark, root, fetches)) == once and len(once) == 5
+
+
+def test_merge_takes_in_late_fetches_and_writes_only_their_shipments(spark, scratch):
+    fetches, root = _fetches(spark, 8), f"{scratch}/merge"
+    rows = _records()
+    merge_fetches(records_frame(spark, [r for r in rows if r[-1] not in (2, 5)]), fetches, root)
+    # Fetches 2 and 5 land after later ones; of fetch 5 only a part at first.
+    late = record(tedlr_shipment_no="LATE", fetch_id=5, modifiedon="2024-03-01 10:00:00")
+    merge_fetches(records_frame(spark, [r for r in rows if r[-1] != 5] + [late]), fetches, root)
+    written = spark.read.parquet(current_parts(spark, root)[-1] + "/records")
+    assert {r.fetch_id for r in written.select("fetch_id").distinct().collect()} == {2, 5}
+    everything = records_frame(spark, rows + [late])
+    assert _rows(merge_fetches(everything, fetches, root)) == _rows(shipment_snapshot(everything, fetches))
+
+
+def test_store_folds_its_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD_AFTER", 3)
+    fetches, records, root = _fetches(spark, 8), records_frame(spark, _records()), f"{scratch}/merge"
+    merged = merge_fetches(records, fetches, root, batch_size=1)
+    assert len(current_parts(spark, root)) <= 4
+    assert _rows(merged) == _rows(shipment_snapshot(records, fetches))
 
 
 def test_stream_with_restarts_and_late_files(spark, scratch):
@@ -90,9 +113,61 @@ def test_stream_with_restarts_and_late_files(spark, scratch):
     for group in order:
         part = [r for r in rows if r[-1] in group]
         records_frame(spark, part).coalesce(1).write.mode("append").parquet(landing)
-        run_snapshot_stream(spark, landing, fetches, root)
+        run_snapshot_stream(spark, landing, root)
     expected = _rows(shipment_snapshot(records_frame(spark, rows), fetches))
-    assert _rows(current_snapshot(spark, root)) == expected
+    assert _rows(current_shipments(spark, root, fetches)) == expected
+
+
+def test_record_streamed_before_its_fetch_is_logged_wins_its_tie(spark, scratch):
+    rows = [record(tedlr_shipment_no="S", fetch_id=f, modifiedon="2024-03-01 10:00:00", tedlr_plant=str(f)) for f in (2, 3)]
+    root, landing = f"{scratch}/stream", f"{scratch}/landing"
+    records_frame(spark, rows).write.parquet(landing)
+    run_snapshot_stream(spark, landing, root)
+    logged = _fetches(spark, 3)
+    early = logged.where("fetch_id = 2")
+    assert [r.plant for r in current_shipments(spark, root, early).collect()] == ["2"]
+    assert [r.plant for r in current_shipments(spark, root, logged).collect()] == ["3"]
+
+
+@pytest.fixture()
+def parted_tables(spark, data_dir, scratch):
+    """The small landed tables with records and pages stored as folders of part files."""
+    folder = f"{scratch}/tables"
+    for name in ("shipment_records", "feed_pages", "feed_fetches", "plants"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_streams_read_folders_of_part_files(spark, parted_tables, scratch, data_dir):
+    from weighyard.plans import jobs, landing
+    from weighyard.streaming import boards, pages_stream
+
+    def same(stream, batch, **parameters):
+        got = sorted(map(repr, stream(spark, parted_tables, workspace=scratch, **parameters).collect()))
+        assert got == sorted(map(repr, batch(spark, parted_tables, **parameters).collect())) and got
+
+    same(boards.shipment_snapshot_stream, jobs.snapshot)
+    same(boards.dispatch_status_stream, jobs.dispatch_status_every_plant)
+    same(boards.dispatch_status_stream, jobs.dispatch_status_every_plant, as_of="2024-03-10 12:00:00")
+    same(boards.packer_output_stream, jobs.packer_output)
+    same(pages_stream.feed_pages_stream, landing.feed_pages_ingest)
+    # Another part file lands.
+    more = spark.read.parquet(f"{data_dir}/odd/shipment_records.parquet").limit(500)
+    more.write.mode("append").parquet(f"{parted_tables}/shipment_records.parquet")
+    same(boards.dispatch_status_stream, jobs.dispatch_status_every_plant)
+
+
+def test_stop_before_publishing_is_made_up_for(spark, parted_tables, scratch, monkeypatch):
+    from weighyard.plans import jobs
+    from weighyard.sources import storage
+    from weighyard.streaming import boards
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(storage, "publish", lambda *a, **k: 1 / 0)
+        with pytest.raises(Exception):
+            boards.packer_output_stream(spark, parted_tables, workspace=scratch)
+    got = boards.packer_output_stream(spark, parted_tables, workspace=scratch).collect()
+    assert sorted(got) == sorted(jobs.packer_output(spark, parted_tables).collect())
 
 
 def test_merge_keeps_state_per_input_folder(spark, scratch, data_dir):

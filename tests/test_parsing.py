@@ -88,7 +88,7 @@ def test_type_records_and_quarantine(spark):
     assert typed[1].planned_qty is None and typed[1].weighin_ts is None and typed[1].modified_at is None
     bad = quarantine(recs).collect()
     assert len(bad) == 2
-    assert sorted(bad[0].malformed_fields) == ["planned_qty", "weighin_ts"]
+    assert sorted(bad[0].malformed_fields) == ["tedlr_planned_qty", "tedlr_weighin_date", "tedlr_weighin_time"]
 
 
 def test_missing_field_is_named():

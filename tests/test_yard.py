@@ -39,11 +39,14 @@ def test_turnaround_quantiles_and_inverted_trucks(spark):
 
 
 def test_weighbridge_mismatch_beyond_tolerance_only(spark):
+    left = {"weighin": _at(8, 0), "weighout": _at(9, 0)}
     rows = [
-        _row("OK", weights=("13.200", "50.440", "37.240")),
-        _row("ROUND", weights=("13.199", "50.439", "37.241")),   # off by exactly the tolerance
-        _row("OFF", weights=("13.200", "50.440", "36.240")),
-        _row("PART", weights=("13.200", None, "37.240")),        # a weight missing: nothing to compare
+        _row("OK", weights=("13.200", "50.440", "37.240"), **left),
+        _row("ROUND", weights=("13.199", "50.439", "37.241"), **left),   # off by exactly the tolerance
+        _row("OFF", weights=("13.200", "50.440", "36.240"), **left),
+        _row("PART", weights=("13.200", None, "37.240"), **left),        # a weight missing: nothing to compare
+        _row("INSIDE", weights=("13.200", "0.000", "0.000"), weighin=_at(8, 0)),  # not weighed out yet
+        _row("ZERO", weights=("13.200", "0.000", "0.000"), **left),      # stamped, but no weight taken
     ]
     got = {r.shipment_no: r.difference for r in weighbridge_mismatch(spark.createDataFrame(rows, SHIPMENT_SCHEMA)).collect()}
     assert got == {"OFF": Decimal("-1.000")}

@@ -75,13 +75,3 @@ def whole_seconds_between(start, end) -> Column:
     """end - start in whole seconds, rounded down."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
-
-
-def report_dates(as_of, history: int = DEFAULT_HISTORY):
-    """Lookback start as a DATE column, and the title date (dd-MM-yyyy) and time (HH:mm) texts."""
-    moment = as_datetime(as_of)
-    return (
-        F.lit(lookback_start(moment, history)),
-        F.lit(moment.strftime("%d-%m-%Y")),
-        F.lit(moment.strftime("%H:%M")),
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weighyard.schema import QTY_TYPE, SUM_TYPE
 
 # A well-formed quantity: optional minus sign, digits, optionally a point and one to three digits.
-QUANTITY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,3})?$"
+QUANTITY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,3})?\z"
 
 
 def _col(c) -> Column:
@@ -31,11 +31,6 @@ def quantity_is_malformed(text) -> Column:
     return F.coalesce(c.isNotNull() & (_stripped(c) != "") & parse_quantity(c).isNull(), F.lit(False))
 
 
-def to_number(c, data_type=QTY_TYPE) -> Column:
-    """Lenient numeric cast: values that are not numbers become NULL."""
-    return _col(c).try_cast(data_type)
-
-
 def null_to_zero(c, data_type=SUM_TYPE) -> Column:
     """Fill a missing sum (an outer-join gap or a sum over no values) with 0."""
     return F.coalesce(_col(c), F.lit(0).cast(data_type))

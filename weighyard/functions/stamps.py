@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed stamp is exactly fourteen digits: yyyyMMddHHmmss.
-STAMP_PATTERN = r"^[0-9]{14}$"
+STAMP_PATTERN = r"^[0-9]{14}\z"
 # Record creation and change times are written as yyyy-MM-dd HH:mm:ss.
-RECORD_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+RECORD_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:

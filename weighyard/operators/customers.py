@@ -70,7 +70,3 @@ def customer_dispatch(shipments: DataFrame, as_of, plants, history: int = DEFAUL
     """Columns: plant, customer, bagged_material, qty_bagged, bulk_material, qty_bulk."""
     groups = by_customer_and_division(departed_rows(shipments, as_of, plants, history, day_match))
     return pair_bagged_bulk(bagged_by_customer(groups), bulk_by_customer(groups), strict)
-
-
-def order_customers(df: DataFrame) -> DataFrame:
-    return df.orderBy("plant", *[F.col(c).asc_nulls_last() for c in ("customer", "bagged_material", "bulk_material")])

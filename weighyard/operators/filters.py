@@ -64,8 +64,3 @@ def departed_on(df: DataFrame, as_of, day_match: str = DAY_MATCH_DATE) -> DataFr
 def for_plants(df: DataFrame, plants) -> DataFrame:
     """Rows whose plant equals one of the given codes (exact text)."""
     return df.where(F.col("plant").isin(list(plants)))
-
-
-def for_division(df: DataFrame, code: str) -> DataFrame:
-    """Rows of one division: '01' is bagged, '02' bulk (exact text)."""
-    return df.where(F.col("division") == F.lit(code))

@@ -48,9 +48,10 @@ def type_records(records: DataFrame, extra: dict[str, Column] | None = None) ->
 
 
 def malformed_fields() -> Column:
-    """Names of the typed columns whose feed text is malformed, as an array (empty if none)."""
-    checks = [F.when(stamp_is_malformed(*parts), F.lit(name)) for name, parts in STAMP_COLUMNS.items()]
-    checks += [F.when(quantity_is_malformed(field), F.lit(name)) for name, field in QUANTITY_COLUMNS.items()]
+    """Names of the feed fields whose text is malformed, as an array (empty if none). A malformed stamp
+    names both its date and its time field, since they only mean something together."""
+    checks = [F.when(stamp_is_malformed(*parts), F.lit(part)) for parts in STAMP_COLUMNS.values() for part in parts]
+    checks += [F.when(quantity_is_malformed(field), F.lit(field)) for field in QUANTITY_COLUMNS.values()]
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
@@ -63,7 +64,7 @@ def quantity_malformed_any() -> Column:
 
 
 def quarantine(records: DataFrame) -> DataFrame:
-    """Landed records with a malformed stamp or quantity, as delivered, with the offending column names."""
+    """Landed records with a malformed stamp or quantity, as delivered, with the names of the offending fields."""
     require_columns(records.columns, RECORD_COLUMNS, "shipment records")
     return (
         records.select(*RECORD_COLUMNS, malformed_fields().alias("malformed_fields"))

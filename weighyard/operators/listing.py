@@ -10,11 +10,6 @@ from weighyard.operators.filters import any_flag, lookback, with_flags
 from weighyard.operators.ordering import number_rows
 
 
-def order_by_planning(df: DataFrame) -> DataFrame:
-    """Ascending planned arrival, NULLs last, ties by shipment number."""
-    return df.orderBy(F.col("planning_ts").asc_nulls_last(), F.col("shipment_no").asc_nulls_last())
-
-
 def planning_order_listing(shipments: DataFrame, as_of, history: int = DEFAULT_HISTORY) -> DataFrame:
     """Lookback shipments numbered by planned arrival (ties by shipment number), seq from 1."""
     cols = ["shipment_no", "plant", "material", "customer", "planning_ts", "weighin_ts", "weighout_ts"]

@@ -24,7 +24,3 @@ def packer_output(shipments: DataFrame, as_of, plants, history: int = DEFAULT_HI
     """Columns: plant, packer, qty. No Total row; a plant without departures has no rows."""
     cols = ["plant", "packer", "planned_qty", "planning_ts", "weighout_ts"]
     return qty_by_packer(departed_rows(shipments, as_of, plants, history, day_match, columns=cols))
-
-
-def order_packers(df: DataFrame) -> DataFrame:
-    return df.orderBy("plant", F.col("packer").asc_nulls_last())

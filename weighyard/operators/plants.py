@@ -6,9 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# The plant master is a fixed dimension; refuse to pull anything larger to the driver.
-MAX_PLANTS = 10_000
-
 
 @dataclass(frozen=True)
 class Plant:
@@ -23,9 +20,7 @@ def plant_list(plants: DataFrame, codes=None, reported_only: bool = True) -> lis
     With `codes`, those plants in the given order (a code missing from the master is labelled by
     its code); otherwise the reported plants, or every plant when `reported_only` is False.
     """
-    rows = plants.select("plant", "label", "report_order", "reported").limit(MAX_PLANTS + 1).collect()
-    if len(rows) > MAX_PLANTS:
-        raise ValueError(f"plant master has more than {MAX_PLANTS} rows")
+    rows = plants.select("plant", "label", "report_order", "reported").collect()  # one row a plant
     by_code = {r["plant"]: r for r in rows}
     if codes is not None:
         out = []

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from weighyard.functions.stamps import parse_record_time
 from weighyard.operators.ingest import type_records
-from weighyard.operators.joins import attach_small
 from weighyard.schema import CARRIED_FIELDS, FEED_FIELDS, TYPED_FIELDS
 
 _RANK = ["_modified_at", "requested_at", "fetch_id"]
@@ -32,7 +31,7 @@ _TYPED = [f for f in TYPED_FIELDS if f != _KEY]
 
 def with_requested_at(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add the requested_at of each row's fetch (NULL when the fetch is unknown)."""
-    return attach_small(records, fetches.select("fetch_id", "requested_at"), "fetch_id")
+    return records.join(fetches.select("fetch_id", "requested_at"), "fetch_id", "left")
 
 
 def latest_records(candidates: DataFrame, carried: bool = True) -> DataFrame:
@@ -62,7 +61,7 @@ def shipment_snapshot(records: DataFrame, fetches: DataFrame, extra=None) -> Dat
 def landed_by(records: DataFrame, fetches: DataFrame, cutoff_utc) -> tuple[DataFrame, DataFrame]:
     """Records and fetches restricted to fetches whose data had landed at or before `cutoff_utc`."""
     landed = fetches.where(F.col("landed_at") <= F.lit(cutoff_utc))
-    kept = attach_small(records, landed.select("fetch_id"), "fetch_id", how="left_semi")
+    kept = records.join(landed.select("fetch_id"), "fetch_id", "left_semi")
     return kept, landed
 
 

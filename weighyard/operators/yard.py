@@ -2,10 +2,8 @@
 weighbridge's recorded net weight agrees with the two weighings.
 
 Both read the current shipment rows. Time at the plant is grouped by the day a truck left; its
-quantiles come from a bounded-memory sketch (`percentile_approx`), aggregated partially on the
-map side, so a plant and material with a third of all trucks costs no more memory than any other
-group. The sketch is exact for groups smaller than its accuracy (10,000 values); beyond that its
-rank error is at most one ten-thousandth of the group.
+quantiles are exact. Trucks are first counted by whole seconds of stay, on the map side already, so a
+plant and material with a third of all trucks is as small a group as any other.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-QUANTILE_ACCURACY = 10_000
 DEFAULT_TOLERANCE = Decimal("0.001")
 
 
@@ -39,22 +36,24 @@ def truck_turnaround_by_day(shipments: DataFrame) -> DataFrame:
     agg = rows.groupBy("plant", "material", "day").agg(
         F.count(timed).alias("trucks"),
         F.sum(timed).alias("_total_s"),
-        F.percentile_approx(minutes, [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),
+        *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY CASE WHEN _s >= 0 THEN _s END)").alias(name)
+          for name, q in (("_p50", 0.5), ("_p90", 0.9))],
         F.max(minutes).alias("max_minutes"),
         F.count_if(F.col("_s") < 0).alias("inverted_trucks"),
     )
     return agg.select(
         "plant", "material", "day", "trucks",
         (F.col("_total_s") / (F.lit(60.0) * F.col("trucks"))).alias("avg_minutes"),
-        F.col("_q")[0].alias("p50_minutes"),
-        F.col("_q")[1].alias("p90_minutes"),
+        (F.col("_p50") / 60.0).alias("p50_minutes"),
+        (F.col("_p90") / 60.0).alias("p90_minutes"),
         "max_minutes", "inverted_trucks",
     )
 
 
 def weighbridge_mismatch(shipments: DataFrame, tolerance=DEFAULT_TOLERANCE) -> DataFrame:
     """Shipments whose recorded net weight differs from weigh-out minus weigh-in by more than
-    `tolerance`; difference is net_weight - (weighout_weight - weighin_weight).
+    `tolerance`; difference is net_weight - (weighout_weight - weighin_weight). Only trucks that were
+    weighed out count: until then the feed reports a weigh-out weight of zero.
 
     Columns: shipment_no, plant, material, weighout_ts, weighin_weight, weighout_weight,
     net_weight, difference.
@@ -63,4 +62,5 @@ def weighbridge_mismatch(shipments: DataFrame, tolerance=DEFAULT_TOLERANCE) -> D
     return shipments.select(
         "shipment_no", "plant", "material", "weighout_ts", "weighin_weight", "weighout_weight", "net_weight",
         difference.alias("difference"),
-    ).where(F.abs(F.col("difference")) > F.lit(Decimal(tolerance)))
+    ).where(F.col("weighout_ts").isNotNull() & (F.col("weighout_weight") > 0)
+            & (F.abs(F.col("difference")) > F.lit(Decimal(tolerance))))

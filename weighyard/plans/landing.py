@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from weighyard.functions.days import utc_instant
 from weighyard.operators.ingest import quarantine, type_records
-from weighyard.operators.joins import attach_small
 from weighyard.operators.pages import ingest_pages
 from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
+from weighyard.plans import versions
+from weighyard.plans.versions import COMMIT_MARKER
 from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
 from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records
 
-COMMIT_MARKER = "_COMMITTED"
 DEFAULT_CUTOFF_UTC = dt.datetime(2024, 3, 10, 9, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -75,7 +75,7 @@ def shipment_records_ingest(spark: SparkSession, tables_dir: str, workspace: str
 
 def shipment_records_quarantine(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """The landed records that typed ingest set aside, as delivered, with the names of their
-    malformed typed columns (stamps first, then quantities), after ingesting any new fetches."""
+    malformed fields (stamps first, then quantities), after ingesting any new fetches."""
     root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace)
     ingest_records(read_shipment_records(spark, tables_dir), root)
     found = read_quarantine(spark, root)
@@ -150,97 +150,36 @@ def shipment_snapshot_all_sources(spark: SparkSession, tables_dir: str, workspac
 
 # --- incremental merge -------------------------------------------------------------------------------
 
-def _progress(spark: SparkSession, root: str):
-    """(state folder, last requested_at, last fetch_id) of the newest committed merge, or None."""
-    states = committed_batches(spark, root, prefix="state")
-    if not states:
-        return None
-    folder = states[-1]
-    seq, requested_at, fetch_id = store.read_text_file(spark, f"{folder}/{COMMIT_MARKER}").split("\t")
-    last_at = dt.datetime.fromisoformat(requested_at) if requested_at else None
-    return folder, int(seq), last_at, int(fetch_id)
-
-
-def merge_batch(state: DataFrame | None, batch_records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Upsert a batch of records into the stored winners under the version rule.
-
-    The stored state holds the winning record per shipment as delivered, with its fetch's
-    requested_at. An incoming record replaces the stored one only if it ranks higher, so repeats
-    and late records change nothing and applying the same batch twice gives the same table.
-    """
-    incoming = with_requested_at(batch_records.select(*RECORD_COLUMNS), fetches)
-    candidates = incoming if state is None else state.unionByName(incoming)
-    return latest_records(candidates)
+def pending_fetches(records: DataFrame, fetches: DataFrame, root: str) -> DataFrame:
+    """The fetches whose landed rows the store has not taken in, or not all of them: fetch_id, rows,
+    requested_at. Rows are counted by fetch from one column, so a fetch that lands late, in several files,
+    or without an entry in the log is found like any other."""
+    landed = records.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("rows"))
+    new = landed.join(versions.applied_fetches(records.sparkSession, root), ["fetch_id", "rows"], "left_anti")
+    return new.join(fetches.select("fetch_id", "requested_at"), "fetch_id", "left")
 
 
 def merge_fetches(records: DataFrame, fetches: DataFrame, root: str, batch_size: int = 50,
                   max_batches: int | None = None) -> DataFrame:
-    """Apply landed fetches in order of requested_at then fetch_id, `batch_size` at a time.
-
-    Every fetch of the log is applied: one whose status says it carries nothing adds no rows,
-    and rows that did land under it are not lost. Progress is stored with each new state; a
-    restart resumes after the last committed batch. Records whose fetch is missing from the log
-    are applied last, in one more batch (repeating it changes nothing). Returns the current
-    snapshot (without the bookkeeping column).
-    """
+    """Take in the pending fetches, `batch_size` at a time, in order of requested_at then fetch_id; those
+    missing from the log come last. Each batch is stored with the fetches it applied, so a stopped run
+    resumes where it was. Returns the current snapshot."""
     spark = records.sparkSession
-    logged = fetches.select("fetch_id", "requested_at")
-    applied = 0
-    while max_batches is None or applied < max_batches:
-        progress = _progress(spark, root)
-        pending = logged
-        state = None
-        seq = 0
-        if progress is not None:
-            folder, seq, last_at, last_id = progress
-            if last_at is not None:
-                last_at_lit = F.lit(last_at.replace(tzinfo=dt.timezone.utc))
-                pending = logged.where((F.col("requested_at") > last_at_lit)
-                                       | ((F.col("requested_at") == last_at_lit) & (F.col("fetch_id") > last_id)))
-            state = spark.read.parquet(f"{folder}/snapshot")
-        batch = pending.orderBy("requested_at", "fetch_id").limit(batch_size).collect()
+    done = 0
+    while max_batches is None or done < max_batches:
+        batch = pending_fetches(records, fetches, root).orderBy(
+            F.col("requested_at").asc_nulls_last(), "fetch_id").limit(batch_size).select("fetch_id", "rows").collect()
         if not batch:
             break
-        ids = [r["fetch_id"] for r in batch]
-        last = batch[-1]
-        last_at = last["requested_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
-        _write_state(spark, root, merge_batch(state, records.where(F.col("fetch_id").isin(ids)), fetches),
-                     f"{seq + 1}\t{last_at.isoformat()}\t{last['fetch_id']}")
-        applied += 1
-    if max_batches is None or applied < max_batches:
-        _apply_unlogged(records, fetches, root)
-    return read_merged(spark, root)
-
-
-def _write_state(spark: SparkSession, root: str, merged: DataFrame, marker: str) -> None:
-    target = f"{root}/{store.new_version_name('state')}"
-    merged.write.mode("errorifexists").parquet(f"{target}/snapshot")
-    _commit(spark, target, marker)
-
-
-def _apply_unlogged(records: DataFrame, fetches: DataFrame, root: str) -> None:
-    """Merge the records whose fetch_id the log lacks, if any, keeping the stored progress."""
-    spark = records.sparkSession
-    unlogged = attach_small(records, fetches.select("fetch_id"), "fetch_id", how="left_anti")
-    if not unlogged.limit(1).collect():
-        return
-    progress = _progress(spark, root)
-    state = spark.read.parquet(f"{progress[0]}/snapshot") if progress else None
-    seq, last_at, last_id = progress[1:] if progress else (0, None, -1)
-    last_at = last_at.isoformat() if last_at is not None else ""
-    _write_state(spark, root, merge_batch(state, unlogged, fetches), f"{seq}\t{last_at}\t{last_id}")
-
-
-def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    progress = _progress(spark, root)
-    if progress is None:
-        return spark.createDataFrame([], SHIPMENT_SCHEMA)
-    return type_records(spark.read.parquet(f"{progress[0]}/snapshot").select(*RECORD_COLUMNS))
+        applied = spark.createDataFrame(batch, "fetch_id bigint, rows bigint")
+        versions.add_records(spark, root, records.where(F.col("fetch_id").isin([r["fetch_id"] for r in batch])), applied)
+        done += 1
+    return versions.current_shipments(spark, root, fetches)
 
 
 def shipment_snapshot_merge(spark: SparkSession, tables_dir: str, workspace: str | None = None,
                             batch_size: int = 50) -> DataFrame:
     """The snapshot kept current by merging each fetch's records in landing order."""
-    root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=2)
+    root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=3)
     return merge_fetches(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir), root,
                          batch_size)

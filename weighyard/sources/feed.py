@@ -48,13 +48,6 @@ def read_plants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_checked(spark, table_path(tables_dir, "plants"), PLANT_SCHEMA, "plants")
 
 
-def select_fields(df: DataFrame, with_fetch: bool = True) -> DataFrame:
-    """Keep the feed fields (and fetch_id), failing by name if one is missing."""
-    wanted = RECORD_COLUMNS if with_fetch else FEED_FIELDS
-    require_columns(df.columns, wanted, "shipment records")
-    return df.select(*wanted)
-
-
 def read_json_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Landed JSON files of shipment records (arrays of objects, or JSON Lines) as 26 text fields.
 

@@ -1,8 +1,13 @@
 """Live tables over the streamed snapshot: the status board, customer and packer tables and the
-report, republished after every micro-batch that changes the snapshot."""
+report, republished after every micro-batch.
+
+A table is filed under its parameters and under the state of the snapshot it was built from, so runs with
+other parameters do not meet, and a table missing after a stop is built by the next run.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,66 +18,66 @@ from weighyard.operators.packers import packer_output
 from weighyard.operators.plants import plant_codes, plant_list
 from weighyard.operators.status import status_board
 from weighyard.plans.report import report_lines
+from weighyard.plans.versions import current_shipments
 from weighyard.sources import storage as store
-from weighyard.sources.feed import read_feed_fetches, read_plants
-from weighyard.streaming.snapshot_stream import current_snapshot, run_snapshot_stream
+from weighyard.sources.feed import read_feed_fetches, read_plants, table_path
+from weighyard.streaming.snapshot_stream import run_snapshot_stream
 
 Build = Callable[[DataFrame], DataFrame]
 
 
-def live_table(spark: SparkSession, tables_dir: str, name: str, build: Build | None,
+def live_table(spark: SparkSession, tables_dir: str, name: str, build: Build | None = None, parameters=(),
                workspace: str | None = None) -> DataFrame:
     """Stream landed records into a snapshot and republish `build(snapshot)` after each batch.
 
-    Returns the latest published table, or the snapshot itself when `build` is None.
+    Returns the table built from everything landed so far, or the snapshot itself when `build` is None.
+    The fetch log is read anew for every table, as it may have grown since the records landed.
     """
-    root = store.job_root(spark, f"streams/{name}", tables_dir, workspace, layout=2)
-    published = f"{root}/published"
+    root = store.job_root(spark, f"streams/{name}", tables_dir, workspace, layout=3)
+    published = f"{root}/published/{hashlib.sha1(repr(parameters).encode()).hexdigest()[:12]}"
+
+    def snapshot() -> DataFrame:
+        return current_shipments(spark, f"{root}/snapshot", read_feed_fetches(spark, tables_dir))
 
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        if build is not None:
-            suffix = store.new_version_name("x").split("=", 1)[1]
-            store.publish(build(snapshot), published, name=f"v={batch_id:012d}-{suffix}")
+    def publish() -> None:
+        store.publish(build(snapshot()), published)
 
-    run_snapshot_stream(spark, tables_dir, read_feed_fetches(spark, tables_dir), f"{root}/snapshot",
-                        on_update=publish, file_glob="shipment_records.parquet")
+    run_snapshot_stream(spark, table_path(tables_dir, "shipment_records"), f"{root}/snapshot",
+                        on_update=publish if build is not None else None)
     if build is None:
-        return current_snapshot(spark, f"{root}/snapshot")
-    latest = store.read_latest(spark, published)
-    if latest is None:
-        # Nothing has landed yet: publish the table over the empty snapshot.
-        publish(current_snapshot(spark, f"{root}/snapshot"), 0)
-        latest = store.read_latest(spark, published)
-    return latest
+        return snapshot()
+    # Built once more from the current state: no batch may have run, or the log may have grown since.
+    return spark.read.parquet(store.publish(build(snapshot()), published))
 
 
 def shipment_snapshot_stream(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    return live_table(spark, tables_dir, "shipment_snapshot", None, workspace)
+    return live_table(spark, tables_dir, "shipment_snapshot", workspace=workspace)
 
 
 def dispatch_status_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, history: int = DEFAULT_HISTORY,
                            workspace: str | None = None) -> DataFrame:
     codes = plant_codes(read_plants(spark, tables_dir), reported_only=False)
     return live_table(spark, tables_dir, "dispatch_status",
-                      lambda snap: status_board(snap, as_of, history, codes, include_all=True), workspace)
+                      lambda snap: status_board(snap, as_of, history, codes, include_all=True),
+                      (str(as_of), history, codes), workspace)
 
 
 def customer_dispatch_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                              history: int = DEFAULT_HISTORY, workspace: str | None = None) -> DataFrame:
     codes = plant_codes(read_plants(spark, tables_dir))
     return live_table(spark, tables_dir, "customer_dispatch",
-                      lambda snap: customer_dispatch(snap, as_of, codes, history), workspace)
+                      lambda snap: customer_dispatch(snap, as_of, codes, history), (str(as_of), history, codes), workspace)
 
 
 def packer_output_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, history: int = DEFAULT_HISTORY,
                          workspace: str | None = None) -> DataFrame:
     codes = plant_codes(read_plants(spark, tables_dir))
     return live_table(spark, tables_dir, "packer_output",
-                      lambda snap: packer_output(snap, as_of, codes, history), workspace)
+                      lambda snap: packer_output(snap, as_of, codes, history), (str(as_of), history, codes), workspace)
 
 
 def dispatch_report_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, history: int = DEFAULT_HISTORY,
                            workspace: str | None = None) -> DataFrame:
     plants = plant_list(read_plants(spark, tables_dir))
     return live_table(spark, tables_dir, "dispatch_report",
-                      lambda snap: report_lines(snap, plants, as_of, history), workspace)
+                      lambda snap: report_lines(snap, plants, as_of, history), (str(as_of), history, plants), workspace)

@@ -14,6 +14,8 @@ from weighyard.operators.pages import ingest_pages
 from weighyard.plans.landing import COMMIT_MARKER, committed_batches
 from weighyard.schema import PAGE_SCHEMA
 from weighyard.sources import storage as store
+from weighyard.sources.feed import table_path
+from weighyard.streaming.snapshot_stream import stream_path
 
 _KEY = ["fetch_id", "page_no"]
 
@@ -45,16 +47,14 @@ def read_part(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{b}/{part}" for b in folders]) if folders else None
 
 
-def run_pages_stream(spark: SparkSession, landing_dir: str, root: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None, file_glob: str | None = None):
-    """Start the stream from page files landing in `landing_dir` (optionally filtered by `file_glob`)."""
+def run_pages_stream(spark: SparkSession, landing_path: str, root: str, available_now: bool = True,
+                     max_files_per_trigger: int | None = None):
+    """Start the stream from the page table at `landing_path`, a file or a folder of part files."""
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     writer = (
-        reader.parquet(landing_dir).writeStream
+        reader.parquet(stream_path(landing_path)).writeStream
         .foreachBatch(lambda df, batch_id: ingest_page_batch(df, batch_id, root))
         .option("checkpointLocation", f"{root}/_checkpoint")
     )
@@ -68,7 +68,7 @@ def run_pages_stream(spark: SparkSession, landing_dir: str, root: str, available
 def feed_pages_stream(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Records parsed from streamed pages so far; quarantines sit beside them under the same root."""
     root = store.job_root(spark, "streams/feed_pages", tables_dir, workspace)
-    run_pages_stream(spark, tables_dir, root, file_glob="feed_pages.parquet")
+    run_pages_stream(spark, table_path(tables_dir, "feed_pages"), root)
     records = read_part(spark, root, "records")
     if records is None:
         empty, _, _ = ingest_pages(spark.createDataFrame([], PAGE_SCHEMA))

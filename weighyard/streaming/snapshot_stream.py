@@ -1,10 +1,9 @@
 """Keep the shipment snapshot, and the tables built on it, current while records land.
 
-Landed records are read with Structured Streaming. Each micro-batch is upserted into the stored
-snapshot with the version rule (`foreachBatch`), so a shipment contributes only through its
-current version however its records arrive: repeated, late, or re-read after a restart. Spark's
-checkpoint records which input has been consumed; each state folder is named by its batch id
-and committed by a marker, so a batch replayed after a failure is recognised and skipped.
+Landed records are read with Structured Streaming, and each micro-batch adds its records to the stored
+shipment versions (`foreachBatch`). Spark's checkpoint records which input has been consumed. A batch
+replayed after a stop is added again, which changes nothing, and its followers are told again, so a table
+that was not published before the stop is published then.
 """
 
 from __future__ import annotations
@@ -13,71 +12,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weighyard.operators.ingest import type_records
-from weighyard.plans.landing import COMMIT_MARKER, merge_batch
-from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_SCHEMA
-from weighyard.sources import storage as store
+from weighyard.plans.versions import add_records
+from weighyard.schema import RECORD_SCHEMA
 
-OnUpdate = Callable[[DataFrame, int], None]
+OnUpdate = Callable[[], None]
 
 
-def _state_prefix(batch_id: int) -> str:
-    return f"state={batch_id:012d}-"
+def stream_path(path: str) -> str:
+    """`path` as a pattern that matches it alone. A stream refuses a plain path that is a single file; a
+    pattern works for a file, for a folder of part files, and for part files that land later."""
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def committed_states(spark: SparkSession, root: str) -> list[str]:
-    names = [n for n in store.list_children(spark, root) if n.startswith("state=")]
-    return [f"{root}/{n}" for n in names if store.path_exists(spark, f"{root}/{n}/{COMMIT_MARKER}")]
+def run_snapshot_stream(spark: SparkSession, landing_path: str, root: str, on_update: OnUpdate | None = None,
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the stream from the record table at `landing_path` into the store under `root`.
 
-
-def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
-    states = committed_states(spark, root)
-    return spark.read.parquet(f"{states[-1]}/snapshot") if states else None
-
-
-def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained snapshot (empty before the first batch)."""
-    state = latest_state(spark, root)
-    if state is None:
-        return spark.createDataFrame([], SHIPMENT_SCHEMA)
-    return type_records(state.select(*RECORD_COLUMNS))
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, fetches: DataFrame, root: str,
-                 on_update: OnUpdate | None = None) -> None:
-    """Merge one micro-batch into the stored snapshot; a batch already committed is skipped."""
-    spark = batch.sparkSession
-    done = [s for s in committed_states(spark, root) if s.rsplit("/", 1)[-1].startswith(_state_prefix(batch_id))]
-    if done:
-        return
-    merged = merge_batch(latest_state(spark, root), batch.select(*RECORD_COLUMNS), fetches)
-    target = f"{root}/{_state_prefix(batch_id)}{store.new_version_name('x').split('=', 1)[1]}"
-    merged.write.mode("errorifexists").parquet(f"{target}/snapshot")
-    store.write_text_file(spark, f"{target}/{COMMIT_MARKER}", str(batch_id))
-    if on_update is not None:
-        on_update(type_records(spark.read.parquet(f"{target}/snapshot").select(*RECORD_COLUMNS)), batch_id)
-
-
-def run_snapshot_stream(spark: SparkSession, landing_dir: str, fetches: DataFrame, root: str,
-                        on_update: OnUpdate | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, file_glob: str | None = None):
-    """Start the stream from record files landing in `landing_dir` into the snapshot under `root`.
-
-    `file_glob` picks the record files when the folder holds other files too. With
-    `available_now` the query processes everything landed so far and stops; otherwise it keeps
-    running and the caller manages the returned StreamingQuery.
+    `on_update` is called after each batch. With `available_now` the query processes everything landed so
+    far and stops; otherwise it keeps running and the caller manages the returned StreamingQuery.
     """
+    def add(batch: DataFrame, _: int) -> None:
+        add_records(batch.sparkSession, root, batch)
+        if on_update is not None:
+            on_update()
+
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(landing_dir)
-    writer = (
-        stream.writeStream
-        .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, fetches, root, on_update))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-    )
+    writer = reader.parquet(stream_path(landing_path)).writeStream.foreachBatch(add).option(
+        "checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
