@@ -36,6 +36,8 @@ JOBS = {
     "dispatch_status_day_of_month": jobs.dispatch_status_day_of_month,
     "truck_turnaround_by_day": jobs.truck_turnaround_by_day,
     "weighbridge_mismatch": jobs.weighbridge_mismatch,
+    "truck_queue_by_hour": jobs.truck_queue_by_hour,
+    "fetch_reconciliation": jobs.fetch_reconciliation,
 }
 
 
@@ -53,7 +55,7 @@ def _norm(v):
 
 def _duck(folder):
     con = duckdb.connect()
-    for t in ("shipment_records", "feed_fetches", "feed_pages", "plants"):
+    for t in ("shipment_records", "shipment_corrections", "feed_fetches", "feed_pages", "plants"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 

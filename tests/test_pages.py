@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from weighyard.operators.pages import ingest_pages
+from weighyard.operators.pages import ingest_pages, page_quarantine, record_quarantine, response_records
 from weighyard.schema import FEED_FIELDS, PAGE_SCHEMA
 
 
@@ -46,6 +46,31 @@ def test_pages(spark):
     assert [(r.fetch_id, r.page_no, r.record_no, r.missing_fields) for r in rec_q] == [(11, 1, 1, ["tedlr_plant"])]
 
 
+def test_numbers_keep_their_text_and_only_arrays_of_objects_pass(spark):
+    one = json.dumps(_record("1", tedlr_customer_name='7 "quoted" 8.0 \\', tedlr_planned_qty="@"))
+    bodies = ["[" + one.replace('"@"', number) + "]" for number in ("780.00", "1e3", "12345678.5", "-0.10", "0")]
+    bad = [f"[{one}] and more", json.dumps([one]), "[{'tedlr_plant': '1'}]", f"[{one}, 5]", one, "", f"[{one}", f"[{one},]",
+           bodies[0].replace("780.00", "01")]
+    pages = [(1, i, b) for i, b in enumerate(bodies)] + [(2, i, b) for i, b in enumerate(bad)]
+    records, rejected, _ = ingest_pages(spark.createDataFrame(pages, PAGE_SCHEMA))
+    got = {r.page_no: r for r in records.collect()}
+    assert [got[i].tedlr_planned_qty for i in range(5)] == ["780.00", "1e3", "12345678.5", "-0.10", "0"]
+    assert {r.tedlr_customer_name for r in got.values()} == {'7 "quoted" 8.0 \\'}
+    assert sorted((r.fetch_id, r.page_no) for r in rejected.collect()) == [(2, i) for i in range(len(bad))]
+
+
+def test_response_lacking_a_field_fails_by_name(spark):
+    whole, part = _record("1", tedlr_packerid=None), _record("2")
+    del part["tedlr_plant"]
+    frame = lambda *objects: spark.createDataFrame([(7, json.dumps(objects))], "fetch_id bigint, body string")
+    rows = response_records(frame(whole, part, whole)).collect()
+    assert len(rows) == 3 and [r.tedlr_plant for r in rows] == ["", None, ""] and rows[0].tedlr_packerid is None
+    with pytest.raises(Exception, match="tedlr_plant"):
+        response_records(frame(part, part)).collect()
+    with pytest.raises(Exception, match="not a JSON array"):
+        response_records(spark.createDataFrame([(7, "{}")], "fetch_id bigint, body string")).collect()
+
+
 def _brute_force_pages(path):
     """Records and quarantines of a landed pages table, parsed in plain Python."""
     import pyarrow.parquet as pq
@@ -110,7 +135,7 @@ def test_snapshot_over_both_routes_matches_reference_sql(spark, data_dir, scratc
 
 def test_pages_stream_equals_brute_force_and_survives_a_rerun(spark, data_dir, scratch):
     from weighyard.sources.storage import job_root
-    from weighyard.streaming.pages_stream import feed_pages_stream, read_part
+    from weighyard.streaming.pages_stream import feed_pages_stream, read_parsed
 
     tables = f"{data_dir}/odd"
     want_records, want_pages, want_missing = _brute_force_pages(f"{tables}/feed_pages.parquet")
@@ -118,10 +143,10 @@ def test_pages_stream_equals_brute_force_and_survives_a_rerun(spark, data_dir, s
         records = feed_pages_stream(spark, tables, workspace=scratch)
         rows = [((r.fetch_id, r.page_no, r.record_no), tuple(r[f] for f in FEED_FIELDS)) for r in records.collect()]
         assert len(rows) == len(want_records) and dict(rows) == want_records
-    root = job_root(spark, "streams/feed_pages", tables, scratch)
-    assert {(r.fetch_id, r.page_no) for r in read_part(spark, root, "page_quarantine").collect()} == want_pages
+    root = job_root(spark, "streams/feed_pages", tables, scratch, layout=2)
+    assert {(r.fetch_id, r.page_no) for r in page_quarantine(read_parsed(spark, root)).collect()} == want_pages
     missing = {(r.fetch_id, r.page_no, r.record_no): list(r.missing_fields)
-               for r in read_part(spark, root, "record_quarantine").collect()}
+               for r in record_quarantine(read_parsed(spark, root)).collect()}
     assert missing == want_missing
 
 

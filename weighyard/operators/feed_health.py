@@ -85,3 +85,25 @@ def feed_coverage_by_day(fetches: DataFrame, records: DataFrame, pages: DataFram
         F.coalesce(F.sum("page_rows"), F.lit(0)).cast("bigint").alias("page_rows"),
         F.max(F.when(ok, F.col("lag_s"))).alias("max_landing_lag_s"),
     )
+
+
+def fetch_reconciliation(fetches: DataFrame, records: DataFrame, corrections: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every fetch that is logged or delivered something, with the rows that landed under it and what is odd.
+
+    finding: 'unlogged' if the log lacks the fetch; 'misfiled' if rows landed by another way than the log
+    says; 'empty' if the log announces data and none landed; NULL if all agrees. Each table is counted by
+    fetch before the counts meet.
+    """
+    counted = [df.groupBy("fetch_id").agg(F.count(F.lit(1)).alias(name)) for df, name in (
+        (records, "record_rows"), (corrections, "correction_rows"), (pages, "page_rows"))]
+    joined = fetches.select("fetch_id", "landing", F.lit(True).alias("_logged"))
+    for counts in counted:
+        joined = joined.join(counts, "fetch_id", "full")
+    names = ["record_rows", "correction_rows", "page_rows"]
+    rows = joined.select("fetch_id", "landing", "_logged", *[F.coalesce(n, F.lit(0)).alias(n) for n in names])
+    flat, paged = (F.col("record_rows") + F.col("correction_rows")) > 0, F.col("page_rows") > 0
+    as_records, as_pages = F.col("landing").eqNullSafe("records"), F.col("landing").eqNullSafe("pages")
+    finding = (F.when(F.col("_logged").isNull(), "unlogged")
+               .when((flat & ~as_records) | (paged & ~as_pages), "misfiled")
+               .when((as_records & ~flat) | (as_pages & ~paged), "empty"))
+    return rows.select("fetch_id", "landing", *names, finding.alias("finding"))

@@ -29,7 +29,13 @@ from weighyard.operators import status as st
 from weighyard.operators.plants import plant_codes
 from weighyard.operators.snapshot import shipment_snapshot, snapshot_as_of
 from weighyard.sources import storage as store
-from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_plants, read_shipment_records
+from weighyard.sources.feed import (
+    read_feed_fetches,
+    read_feed_pages,
+    read_plants,
+    read_shipment_corrections,
+    read_shipment_records,
+)
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +246,14 @@ def weighbridge_mismatch(spark: SparkSession, tables_dir: str, tolerance=None) -
     return mismatch(snapshot(spark, tables_dir), DEFAULT_TOLERANCE if tolerance is None else tolerance)
 
 
+def truck_queue_by_hour(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        history: int = DEFAULT_HISTORY) -> DataFrame:
+    """Per plant and full hour, the trucks planned by then but not yet weighed in."""
+    from weighyard.operators.queue import truck_queue_by_hour as queue
+
+    return queue(snapshot(spark, tables_dir), as_of, history)
+
+
 # --- feed health -------------------------------------------------------------------------------
 
 def feed_quality_by_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,3 +279,18 @@ def material_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.customer_name_collisions(read_shipment_records(spark, tables_dir))
+
+
+def fetch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch with the rows that landed under it, and where the log disagrees."""
+    return health.fetch_reconciliation(
+        read_feed_fetches(spark, tables_dir), read_shipment_records(spark, tables_dir),
+        read_shipment_corrections(spark, tables_dir), read_feed_pages(spark, tables_dir))
+
+
+def shipment_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed fields that changed from one version of a shipment to the next, corrections included."""
+    from weighyard.operators.changes import shipment_version_changes as changes
+
+    landed = read_shipment_records(spark, tables_dir).unionByName(read_shipment_corrections(spark, tables_dir))
+    return changes(landed, read_feed_fetches(spark, tables_dir))

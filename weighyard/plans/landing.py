@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from weighyard.functions.days import utc_instant
 from weighyard.operators.ingest import quarantine, type_records
-from weighyard.operators.pages import ingest_pages
+from weighyard.operators.pages import (
+    ingest_pages,
+    page_quarantine,
+    page_records,
+    parse_pages,
+    record_quarantine,
+    response_records,
+)
 from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
 from weighyard.plans import versions
 from weighyard.plans.versions import COMMIT_MARKER
@@ -84,35 +91,46 @@ def shipment_records_quarantine(spark: SparkSession, tables_dir: str, workspace:
 
 # --- raw pages --------------------------------------------------------------------------------------
 
-def write_page_ingest(pages: DataFrame, root: str) -> str:
-    """Parse pages and write records and both quarantines as one committed folder."""
-    spark = pages.sparkSession
-    records, bad_pages, bad_records = ingest_pages(pages)
+def write_page_ingest(pages: DataFrame, root: str) -> DataFrame:
+    """Parse pages once into a committed table; records and both quarantines are selections from it."""
     folder = f"{root}/{store.new_version_name('batch')}"
-    records.write.mode("errorifexists").parquet(f"{folder}/records")
-    bad_pages.write.mode("errorifexists").parquet(f"{folder}/page_quarantine")
-    bad_records.write.mode("errorifexists").parquet(f"{folder}/record_quarantine")
-    _commit(spark, folder)
-    return folder
+    parse_pages(pages).write.mode("errorifexists").parquet(f"{folder}/parsed")
+    _commit(pages.sparkSession, folder)
+    return pages.sparkSession.read.parquet(f"{folder}/parsed")
+
+
+def _ingested_pages(spark: SparkSession, tables_dir: str, workspace: str | None) -> DataFrame:
+    root = store.job_root(spark, "feed_pages_ingest", tables_dir, workspace, layout=2)
+    return write_page_ingest(read_feed_pages(spark, tables_dir), root)
 
 
 def feed_pages_ingest(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Shipment records parsed from raw pages (26 text fields, keyed by fetch, page and position)."""
-    root = store.job_root(spark, "feed_pages_ingest", tables_dir, workspace)
-    folder = write_page_ingest(read_feed_pages(spark, tables_dir), root)
-    return spark.read.parquet(f"{folder}/records")
+    return page_records(_ingested_pages(spark, tables_dir, workspace))
 
 
 def feed_pages_rejected(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Pages the page ingest rejected: fetch_id, page_no, the reason and the body as delivered."""
-    root = store.job_root(spark, "feed_pages_ingest", tables_dir, workspace)
-    return spark.read.parquet(f"{write_page_ingest(read_feed_pages(spark, tables_dir), root)}/page_quarantine")
+    return page_quarantine(_ingested_pages(spark, tables_dir, workspace))
 
 
 def feed_records_incomplete(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Records of readable pages that lack feed fields: their key, the missing names and the record text."""
-    root = store.job_root(spark, "feed_pages_ingest", tables_dir, workspace)
-    return spark.read.parquet(f"{write_page_ingest(read_feed_pages(spark, tables_dir), root)}/record_quarantine")
+    return record_quarantine(_ingested_pages(spark, tables_dir, workspace))
+
+
+# --- whole responses landed as files ----------------------------------------------------------------
+
+def ingest_response_files(spark: SparkSession, files_dir: str, workspace: str | None = None) -> DataFrame:
+    """Load landed JSON responses into one published table of shipment records.
+
+    `files_dir` holds one file for each response, in a folder `fetch_id=N`. A response that lacks a feed
+    field or is no array of objects fails the job by name, and nothing is published.
+    """
+    responses = spark.read.text(files_dir, wholetext=True).select(
+        F.col("fetch_id").cast("bigint").alias("fetch_id"), F.col("value").alias("body"))
+    root = store.job_root(spark, "shipment_files", files_dir, workspace)
+    return spark.read.schema(RECORD_SCHEMA).parquet(store.publish(response_records(responses), root))
 
 
 # --- snapshots --------------------------------------------------------------------------------------
@@ -133,17 +151,17 @@ def shipment_snapshot_as_of(spark: SparkSession, tables_dir: str, cutoff_utc=DEF
                           utc_instant(cutoff_utc))
 
 
-def page_candidates(page_records: DataFrame) -> DataFrame:
+def page_candidates(parsed: DataFrame) -> DataFrame:
     """Records parsed from pages in the landed-record layout (26 fields plus fetch_id)."""
-    return page_records.select(*RECORD_COLUMNS)
+    return parsed.select(*RECORD_COLUMNS)
 
 
 def shipment_snapshot_all_sources(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """One current row per shipment over flattened records and records parsed from raw pages."""
     fetches = read_feed_fetches(spark, tables_dir)
-    page_records, _, _ = ingest_pages(read_feed_pages(spark, tables_dir))
+    parsed, _, _ = ingest_pages(read_feed_pages(spark, tables_dir))
     candidates = read_shipment_records(spark, tables_dir).select(*RECORD_COLUMNS).unionByName(
-        page_candidates(page_records))
+        page_candidates(parsed))
     snap = type_records(latest_records(with_requested_at(candidates, fetches)))
     return _published(spark, snap, store.job_root(spark, "shipment_snapshot_all_sources", tables_dir, workspace))
 

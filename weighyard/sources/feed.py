@@ -36,6 +36,11 @@ def read_shipment_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_checked(spark, table_path(tables_dir, "shipment_records"), RECORD_SCHEMA, "shipment_records")
 
 
+def read_shipment_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits made after a weigh-out, in the same layout as the records."""
+    return _read_checked(spark, table_path(tables_dir, "shipment_corrections"), RECORD_SCHEMA, "shipment_corrections")
+
+
 def read_feed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_checked(spark, table_path(tables_dir, "feed_fetches"), FETCH_SCHEMA, "feed_fetches")
 
@@ -46,17 +51,3 @@ def read_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_plants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_checked(spark, table_path(tables_dir, "plants"), PLANT_SCHEMA, "plants")
-
-
-def read_json_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Landed JSON files of shipment records (arrays of objects, or JSON Lines) as 26 text fields.
-
-    The schema is explicit and the read fails fast on malformed files. A multi-line file is read by
-    one task; land large volumes as JSON Lines (`multi_line=False`), which splits.
-    """
-    return (
-        spark.read.schema(FEED_RECORD_SCHEMA)
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .json(path)
-    )

@@ -1,16 +1,14 @@
 """Parse raw response pages continuously as they land, with both quarantines.
 
-Each micro-batch drops pages already ingested (by fetch_id and page_no) and writes records,
-page quarantine, record quarantine and the batch's page keys into one folder committed by a
-marker. A page delivered twice, or re-read after a restart, therefore yields its records once.
+Each micro-batch drops pages already ingested (by fetch_id and page_no) and writes what it parsed and
+the batch's page keys into one folder committed by a marker. A page delivered twice, or re-read after a restart, therefore yields its records once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from weighyard.operators.pages import ingest_pages
+from weighyard.operators.pages import page_records, parse_pages
 from weighyard.plans.landing import COMMIT_MARKER, committed_batches
 from weighyard.schema import PAGE_SCHEMA
 from weighyard.sources import storage as store
@@ -33,18 +31,18 @@ def ingest_page_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     if done:
         seen = spark.read.parquet(*[f"{b}/pages" for b in done])
         pages = pages.join(seen, _KEY, "left_anti")
-    records, bad_pages, bad_records = ingest_pages(pages)
     folder = _batch_folder(root, batch_id)
     pages.select(*_KEY).distinct().write.mode("errorifexists").parquet(f"{folder}/pages")
-    records.write.mode("errorifexists").parquet(f"{folder}/records")
-    bad_pages.write.mode("errorifexists").parquet(f"{folder}/page_quarantine")
-    bad_records.write.mode("errorifexists").parquet(f"{folder}/record_quarantine")
+    parse_pages(pages).write.mode("errorifexists").parquet(f"{folder}/parsed")
     store.write_text_file(spark, f"{folder}/{COMMIT_MARKER}", str(batch_id))
 
 
-def read_part(spark: SparkSession, root: str, part: str) -> DataFrame | None:
+def read_parsed(spark: SparkSession, root: str) -> DataFrame:
+    """Everything parsed so far; `weighyard.operators.pages` selects the records and quarantines from it."""
     folders = committed_batches(spark, root)
-    return spark.read.parquet(*[f"{b}/{part}" for b in folders]) if folders else None
+    if not folders:
+        return parse_pages(spark.createDataFrame([], PAGE_SCHEMA))
+    return spark.read.parquet(*[f"{b}/parsed" for b in folders])
 
 
 def run_pages_stream(spark: SparkSession, landing_path: str, root: str, available_now: bool = True,
@@ -67,10 +65,6 @@ def run_pages_stream(spark: SparkSession, landing_path: str, root: str, availabl
 
 def feed_pages_stream(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Records parsed from streamed pages so far; quarantines sit beside them under the same root."""
-    root = store.job_root(spark, "streams/feed_pages", tables_dir, workspace)
+    root = store.job_root(spark, "streams/feed_pages", tables_dir, workspace, layout=2)
     run_pages_stream(spark, table_path(tables_dir, "feed_pages"), root)
-    records = read_part(spark, root, "records")
-    if records is None:
-        empty, _, _ = ingest_pages(spark.createDataFrame([], PAGE_SCHEMA))
-        return empty
-    return records.where(F.col("record_no").isNotNull())
+    return page_records(read_parsed(spark, root))
