@@ -1,4 +1,4 @@
-"""Stamp, quantity and record-time parsing, and the quarantine of malformed values."""
+"""Stamp, quantity and record-time parsing, and the naming of malformed fields."""
 
 import datetime as dt
 from decimal import Decimal
@@ -8,7 +8,7 @@ from fixtures import record, records_frame
 
 from weighyard.functions.numbers import parse_quantity, quantity_is_malformed, to_whole
 from weighyard.functions.stamps import parse_stamp, stamp_is_malformed
-from weighyard.operators.ingest import quarantine, type_records
+from weighyard.operators.ingest import malformed_fields, type_records
 from weighyard.schema import require_columns
 
 STAMPS = [
@@ -69,7 +69,7 @@ def test_to_whole(spark):
     assert frac.select(to_whole("q", strict=False)).collect()[0][0] == Decimal("10.500")
 
 
-def test_type_records_and_quarantine(spark):
+def test_type_records_and_malformed_fields(spark):
     rows = [
         record(tedlr_shipment_no="1", tedlr_planned_qty=" 12.5 ", tedlr_planning_date="20240315",
                tedlr_planning_time="101010", modifiedon="2024-03-15 10:10:10", tedlr_material_description=" Mixed  "),
@@ -86,9 +86,9 @@ def test_type_records_and_quarantine(spark):
     assert typed[0].planning_ts == dt.datetime(2024, 3, 15, 10, 10, 10)
     assert typed[0].modified_at == dt.datetime(2024, 3, 15, 10, 10, 10)
     assert typed[1].planned_qty is None and typed[1].weighin_ts is None and typed[1].modified_at is None
-    bad = quarantine(recs).collect()
-    assert len(bad) == 2
-    assert sorted(bad[0].malformed_fields) == ["tedlr_planned_qty", "tedlr_weighin_date", "tedlr_weighin_time"]
+    found = [r[0] for r in recs.select(malformed_fields()).collect()]
+    assert sorted(map(len, found)) == [0, 3, 3]
+    assert sorted(max(found, key=len)) == ["tedlr_planned_qty", "tedlr_weighin_date", "tedlr_weighin_time"]
 
 
 def test_missing_field_is_named():
@@ -106,14 +106,21 @@ def test_reading_a_table_without_a_field_fails(spark, scratch):
 
 
 def test_json_round_trip(spark, scratch):
+    import json
+    from pathlib import Path
+
+    from weighyard.plans.landing import ingest_response_files
     from weighyard.schema import FEED_FIELDS
-    from weighyard.sources.feed import read_json_records
 
-    rows = [record(tedlr_shipment_no="7", tedlr_customer_name="Élan & <Sons>", tedlr_planned_qty="1.500")]
-    frame = records_frame(spark, rows).select(*FEED_FIELDS)
-    frame.coalesce(1).write.json(f"{scratch}/landed")
-    back = read_json_records(spark, f"{scratch}/landed", multi_line=False)
-    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in frame.collect()]
+    rows = [record(tedlr_shipment_no="1", tedlr_division="01", tedlr_material_description=" Ça\n va ", fetch_id=7),
+            record(tedlr_shipment_no="2", tedlr_plant=None, fetch_id=8), record(tedlr_shipment_no="3", fetch_id=8)]
+    for fetch in (7, 8):
+        folder = Path(scratch, "responses", f"fetch_id={fetch}")
+        folder.mkdir(parents=True)
+        (folder / "response.json").write_text(json.dumps(
+            [dict(zip(FEED_FIELDS, r)) for r in rows if r[-1] == fetch], indent=1, ensure_ascii=False))
+    got = ingest_response_files(spark, f"{scratch}/responses", workspace=scratch).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, map(tuple, rows)))
 
 
 def _python_quantity(text):

@@ -9,7 +9,6 @@ from weighyard.functions.numbers import parse_quantity, quantity_is_malformed
 from weighyard.functions.stamps import parse_record_time, parse_stamp, stamp_is_malformed
 from weighyard.schema import (
     QUANTITY_COLUMNS,
-    RECORD_COLUMNS,
     RECORD_TIME_COLUMNS,
     SHIPMENT_COLUMNS,
     STAMP_COLUMNS,
@@ -61,12 +60,3 @@ def stamp_malformed_any() -> Column:
 
 def quantity_malformed_any() -> Column:
     return F.greatest(*[quantity_is_malformed(field) for field in QUANTITY_COLUMNS.values()])
-
-
-def quarantine(records: DataFrame) -> DataFrame:
-    """Landed records with a malformed stamp or quantity, as delivered, with the names of the offending fields."""
-    require_columns(records.columns, RECORD_COLUMNS, "shipment records")
-    return (
-        records.select(*RECORD_COLUMNS, malformed_fields().alias("malformed_fields"))
-        .where(F.size("malformed_fields") > 0)
-    )

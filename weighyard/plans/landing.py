@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighyard.functions.days import utc_instant
-from weighyard.operators.ingest import quarantine, type_records
+from weighyard.operators.ingest import malformed_fields, type_records
 from weighyard.operators.pages import (
     ingest_pages,
     page_quarantine,
@@ -45,19 +45,22 @@ def _commit(spark: SparkSession, folder: str, note: str = "") -> None:
 # --- typed records, incrementally by fetch --------------------------------------------------------
 
 def ingest_records(records: DataFrame, root: str) -> DataFrame:
-    """Type the records of fetches not yet ingested under `root`; write them and their quarantine.
+    """Type the records of fetches not yet ingested under `root`, in one pass over them.
 
-    Returns every committed typed row under `root`.
+    A row with malformed values is stored with the record as delivered beside its typed columns, so the
+    quarantine is a selection from the same table. A short list of the batch's fetches tells later runs what
+    is done. Returns every committed typed row under `root`.
     """
     spark = records.sparkSession
     done = committed_batches(spark, root)
     new = records.select(*RECORD_COLUMNS)
     if done:
-        ingested = spark.read.schema(SHIPMENT_SCHEMA).parquet(*[f"{b}/typed" for b in done]).select("fetch_id")
-        new = new.join(ingested.distinct(), "fetch_id", "left_anti").select(*RECORD_COLUMNS)
+        new = new.join(spark.read.parquet(*[f"{b}/fetches" for b in done]), "fetch_id", "left_anti").select(*RECORD_COLUMNS)
+    bad = malformed_fields()
     batch = f"{root}/{store.new_version_name('batch')}"
-    type_records(new).write.mode("errorifexists").parquet(f"{batch}/typed")
-    quarantine(new).write.mode("errorifexists").parquet(f"{batch}/quarantine")
+    type_records(new, {"malformed_fields": bad, "delivered": F.when(F.size(bad) > 0, F.struct(*RECORD_COLUMNS))}).write.mode(
+        "errorifexists").parquet(f"{batch}/typed")
+    spark.read.parquet(f"{batch}/typed").select("fetch_id").distinct().write.parquet(f"{batch}/fetches")
     _commit(spark, batch)
     return read_typed(spark, root)
 
@@ -69,24 +72,24 @@ def read_typed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SHIPMENT_SCHEMA).parquet(*paths)
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = [f"{b}/quarantine" for b in committed_batches(spark, root)]
-    return spark.read.parquet(*paths) if paths else None
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The ingested records with a malformed value, as delivered, with the names of those fields."""
+    paths = [f"{b}/typed" for b in committed_batches(spark, root)]
+    return spark.read.parquet(*paths).where("delivered IS NOT NULL").select("delivered.*", "malformed_fields")
 
 
 def shipment_records_ingest(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Typed shipment records, one per landed row, ingesting only fetches not ingested before."""
-    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace)
+    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace, layout=2)
     return ingest_records(read_shipment_records(spark, tables_dir), root)
 
 
 def shipment_records_quarantine(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """The landed records that typed ingest set aside, as delivered, with the names of their
     malformed fields (stamps first, then quantities), after ingesting any new fetches."""
-    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace)
+    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace, layout=2)
     ingest_records(read_shipment_records(spark, tables_dir), root)
-    found = read_quarantine(spark, root)
-    return found if found is not None else quarantine(spark.createDataFrame([], RECORD_SCHEMA))
+    return read_quarantine(spark, root)
 
 
 # --- raw pages --------------------------------------------------------------------------------------

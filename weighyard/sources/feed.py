@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weighyard.schema import (
-    FEED_FIELDS,
-    FEED_RECORD_SCHEMA,
     FETCH_SCHEMA,
     PAGE_SCHEMA,
     PLANT_SCHEMA,
-    RECORD_COLUMNS,
     RECORD_SCHEMA,
     require_columns,
 )
