@@ -37,6 +37,9 @@ JOBS = {
     "truck_turnaround_by_day": jobs.truck_turnaround_by_day,
     "weighbridge_mismatch": jobs.weighbridge_mismatch,
     "truck_queue_by_hour": jobs.truck_queue_by_hour,
+    "truck_visit_conflicts": jobs.truck_visit_conflicts,
+    "plan_fulfilment_by_day": jobs.plan_fulfilment_by_day,
+    "packer_fill_weight": jobs.packer_fill_weight,
     "fetch_reconciliation": jobs.fetch_reconciliation,
 }
 
@@ -75,6 +78,7 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
 PAST_CUTOFF_UTC = "2024-03-10 09:00:00"  # the default past moment, 12:00 plant time (UTC+03:00)
 
 VARIANTS = {
+    "dispatch_restatement": (jobs.dispatch_restatement, lambda: reference_sql("dispatch_restatement", corrections=True)),
     "shipment_records_ingest": (landing.shipment_records_ingest, lambda: reference_sql("shipment_records_ingest")),
     "shipment_records_quarantine": (landing.shipment_records_quarantine,
                                     lambda: reference_sql("shipment_records_quarantine")),

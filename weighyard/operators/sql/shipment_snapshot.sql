@@ -1,18 +1,4 @@
--- The current version of each shipment (DuckDB dialect): greatest modified_at, then the later
--- requested fetch, then the larger fetch_id; remaining ties are settled by the delivered text of the
--- fields the typed row is made from, in feed order.
+-- The current version of each shipment (DuckDB dialect).
 SELECT shipment_no, fetch_id, plant, division, customer_no, customer, material_no, material, truck_number, packer,
        planned_qty, weighin_weight, weighout_weight, net_weight, planning_ts, weighin_ts, weighout_ts, created_at, modified_at
-FROM (
-  SELECT t.*, row_number() OVER (
-      PARTITION BY t.shipment_no
-      ORDER BY t.modified_at DESC NULLS LAST, f.requested_at DESC NULLS LAST, t.fetch_id DESC NULLS LAST,
-               tedlr_plant DESC NULLS LAST, tedlr_division DESC NULLS LAST, tedlr_customer_no DESC NULLS LAST,
-               tedlr_customer_name DESC NULLS LAST, tedlr_material_no DESC NULLS LAST, tedlr_material_description DESC NULLS LAST, tedlr_truck_number DESC NULLS LAST,
-               tedlr_packerid DESC NULLS LAST,
-               tedlr_planned_qty DESC NULLS LAST, tedlr_weighin DESC NULLS LAST, tedlr_weighout DESC NULLS LAST, tedlr_net_weight DESC NULLS LAST,
-               tedlr_planning_date DESC NULLS LAST, tedlr_planning_time DESC NULLS LAST, tedlr_weighin_date DESC NULLS LAST, tedlr_weighin_time DESC NULLS LAST,
-               tedlr_weighout_date DESC NULLS LAST, tedlr_weighout_time DESC NULLS LAST, createdon DESC NULLS LAST,
-               modifiedon DESC NULLS LAST) AS rn
-  FROM typed_records t LEFT JOIN feed_fetches f ON t.fetch_id = f.fetch_id
-) WHERE rn = 1
+FROM ranked_records WHERE version_rank = 1

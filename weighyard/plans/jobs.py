@@ -23,7 +23,7 @@ from weighyard.functions.days import (
 from weighyard.operators import customers as cust
 from weighyard.operators import feed_health as health
 from weighyard.operators import history as hist
-from weighyard.operators import names
+from weighyard.operators import names, planning, restatement, visits
 from weighyard.operators import packers as pack
 from weighyard.operators import status as st
 from weighyard.operators.plants import plant_codes
@@ -254,6 +254,27 @@ def truck_queue_by_hour(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return queue(snapshot(spark, tables_dir), as_of, history)
 
 
+def truck_visit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits that overlap another visit of the same truck."""
+    return visits.truck_visit_conflicts(snapshot(spark, tables_dir))
+
+
+def plan_fulfilment_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant, material and planned day, when the planned trucks left."""
+    return planning.plan_fulfilment_by_day(snapshot(spark, tables_dir))
+
+
+def packer_fill_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, plant, packer and material, the average weight of a bag."""
+    return planning.packer_fill_weight(snapshot(spark, tables_dir))
+
+
+def dispatch_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, plant and material, the departures known when the day closed and those known now."""
+    landed = read_shipment_records(spark, tables_dir).unionByName(read_shipment_corrections(spark, tables_dir))
+    return restatement.dispatch_restatement(landed, read_feed_fetches(spark, tables_dir))
+
+
 # --- feed health -------------------------------------------------------------------------------
 
 def feed_quality_by_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
