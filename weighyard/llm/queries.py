@@ -66,15 +66,17 @@ def scanned_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _chat_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for chat in batch.to_pylist():
-            turns = chat_format.read_turns(chat["formatted"])
-            learned = "".join(chat_format.masked_text(
-                chat["formatted"], chat["token_starts"], chat["token_ends"], chat["loss_mask"]))
+        for key, formatted, *tokens in zip(*(batch.column(name) for name in (
+                "conv_id", "formatted", "token_starts", "token_ends", "loss_mask"))):
+            formatted = formatted.as_py()
+            starts, ends, mask = (t.values.to_numpy(zero_copy_only=False) for t in tokens)
+            turns = chat_format.read_turns(formatted)
+            learned = "".join(chat_format.masked_text(formatted, starts, ends, mask))
             rows.append({
-                "conv_id": chat["conv_id"], "n_turns": len(turns),
+                "conv_id": key.as_py(), "n_turns": len(turns),
                 "turns_sha256": hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
                 "loss_chars": len(learned), "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
-                "formatted_chars": len(chat["formatted"]), "n_tokens": len(chat["token_ids"])})
+                "formatted_chars": len(formatted), "n_tokens": len(mask)})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
             ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
             ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("n_tokens", pa.int64())]))
