@@ -29,7 +29,9 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 def test_scores_without_a_model_and_of_odd_texts(spark):
     texts = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 50_000)], "doc_id bigint, text string")
     assert quality.fit_quality(texts.limit(0), texts) is None
-    assert toxicity.fit_toxicity(texts.selectExpr("*", "CAST(NULL AS int) AS toxic")) is None
+    assert toxicity.fit_toxicity(texts, texts.selectExpr("doc_id", "CAST(NULL AS int) AS toxic")) is None
+    # Labels of both classes, but none for a document that is there.
+    assert toxicity.fit_toxicity(texts, spark.createDataFrame([(8, 0), (9, 1)], "doc_id bigint, toxic int")) is None
     both = texts.select(quality.quality_score(None)("text"), toxicity.toxicity_score(None, spark)("text")).collect()
     assert [tuple(r) for r in both] == [(0.5, 0.0)] * 3
 

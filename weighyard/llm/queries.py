@@ -129,8 +129,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity; 0.5 and above counts as toxic."""
     docs = _table(spark, tables_dir, "documents")
-    labelled = docs.select("doc_id", "text").where(_bucket(5) != 0).join(_labels(spark, tables_dir, "toxic"), "doc_id")
-    score = toxicity.toxicity_score(toxicity.fit_toxicity(labelled), spark)
+    labels = _labels(spark, tables_dir, "toxic").where(_bucket(5) != 0)
+    score = toxicity.toxicity_score(toxicity.fit_toxicity(docs, labels), spark)
     scored = docs.select("doc_id", (_bucket(5) == 0).alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
