@@ -29,13 +29,13 @@ _BLOCK_ROWS = 20_000
 
 
 def _neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
-    """The k nearest other vectors of each, by blocks of rows."""
+    """The k nearest other vectors of each, by blocks of rows. Only the k columns of a block outlive it."""
     squares = (vectors * vectors).sum(1)
     found = []
     for at in range(0, len(vectors), 512):
         gaps = squares - 2 * vectors[at:at + 512] @ vectors.T
         gaps[np.arange(len(gaps)), at + np.arange(len(gaps))] = np.inf
-        found.append(np.argpartition(gaps, k - 1, 1)[:, :k])
+        found.append(np.argpartition(gaps, k - 1, 1)[:, :k].copy())
     return np.concatenate(found)
 
 
