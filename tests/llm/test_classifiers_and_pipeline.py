@@ -36,6 +36,18 @@ def test_scores_without_a_model_and_of_odd_texts(spark):
     assert [tuple(r) for r in both] == [(0.5, 0.0)] * 3
 
 
+def test_toxicity_fits_repeated_rows_once(spark):
+    # Texts made up for the test: "vile" marks the toxic ones.
+    docs = spark.createDataFrame([(i, f"{'vile' if i % 2 else 'kind'} words {i % 7}") for i in range(60)],
+                                 "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic")
+    odd = spark.createDataFrame([(None, "no id"), (99, None)], docs.schema)
+    once, repeated = toxicity.fit_toxicity(docs, labels), toxicity.fit_toxicity(docs.union(docs).union(odd), labels)
+    assert (once.embeddings == repeated.embeddings).all() and (once.thresholds == repeated.thresholds).all()
+    scores = docs.select("doc_id", toxicity.toxicity_score(once, spark)("text").alias("score")).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores)
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_pipeline_stages(spark, data_dir, scratch, folder):
     tables = f"{data_dir}/{folder}"
