@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weighyard.operators.snapshot import shipment_snapshot
 from weighyard.plans import versions
-from weighyard.plans.landing import ingest_records, merge_fetches
+from weighyard.plans.landing import ingest_records, merge_fetches, read_quarantine
 from weighyard.plans.versions import add_records, current_parts, current_shipments
 from weighyard.schema import FETCH_SCHEMA, SHIPMENT_COLUMNS
 from weighyard.streaming.snapshot_stream import run_snapshot_stream
@@ -48,6 +48,17 @@ def test_ingest_only_new_fetches(spark, scratch):
     assert ingest_records(everything, root).count() == 41
 
 
+def test_ingest_takes_in_the_rest_of_a_fetch_landed_in_parts(spark, scratch):
+    rows = [record(tedlr_shipment_no=f"S{i}", fetch_id=f, tedlr_planned_qty="N/A" if i % 2 else "1")
+            for f in (1, 2) for i in range(4)]
+    root = f"{scratch}/typed"
+    for landed in (rows[:6], rows[:7], rows, rows):  # fetch 2 lands in three parts
+        typed = ingest_records(records_frame(spark, landed), root)
+        assert sorted((r.fetch_id, r.shipment_no) for r in typed.collect()) == [(r[-1], r[0]) for r in landed]
+        bad = [(r.fetch_id, r.tedlr_shipment_no) for r in read_quarantine(spark, root).collect()]
+        assert sorted(bad) == [(r[-1], r[0]) for r in landed if "N/A" in r]
+
+
 def test_merge_resumes_and_equals_snapshot(spark, scratch):
     fetches = _fetches(spark, 8)
     records = records_frame(spark, _records())

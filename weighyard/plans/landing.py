@@ -26,7 +26,7 @@ from weighyard.operators.pages import (
 from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
 from weighyard.plans import versions
 from weighyard.plans.versions import COMMIT_MARKER
-from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_SCHEMA
+from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
 from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records
 
@@ -45,49 +45,75 @@ def _commit(spark: SparkSession, folder: str, note: str = "") -> None:
 # --- typed records, incrementally by fetch --------------------------------------------------------
 
 def ingest_records(records: DataFrame, root: str) -> DataFrame:
-    """Type the records of fetches not yet ingested under `root`, in one pass over them.
+    """Type the records of fetches not yet ingested whole under `root`, in one pass over them.
 
-    A row with malformed values is stored with the record as delivered beside its typed columns, so the
-    quarantine is a selection from the same table. A short list of the batch's fetches tells later runs what
-    is done. Returns every committed typed row under `root`.
+    A fetch may land in several files with a run between them. Each batch therefore lists its fetches with
+    their numbers of rows, and a fetch whose number has changed since is ingested again as a whole; readers
+    take each fetch from its newest batch. A row with malformed values is stored with the record as delivered
+    beside its typed columns, so the quarantine is a selection from the same table. Returns the typed rows of
+    all fetches under `root`.
     """
     spark = records.sparkSession
     done = committed_batches(spark, root)
     new = records.select(*RECORD_COLUMNS)
     if done:
-        new = new.join(spark.read.parquet(*[f"{b}/fetches" for b in done]), "fetch_id", "left_anti").select(*RECORD_COLUMNS)
+        ingested = _batch_fetches(spark, done).groupBy("fetch_id").agg(F.max_by("rows", "batch").alias("rows"))
+        whole = _rows_by_fetch(records).join(ingested, ["fetch_id", "rows"], "left_semi")
+        new = new.join(whole, "fetch_id", "left_anti").select(*RECORD_COLUMNS)
     bad = malformed_fields()
-    batch = f"{root}/{store.new_version_name('batch')}"
-    type_records(new, {"malformed_fields": bad, "delivered": F.when(F.size(bad) > 0, F.struct(*RECORD_COLUMNS))}).write.mode(
-        "errorifexists").parquet(f"{batch}/typed")
-    spark.read.parquet(f"{batch}/typed").select("fetch_id").distinct().write.parquet(f"{batch}/fetches")
+    name = store.new_version_name("batch")
+    batch = f"{root}/{name}"
+    type_records(new, {"malformed_fields": bad, "delivered": F.when(F.size(bad) > 0, F.struct(*RECORD_COLUMNS)),
+                       "batch": F.lit(name)}).write.mode("errorifexists").parquet(f"{batch}/typed")
+    _rows_by_fetch(spark.read.parquet(f"{batch}/typed")).withColumn("batch", F.lit(name)).write.parquet(f"{batch}/fetches")
     _commit(spark, batch)
     return read_typed(spark, root)
 
 
+def _rows_by_fetch(records: DataFrame) -> DataFrame:
+    return records.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _batch_fetches(spark: SparkSession, batches: list[str]) -> DataFrame:
+    """The fetches of each batch: fetch_id, rows, batch."""
+    return spark.read.parquet(*[f"{b}/fetches" for b in batches])
+
+
+def _ingested(spark: SparkSession, batches: list[str]) -> DataFrame:
+    """The stored rows of the batches, each fetch from the newest batch that holds it."""
+    typed = spark.read.parquet(*[f"{b}/typed" for b in batches])
+    if len(batches) == 1:
+        return typed
+    replaced = _batch_fetches(spark, batches).groupBy(F.col("fetch_id").alias("old_fetch")).agg(
+        F.collect_set("batch").alias("held"), F.max("batch").alias("newest")).select(
+        "old_fetch", F.explode(F.array_remove("held", F.col("newest"))).alias("old_batch"))
+    return typed.join(replaced, F.col("fetch_id").eqNullSafe(F.col("old_fetch")) & (F.col("batch") == F.col("old_batch")),
+                      "left_anti")
+
+
 def read_typed(spark: SparkSession, root: str) -> DataFrame:
-    paths = [f"{b}/typed" for b in committed_batches(spark, root)]
-    if not paths:
+    batches = committed_batches(spark, root)
+    if not batches:
         return spark.createDataFrame([], SHIPMENT_SCHEMA)
-    return spark.read.schema(SHIPMENT_SCHEMA).parquet(*paths)
+    return _ingested(spark, batches).select(*SHIPMENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The ingested records with a malformed value, as delivered, with the names of those fields."""
-    paths = [f"{b}/typed" for b in committed_batches(spark, root)]
-    return spark.read.parquet(*paths).where("delivered IS NOT NULL").select("delivered.*", "malformed_fields")
+    return _ingested(spark, committed_batches(spark, root)).where("delivered IS NOT NULL").select(
+        "delivered.*", "malformed_fields")
 
 
 def shipment_records_ingest(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Typed shipment records, one per landed row, ingesting only fetches not ingested before."""
-    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace, layout=2)
+    """Typed shipment records, one per landed row, ingesting only fetches that are new or have grown."""
+    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace, layout=3)
     return ingest_records(read_shipment_records(spark, tables_dir), root)
 
 
 def shipment_records_quarantine(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """The landed records that typed ingest set aside, as delivered, with the names of their
-    malformed fields (stamps first, then quantities), after ingesting any new fetches."""
-    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace, layout=2)
+    malformed fields (stamps first, then quantities), after ingesting any fetches that are new or have grown."""
+    root = store.job_root(spark, "shipment_records_typed", tables_dir, workspace, layout=3)
     ingest_records(read_shipment_records(spark, tables_dir), root)
     return read_quarantine(spark, root)
 
