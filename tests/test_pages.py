@@ -59,6 +59,29 @@ def test_numbers_keep_their_text_and_only_arrays_of_objects_pass(spark):
     assert sorted((r.fetch_id, r.page_no) for r in rejected.collect()) == [(2, i) for i in range(len(bad))]
 
 
+def test_extra_fields_may_nest_deeply(spark):
+    def nested(depth):
+        return {"a": [nested(depth - 1), "}]"]} if depth else {}
+
+    bodies = [json.dumps([_record("1", extra=nested(depth)), _record("2")]) for depth in (4, 5, 6, 200)]
+    records, rejected, _ = ingest_pages(spark.createDataFrame([(1, i, b) for i, b in enumerate(bodies)], PAGE_SCHEMA))
+    assert sorted((r.page_no, r.tedlr_shipment_no) for r in records.collect()) == [(i, n) for i in range(4) for n in "12"]
+    assert rejected.count() == 0
+    assert response_records(spark.createDataFrame([(7, bodies[2])], "fetch_id bigint, body string")).count() == 2
+
+
+def test_text_after_the_array_is_rejected(spark):
+    one = json.dumps(_record("1"))
+    after = ["]", "}", "]]", ",", ', "end"', ', ["end"]', f", [{one}]", '], ["end"]', f'], [[{one}]', ', ["end"]]', '"', " x", "[]"]
+    inside = ["null", "[]", "[{}]", '"{}"', "true", "1", ""]
+    bodies = [f"[{one}]{text}" for text in after] + [f"[{one}, {text}]" for text in inside] + ["[] []", "{}", "[[]]"]
+    records, rejected, _ = ingest_pages(spark.createDataFrame([(1, i, b) for i, b in enumerate(bodies)], PAGE_SCHEMA))
+    assert [r.page_no for r in records.collect()] == []
+    assert sorted(r.page_no for r in rejected.collect()) == list(range(len(bodies)))
+    fine, _, _ = ingest_pages(spark.createDataFrame([(1, 1, f" [ {one} ,\n{one} ] \n")], PAGE_SCHEMA))
+    assert fine.count() == 2
+
+
 def test_response_lacking_a_field_fails_by_name(spark):
     whole, part = _record("1", tedlr_packerid=None), _record("2")
     del part["tedlr_plant"]
