@@ -118,6 +118,23 @@ def test_chats_round_trip_and_mask_only_the_assistant(spark):
     assert learned(got[None]) == ["lost"]
 
 
+def test_license_identifiers_and_texts(spark):
+    texts = {  # made up for the test
+        "License: Apache-2.0": "apache-2.0", "MPL-2.0": "mpl-2.0", "license = 'MIT'": "mit", "License: EPL-2.0": "epl-2.0",
+        "GPLv3": "gpl-3", "LGPL-2.1-or-later": "lgpl-2.1-or-later", "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+        "Altered source versions must be plainly marked as such": "zlib",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.": "bsd",
+        "Apache 2.0.48 was restarted": "", "They won the EPL 2-0": "", "The summit 0": ""}
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(_docs(spark, list(texts))).collect()}
+    assert [got[k] for k in sorted(got)] == list(texts.values())
+
+
+def test_every_license_rule_is_reached_by_its_keyword():
+    for rule in licenses.signature_rules():
+        plain = rule.pattern.replace("licen[sc]e", "license").replace("(?:", "").replace(")", "").replace("?", "")
+        assert rule.keyword in plain, rule
+
+
 def test_license_places_and_suppression(spark):
     texts = ["MIT License and mit-license", "Licensed under the Apache License, Version 2.0.", None, "",
              "the GNU General Public License version 3 or any later version " + _prose(1, 4000), "permit license",

@@ -128,6 +128,99 @@ cc0-1.0 | 90 | cc0 | cc0(?: 1 0)?(?: universal)?
 cc0-1.0 | 90 | no rights reserved | no rights reserved
 all-rights-reserved | 50 | rights reserved | all rights reserved
 proprietary | 60 | proprietary | proprietary and confidential
+mit | 90 | substantial portions | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+mit | 75 | mit style | mit style licen[sc]e
+x11 | 85 | x consortium | except as contained in this notice the name of the x consortium shall not be used in advertising
+isc | 78 | author disclaims | the software is provided as is and the author disclaims all warranties with regard to this software
+0bsd | 96 | copy modify | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is
+hpnd | 85 | copy modify and distribute | permission to use copy modify and distribute this software and its documentation for any purpose .{0,60}?without fee is hereby granted
+apache-2.0 | 82 | license apache | licen[sc]e apache(?: v)? ?2(?: 0)?
+apache-2.0 | 72 | apache 2 0 | apache 2 0(?! [0-9])
+apache-2.0 | 90 | contributor license agreements | licensed to the apache software foundation asf under one or more contributor license agreements
+apache-2.0 | 88 | distributed on an as is | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+apache-2.0 | 88 | irrevocable copyright license | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+apache-1.1 | 88 | apache software foundation | this product includes software developed by the apache software foundation
+bsd-2-clause | 92 | bsd 2 clause | bsd 2 clause
+bsd-3-clause | 92 | bsd 3 clause | bsd 3 clause(?: clear| lbnl)?
+bsd-3-clause | 85 | endorse or promote | the names? of (?:the |its |any )?(?:author|authors|contributors|copyright holders?) may not be used to endorse or promote products
+bsd-4-clause | 85 | university of california | this product includes software developed by the university of california
+bsd | 80 | retain the above copyright | redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+bsd | 80 | reproduce the above copyright | redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+bsd | 70 | bsd | (?:released|licensed|distributed|available|provided) under (?:the )?(?:terms of the )?bsd
+mpl-1.1 | 80 | mpl 1 1 | mpl 1 1
+mpl-2.0 | 80 | mpl | mpl ?v? ?2 0
+mpl-2.0 | 85 | mozilla org mpl | (?:https? )?(?:www )?mozilla org mpl 2 0
+mpl-1.1 | 88 | mozilla public | the contents of this file are subject to the mozilla public license version 1 1
+epl-1.0 | 80 | epl | (?:under (?:the )?epl ?v? ?1 0|epl ?v1(?: 0|0)?)
+epl-2.0 | 80 | epl | (?:under (?:the )?epl ?v? ?2 0|epl ?v2(?: 0|0)?)
+epl-2.0 | 92 | eclipse org legal | (?:https? )?(?:www )?eclipse org legal epl 2 0
+epl-1.0 | 92 | eclipse org legal | (?:https? )?(?:www )?eclipse org legal epl v10(?: html)?
+epl | 80 | eclipse public | this program and the accompanying materials are made available under the terms of the eclipse public license
+cddl-1.0 | 80 | cddl | cddl ?v? ?1 0
+cddl-1.1 | 80 | cddl | cddl ?v? ?1 1
+cpl-1.0 | 78 | cpl 1 0 | cpl 1 0
+artistic-2.0 | 80 | artistic 2 0 | artistic 2 0
+artistic-1.0 | 80 | artistic 1 0 | artistic 1 0(?: perl)?
+artistic | 78 | artistic control | the copyright holder maintains some semblance of artistic control over the development of the package
+perl | 78 | perl | (?:free software )?you can redistribute it and or modify it under the same terms as perl
+python-2.0 | 80 | psf | psf (?:licen[sc]e|2 0)
+php-3.01 | 80 | php 3 01 | php 3 01
+zlib | 88 | express or implied | this software is provided as is without any express or implied warranty in no event will the authors be held liable
+zlib | 88 | plainly marked | altered source versions must be plainly marked as such
+bsl-1.0 | 80 | bsl 1 0 | bsl 1 0
+bsl-1.0 | 92 | boost org | (?:https? )?(?:www )?boost org license 1 0 txt
+bsl-1.0 | 90 | person or organization | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+busl-1.1 | 85 | sl 1 1 | (?:busl|bsl) 1 1
+busl-1.1 | 85 | change license | additional use grant .{0,400}?change date .{0,100}?change license
+sspl-1.0 | 85 | sspl | sspl(?: ?v? ?1(?: 0)?)?
+elastic-2.0 | 80 | elastic 2 0 | elastic 2 0
+elastic-2.0 | 85 | hosted or managed | you may not provide the software to third parties as a hosted or managed service
+commons-clause | 88 | right to sell | the grant of rights under the license will not include and the license does not grant to you the right to sell the software
+unlicense | 88 | anyone is free | anyone is free to copy modify publish use compile sell or distribute this software
+unlicense | 85 | unlicense org | (?:https? )?unlicense org
+public-domain | 72 | public domain | (?:hereby )?(?:place|release|dedicate|put)s? (?:this|it|the) (?:\\w+ ){0,3}(?:in|into|to) the public domain
+public-domain | 72 | copyright and related | waive[sd]? all copyright and related (?:or neighboring )?rights
+ofl-1.1 | 85 | ofl | (?:sil )?ofl ?v? ?1 1
+ofl-1.1 | 88 | font software | permission is hereby granted free of charge to any person obtaining a copy of the font software
+ofl-1.1 | 85 | scripts sil org | (?:https? )?scripts sil org ofl
+eupl-1.1 | 80 | eupl | eupl ?v? ?1 1
+eupl-1.2 | 80 | eupl | eupl ?v? ?1 2
+cecill | 82 | cecill | cecill (?:1 0|1 1|2 0|2 1|b|c)
+ms-pl | 80 | ms pl | ms pl
+ms-rl | 80 | ms rl | ms rl
+apsl-2.0 | 80 | apsl 2 0 | apsl 2 0
+ncsa | 78 | illinois ncsa | university of illinois ncsa
+postgresql | 88 | written agreement | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+openssl | 85 | openssl project | this product includes software developed by the openssl project
+lppl-1.3c | 80 | lppl | lppl ?1 3c?
+lppl-1.3c | 85 | latex project | (?:distributed|redistributed) and or modified under the conditions of the latex project public license
+odbl-1.0 | 80 | odbl | odbl(?: ?v? ?1 0)?
+cc0-1.0 | 92 | publicdomain zero | (?:https? )?creativecommons org publicdomain zero 1 0
+cc0-1.0 | 85 | waived all copyright | has waived all copyright and related or neighboring rights
+gpl | 78 | general public | this program is free software you can redistribute it and or modify it under the terms of the gnu general public license
+gpl | 72 | gnu gpl | gnu gpl
+gpl | 75 | received a copy | you should have received a copy of the gnu general public license
+gpl | 70 | gpl | (?:released|licensed|distributed|available) under (?:the )?(?:terms of the )?(?:gnu )?gpl
+gpl-2 | 85 | gplv2 | gplv2
+gpl-2-or-later | 90 | gpl | gpl ?v? ?2(?: 0)? or later
+gpl-3 | 85 | gplv3 | gplv3
+gpl-3-or-later | 90 | gpl | gpl ?v? ?3(?: 0)? or later
+lgpl | 75 | lesser general | you should have received a copy of the gnu lesser general public license
+lgpl | 70 | lgpl | (?:gnu )?lgpl
+lgpl-2.1-or-later | 90 | lgpl | lgpl ?v? ?2 1 or later
+lgpl-3-or-later | 90 | lgpl | lgpl ?v? ?3(?: 0)? or later
+agpl | 70 | agpl | (?:gnu )?agpl
+agpl-3-or-later | 90 | agpl | agpl ?v? ?3(?: 0)? or later
+gfdl | 85 | free documentation | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+cc-by-4.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by 4 0
+cc-by-3.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by 3 0
+cc-by-sa-4.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by sa 4 0
+cc-by-sa-3.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by sa 3 0
+cc-by-nd-4.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by nd 4 0
+cc-by-nc-4.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by nc 4 0
+cc-by-nc-sa-4.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by nc sa 4 0
+cc-by-nc-nd-4.0 | 92 | creativecommons org | (?:https? )?creativecommons org licenses by nc nd 4 0
+proprietary | 65 | strictly prohibited | unauthori[sz]ed copying of this file via any medium is strictly prohibited
 """
 
 _GNU = {"gpl": "general public", "lgpl": "(?:lesser|library) general public", "agpl": "affero general public",
@@ -143,7 +236,7 @@ def _as_words(name: str) -> str:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules: the written ones, the families with versions, and the SPDX identifier of each label."""
+    """All rules: the written ones, the families with versions, and the identifier of each label after 'license'."""
     rules = [Rule(label, int(priority), keyword, pattern) for label, priority, keyword, pattern in
              (map(str.strip, line.split("|", 3)) for line in _SIGNATURES.strip().splitlines())]
     for label, words in BASE.items():
@@ -169,6 +262,7 @@ def signature_rules() -> list[Rule]:
             rules.append(Rule(f"cc-{part}-{version}", 85, "cc by", f"cc {_as_words(part)} {number}"))
     for label in sorted({r.label for r in rules}):
         rules.append(Rule(label, 99, "spdx", f"spdx license identifier {_as_words(label)}"))
+        rules.append(Rule(label, 82, f"e {_as_words(label)}", f"licen[sc]e {_as_words(label)}"))
     return rules
 
 
