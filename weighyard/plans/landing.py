@@ -1,8 +1,8 @@
 """Jobs that land tables: typed records, parsed pages and the shipment snapshot, including the
 incremental merge that keeps the snapshot current fetch by fetch.
 
-Each write goes to a new folder under the workspace; a commit marker written after the data
-makes it visible. A run that stops halfway leaves an uncommitted folder that readers ignore, and
+But for the merge, which appends to one table, each write goes to a new folder under the workspace;
+a commit marker written after the data makes it visible. A run that stops halfway leaves an uncommitted folder that readers ignore, and
 the next run redoes that work, so nothing is lost or applied twice.
 """
 
@@ -25,11 +25,11 @@ from weighyard.operators.pages import (
 )
 from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
 from weighyard.plans import versions
-from weighyard.plans.versions import COMMIT_MARKER
 from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
 from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records
 
+COMMIT_MARKER = "_COMMITTED"
 DEFAULT_CUTOFF_UTC = dt.datetime(2024, 3, 10, 9, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -227,6 +227,6 @@ def merge_fetches(records: DataFrame, fetches: DataFrame, root: str, batch_size:
 def shipment_snapshot_merge(spark: SparkSession, tables_dir: str, workspace: str | None = None,
                             batch_size: int = 50) -> DataFrame:
     """The snapshot kept current by merging each fetch's records in landing order."""
-    root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=3)
+    root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=4)
     return merge_fetches(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir), root,
                          batch_size)

@@ -1,13 +1,11 @@
 """The stored shipment versions that snapshots are read from, kept current by adding changes.
 
-A store is a folder of parts. Each part holds the newest records of the shipments it touches; adding to
-the store writes such a part for the incoming records alone and rewrites nothing. When many parts have
-gathered they are folded into one. Readers take the last fold and the parts after it, and the version rule
-picks one record per shipment among them.
+They are one plain Parquet table that is only appended to: the newest incoming records of the shipments a batch
+touches. The version rule picks one record per shipment on reading.
 
 Records are kept as delivered, and all that share a shipment's greatest modified_at stay: which of them is
 current depends on when their fetches were requested, and the fetch log may tell that later than the
-records land. Adding the same records twice changes nothing.
+records land. Adding the same records twice changes nothing, so a batch that was stopped halfway is simply added again.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from weighyard.operators.snapshot import latest_records, with_requested_at
 from weighyard.schema import CARRIED_FIELDS, RECORD_COLUMNS, RECORD_SCHEMA, TYPED_FIELDS
 from weighyard.sources import storage as store
 
-COMMIT_MARKER = "_COMMITTED"
-FOLD_AFTER = 16
-
 _KEY = "tedlr_shipment_no"
 _FIELDS = [f for f in TYPED_FIELDS + CARRIED_FIELDS if f != _KEY]
 
@@ -38,51 +33,25 @@ def newest_records(records: DataFrame) -> DataFrame:
     return kept.select(_KEY, "fetch_id", "r.*").select(*RECORD_COLUMNS)
 
 
-def _committed(spark: SparkSession, root: str, names: list[str]) -> list[str]:
-    return [f"{root}/{n}" for n in names if store.path_exists(spark, f"{root}/{n}/{COMMIT_MARKER}")]
-
-
-def current_parts(spark: SparkSession, root: str) -> list[str]:
-    """The last committed fold and the committed parts after it, oldest first. Older parts are not looked at."""
-    names = store.list_children(spark, root)
-    fold = next((n for n in reversed(names) if n.startswith("fold=") and _committed(spark, root, [n])), None)
-    since = fold.split("=", 1)[1] if fold else ""
-    later = [n for n in names if n.startswith("part=") and n.split("=", 1)[1] > since]
-    return ([f"{root}/{fold}"] if fold else []) + _committed(spark, root, later)
-
-
-def _write(spark: SparkSession, root: str, kind: str, records: DataFrame, applied: DataFrame | None) -> None:
-    folder = f"{root}/{store.new_version_name(kind)}"
-    records.write.mode("errorifexists").parquet(f"{folder}/records")
+def add_records(spark: SparkSession, root: str, records: DataFrame, applied: DataFrame | None = None) -> None:
+    """Add incoming records, and after them the (fetch_id, rows) they were counted under."""
+    newest_records(records).write.mode("append").parquet(f"{root}/records")
     if applied is not None:
-        applied.write.mode("errorifexists").parquet(f"{folder}/applied")
-    store.write_text_file(spark, f"{folder}/{COMMIT_MARKER}", "")
+        applied.write.mode("append").parquet(f"{root}/applied")
 
 
-def add_records(spark: SparkSession, root: str, records: DataFrame, applied: DataFrame | None = None) -> None:
-    """Add incoming records, and with them the (fetch_id, rows) they were counted under."""
-    _write(spark, root, "part", newest_records(records), applied)
-    parts = current_parts(spark, root)
-    if len(parts) > FOLD_AFTER:
-        counts = applied_fetches(spark, root) if applied is not None else None
-        _write(spark, root, "fold", newest_records(stored_records(spark, root)), counts)
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at `path`, empty before its first rows."""
+    return spark.read.schema(schema).parquet(path) if store.path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def stored_records(spark: SparkSession, root: str) -> DataFrame:
-    parts = current_parts(spark, root)
-    if not parts:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).parquet(*[f"{p}/records" for p in parts])
+    return _read(spark, f"{root}/records", RECORD_SCHEMA)
 
 
 def applied_fetches(spark: SparkSession, root: str) -> DataFrame:
     """How many landed rows of each fetch the store has taken in: fetch_id, rows."""
-    schema = "fetch_id bigint, rows bigint"
-    parts = current_parts(spark, root)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{p}/applied" for p in parts]).groupBy("fetch_id").agg(
-        F.max("rows").alias("rows"))
+    return _read(spark, f"{root}/applied", "fetch_id bigint, rows bigint").groupBy("fetch_id").agg(F.max("rows").alias("rows"))
 
 
 def current_shipments(spark: SparkSession, root: str, fetches: DataFrame) -> DataFrame:
