@@ -7,6 +7,7 @@ conversation, page or match, as its docstring says.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighyard.llm import chat as chat_format
-from weighyard.llm import decontamination, frames, licenses, mixing, near_duplicates, neighbours, quality, sharding, toxicity, urls
+from weighyard.llm import decontamination, frames, licenses, mixing, near_duplicates, neighbours, quality, sharding, token_files, toxicity, urls
+from weighyard.sources.storage import workspace
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -138,3 +140,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of every document, at five-word shingles and a similarity of 0.75."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and describe each document as read from them:
+    where its ids begin in the corpus, their number and their checksum."""
+    path = f"{workspace(spark)}/token_files/{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path)
+    return token_files.read_documents(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
