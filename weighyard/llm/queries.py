@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighyard.llm import chat as chat_format
-from weighyard.llm import decontamination, frames, licenses, mixing, near_duplicates, neighbours, quality, sharding, token_files, toxicity, urls
+from weighyard.llm import decontamination, frames, infilling, licenses, mixing, near_duplicates, neighbours, quality, sharding, token_files, toxicity, urls
 from weighyard.sources.storage import workspace
 
 
@@ -149,3 +149,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path)
     return token_files.read_documents(spark, path).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def infilling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn all documents into fill-in-the-middle texts and back, and describe both."""
+    output = infilling.with_digest(infilling.output_pieces(_table(spark, tables_dir, "documents")), "output_sha256")
+    restored = infilling.with_digest(infilling.restored_pieces(output), "restored_sha256").drop("packed")
+    same = ["key", "units", "form", "prefix_chars", "middle_chars"]
+    documents = restored.groupBy("row").agg(*(F.first(c).alias(c) for c in same), F.max("output_sha256").alias("output_sha256"),
+                                            F.max("restored_sha256").alias("restored_sha256"))
+    return documents.select(F.col("key").alias("doc_id"), F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                            "output_sha256", "restored_sha256")

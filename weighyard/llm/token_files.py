@@ -36,7 +36,7 @@ _ROUNDS = 8
 _SLOTS = 18  # bits of the table that finds a pair's rule
 _STRETCH = 1 << 16
 
-SHARD = ("part int, number int, first_symbol bigint, rules binary, lengths binary, symbols binary, symbol_bytes int, "
+SHARD = ("part int, place bigint, first_symbol bigint, rules binary, lengths binary, symbols binary, symbol_bytes int, "
          "n_ids bigint, ends array<bigint>")
 
 
@@ -223,18 +223,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pieces.kept_by_worker(f"word_encoder_{end_id}_{digest}", lambda: _WordEncoder(definition.value, end_id))
-        part, number = TaskContext.get().partitionId(), 0
+        part, place = TaskContext.get().partitionId(), 0
         first_symbol = max(len(encoder.ends_word), end_id + 1)
 
         def shard(keys, ids, ends) -> pa.RecordBatch:
             rules, lengths, symbols = compress(np.concatenate(ids), first_symbol)
             width = symbols.itemsize // 2
             lasts = np.cumsum([0, *(len(x) for x in ids)])
-            values = {"part": part, "number": number, "first_symbol": first_symbol, "rules": rules.tobytes(),
+            values = {"part": part, "place": place, "first_symbol": first_symbol, "rules": rules.tobytes(),
                       "lengths": lengths.tobytes(), "symbols": symbols.astype(f"<u{width}").tobytes(), "symbol_bytes": width,
                       "n_ids": int(lasts[-1]), "ends": np.concatenate([e + a for e, a in zip(ends, lasts)])}
             columns = [pa.array([v], t) for v, t in zip(values.values(), (
-                pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.list_(pa.int64())))]
+                pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.list_(pa.int64())))]
             held = pa.concat_arrays(keys)
             columns.append(pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), held))
             return pa.RecordBatch.from_arrays(columns, [*values, "keys"])
@@ -246,9 +246,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
                 keys.append(few.column("key"))
                 ids.append(found)
                 ends.append(bounds)
-                if sum(map(len, ids)) >= SHARD_IDS:
+                if (held := sum(map(len, ids))) >= SHARD_IDS:
                     yield shard(keys, ids, ends)
-                    keys, ids, ends, number = [], [], [], number + 1
+                    keys, ids, ends, place = [], [], [], place + held
         if keys:
             yield shard(keys, ids, ends)
 
@@ -261,15 +261,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shards with `start`, the number of ids in all shards before each."""
+    """The shards with `start`, the number of ids in all shards before each. A shard knows its place among
+    those of its task; the sums of the tasks, one row each, place these."""
     table = spark.read.parquet(path)
-    sizes = table.select("part", "number", "n_ids")
-    inside = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("all"))  # one row for each task that wrote
-    before = parts.select("part", F.coalesce(F.sum("all").over(
-        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    starts = sizes.withColumn("inside", F.coalesce(F.sum("n_ids").over(inside), F.lit(0))).join(before, "part")
-    return table.join(starts.select("part", "number", (F.col("before") + F.col("inside")).alias("start")), ["part", "number"])
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = table.groupBy("part").agg(F.sum("n_ids").alias("all")).select(
+        "part", F.coalesce(F.sum("all").over(before), F.lit(0)).alias("before"))
+    return table.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("place"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
