@@ -65,13 +65,14 @@ def cut(texts: pa.Array, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(begins, offsets)
 
 
-def kept_by_worker(name: str, make: Callable):
-    """What `make` returns, made once in a Python worker. Workers go from task to task, but the functions sent
-    to them are new each time; a module of its own keeps the value."""
+def kept_by_worker(name: str, version, make: Callable):
+    """What `make` returns, made once in a Python worker until another `version` is asked for. Workers go from
+    task to task, but the functions sent to them are new each time; a module of its own keeps the value."""
     kept = sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker"))
-    if not hasattr(kept, name):
-        setattr(kept, name, make())
-    return getattr(kept, name)
+    if (getattr(kept, name, None) or (None,))[0] != version:
+        setattr(kept, name, None)
+        setattr(kept, name, (version, make()))
+    return getattr(kept, name)[1]
 
 
 class Memo:

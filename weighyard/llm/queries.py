@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighyard.llm import chat as chat_format
-from weighyard.llm import decontamination, frames, infilling, licenses, mixing, near_duplicates, neighbours, quality, sharding, token_files, toxicity, urls
+from weighyard.llm import decontamination, frames, infilling, licenses, mixing, near_duplicates, neighbours, quality, sharding, token_alignment, token_files, toxicity, urls
 from weighyard.sources.storage import workspace
 
 
@@ -160,3 +160,8 @@ def infilling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             F.max("restored_sha256").alias("restored_sha256"))
     return documents.select(F.col("key").alias("doc_id"), F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
                             "output_sha256", "restored_sha256")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of two vocabularies over all documents, with how common their links are."""
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"))

@@ -222,7 +222,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
     kind = dict(docs.dtypes)[key]
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = pieces.kept_by_worker(f"word_encoder_{end_id}_{digest}", lambda: _WordEncoder(definition.value, end_id))
+        encoder = pieces.kept_by_worker("word_encoder", (digest, end_id), lambda: _WordEncoder(definition.value, end_id))
         part, place = TaskContext.get().partitionId(), 0
         first_symbol = max(len(encoder.ends_word), end_id + 1)
 
