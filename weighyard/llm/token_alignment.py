@@ -158,7 +158,7 @@ def pair_counts(docs: DataFrame, tables: _Tables) -> DataFrame:
             found = aligner.align(texts)
             return [pa.array(found["failed"]), pieces.ragged(found["links"], found["n_links"])]
 
-        memo = pieces.kept_by_worker("aligned_links", tables.version, lambda: pieces.Memo(encode, 1_000_000))
+        memo = pieces.kept_by_worker("aligned_pieces", tables.version, lambda: pieces.Memo(encode, 800_000))
         held = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             for few in pieces.text_slices(batch, "text", 1 << 23):
@@ -257,7 +257,7 @@ def _look_up(docs: DataFrame, tables: _Tables, table: PairTable, kind: str) -> D
             found |= {"n_best": _sums(best, firsts), "count_sum": _sums(counts, firsts)}
             return [pa.array(found["failed"]), found["names"], *(pa.array(found[n], pa.int64()) for n in names)]
 
-        memo = pieces.kept_by_worker("aligned_counts", version, lambda: pieces.Memo(encode, 1_000_000))
+        memo = pieces.kept_by_worker("aligned_pieces", version, lambda: pieces.Memo(encode, 800_000))
         for batch in batches:
             for few in pieces.text_slices(batch, "text", 1 << 23):
                 cut, firsts = pieces.cut(_spaced(few.column("text")), aligner.places)
