@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weighyard.operators.snapshot import shipment_snapshot
 from weighyard.plans.landing import ingest_records, merge_fetches, read_quarantine
-from weighyard.plans.versions import add_records, current_shipments, stored_records
+from weighyard.plans.versions import add_records, current_shipments, stored_versions
 from weighyard.schema import FETCH_SCHEMA, SHIPMENT_COLUMNS
 from weighyard.streaming.snapshot_stream import run_snapshot_stream
 
@@ -96,11 +96,11 @@ def test_merge_takes_in_late_fetches_and_writes_only_their_shipments(spark, scra
     fetches, root = _fetches(spark, 8), f"{scratch}/merge"
     rows = _records()
     merge_fetches(records_frame(spark, [r for r in rows if r[-1] not in (2, 5)]), fetches, root)
-    before = set(stored_records(spark, root).inputFiles())
+    before = set(stored_versions(spark, root).inputFiles())
     # Fetches 2 and 5 land after later ones; of fetch 5 only a part at first.
     late = record(tedlr_shipment_no="LATE", fetch_id=5, modifiedon="2024-03-01 10:00:00")
     merge_fetches(records_frame(spark, [r for r in rows if r[-1] != 5] + [late]), fetches, root)
-    written = spark.read.parquet(*set(stored_records(spark, root).inputFiles()) - before)
+    written = spark.read.parquet(*set(stored_versions(spark, root).inputFiles()) - before)
     assert {r.fetch_id for r in written.select("fetch_id").distinct().collect()} == {2, 5}
     everything = records_frame(spark, rows + [late])
     assert _rows(merge_fetches(everything, fetches, root)) == _rows(shipment_snapshot(everything, fetches))
@@ -111,7 +111,7 @@ def test_merge_in_many_batches_appends_to_one_parquet_table(spark, scratch):
     add_records(spark, root, records.where("fetch_id < 3"))  # as if stopped before the fetches were noted
     merged = merge_fetches(records, fetches, root, batch_size=1)
     assert _rows(merged) == _rows(shipment_snapshot(records, fetches))
-    assert {r.fetch_id for r in spark.read.parquet(f"{root}/records").collect()} == set(range(1, 9))
+    assert {r.fetch_id for r in spark.read.parquet(f"{root}/versions").collect()} == set(range(1, 9))
 
 
 def test_stream_with_restarts_and_late_files(spark, scratch):

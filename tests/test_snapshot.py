@@ -81,34 +81,21 @@ def test_snapshot_as_of_uses_landed_fetches_only(spark):
     assert full == {"A": "new", "B": "b"}
 
 
-def test_differing_ties_settle_on_typed_fields_only(spark):
-    """Rows tied on the rank differ in typed and carried-only fields; carried ones never decide."""
-    from weighyard.schema import CARRIED_FIELDS, TYPED_FIELDS
-
+def test_differing_ties_settle_on_typed_values(spark):
+    """Rows tied on the rank are compared by their typed values in column order, NULL lowest."""
     rnd = random.Random(11)
-    varied = ["tedlr_plant", "tedlr_weighin_date", "tedlr_weighin_time", "tedlr_planned_qty"]
-    raw = []
-    for _ in range(300):
-        row = {"tedlr_shipment_no": f"S{rnd.randint(1, 25)}", "fetch_id": rnd.randint(1, 3),
-               "modifiedon": rnd.choice(["2024-03-01 10:00:00", "2024-03-01 10:01:00"])}
-        for f in varied:
-            row[f] = rnd.choice([None, "", "1000", "20240301", "093000", "40.000"])
-        for f in CARRIED_FIELDS:
-            row[f] = rnd.choice([None, "a", "z"])
-        raw.append(row)
-    fetches = _fetches(spark)
-    requested = {r.fetch_id: r.requested_at.astimezone(UTC) for r in fetches.collect()}
-
-    def rank(row):
-        typed_text = tuple((row.get(f) is not None, row.get(f) or "") for f in TYPED_FIELDS if f != "tedlr_shipment_no")
-        return (row["modifiedon"], requested[row["fetch_id"]], row["fetch_id"], typed_text)
-
-    best = {}
-    for row in raw:
-        no = row["tedlr_shipment_no"]
-        if no not in best or rank(row) > rank(best[no]):
-            best[no] = row
-    snap = shipment_snapshot(records_frame(spark, [record(**r) for r in raw]), fetches)
-    got = {r.shipment_no: (r.fetch_id, r.plant, r.planned_qty, r.weighin_ts) for r in snap.collect()}
-    winners = shipment_snapshot(records_frame(spark, [record(**row) for row in best.values()]), fetches)
-    assert got == {r.shipment_no: (r.fetch_id, r.plant, r.planned_qty, r.weighin_ts) for r in winners.collect()}
+    quantities = {"N/A": None, "": None, None: None, "9": 9, "10": 10, " 10.5 ": 10.5, "1,5": None}
+    stamps = {("", ""): None, (None, "093000"): None, ("00000000", "000000"): None, ("20240301", "93000"): None,
+              ("20240301", "093000"): dt.datetime(2024, 3, 1, 9, 30), ("20240229", "235959"): dt.datetime(2024, 2, 29, 23, 59, 59)}
+    rows, best = [], {}
+    for _ in range(400):
+        no, fetch = f"S{rnd.randint(1, 40)}", rnd.randint(1, 2)
+        plant, qty, stamp, carried = rnd.choice([None, "", "9", "10", "é"]), rnd.choice(list(quantities)), rnd.choice(list(stamps)), rnd.choice("az")
+        rows.append(record(tedlr_shipment_no=no, fetch_id=fetch, modifiedon="2024-03-01 10:00:00", tedlr_plant=plant,
+                           tedlr_planned_qty=qty, tedlr_weighin_date=stamp[0], tedlr_weighin_time=stamp[1], tedlr_driver_name=carried))
+        values = (plant, quantities[qty], stamps[stamp])
+        key = (fetch, *((v is not None, v if v is not None else 0) for v in values))
+        best[no] = max(best.get(no, (key, values)), (key, values), key=lambda kv: kv[0])
+    snap = shipment_snapshot(records_frame(spark, rows), _fetches(spark)).collect()
+    got = {r.shipment_no: (r.plant, None if r.planned_qty is None else float(r.planned_qty), r.weighin_ts) for r in snap}
+    assert got == {no: values for no, (_, values) in best.items()}

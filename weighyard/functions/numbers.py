@@ -16,7 +16,7 @@ def _col(c) -> Column:
 
 
 def _stripped(text) -> Column:
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.btrim(_col(text), F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_quantity(text) -> Column:

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighyard.functions.stamps import parse_record_time
 from weighyard.operators.ingest import type_records
-from weighyard.operators.snapshot import with_requested_at
-from weighyard.schema import SHIPMENT_COLUMNS, TYPED_FIELDS
-
-_KEY = "tedlr_shipment_no"
-_COMPARED = [c for c in SHIPMENT_COLUMNS if c not in ("shipment_no", "fetch_id", "modified_at")]
+from weighyard.operators.snapshot import SETTLING, with_requested_at
+from weighyard.schema import TYPED_FIELDS
 
 
 def shipment_version_changes(records: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -22,16 +18,15 @@ def shipment_version_changes(records: DataFrame, fetches: DataFrame) -> DataFram
     shipment_no, modified_at, field, old_value, new_value (as text) and after_weighout, which tells edits
     made once the truck had left.
     """
-    fields = [f for f in TYPED_FIELDS if f != _KEY]
-    timed = with_requested_at(records.select(*TYPED_FIELDS, "fetch_id"), fetches)
-    settled = timed.withColumn("_version", parse_record_time("modifiedon")).groupBy(_KEY, "_version").agg(
-        F.max(F.struct("requested_at", "fetch_id", *fields)).alias("r"))
-    typed = type_records(settled.select(_KEY, "r.*"))
+    timed = with_requested_at(type_records(records.select(*TYPED_FIELDS, "fetch_id")), fetches)
+    settled = timed.groupBy("shipment_no", "modified_at").agg(
+        F.max(F.struct("requested_at", "fetch_id", *SETTLING)).alias("r"))
+    versions = settled.select("shipment_no", "modified_at", "r.*")
     order = Window.partitionBy("shipment_no").orderBy(F.col("modified_at").asc_nulls_first())
-    pairs = typed.withColumn("before", F.lag(F.struct(*_COMPARED)).over(order)).where("before IS NOT NULL")
+    pairs = versions.withColumn("before", F.lag(F.struct(*SETTLING)).over(order)).where("before IS NOT NULL")
     changes = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.struct(
         F.lit(c).alias("field"), F.col(f"before.{c}").cast("string").alias("old_value"),
-        F.col(c).cast("string").alias("new_value"))) for c in _COMPARED])
+        F.col(c).cast("string").alias("new_value"))) for c in SETTLING])
     return pairs.select("shipment_no", "modified_at", F.explode(F.array_compact(changes)).alias("c"),
                         F.col("before.weighout_ts").isNotNull().alias("after_weighout")).select(
         "shipment_no", "modified_at", "c.field", "c.old_value", "c.new_value", "after_weighout")

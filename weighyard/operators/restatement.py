@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from weighyard.functions.days import plant_date
 from weighyard.functions.numbers import sum_or_zero
-from weighyard.functions.stamps import parse_record_time
 from weighyard.operators.ingest import type_records
+from weighyard.operators.snapshot import RANK
 from weighyard.schema import TYPED_FIELDS
 
-_KEY = "tedlr_shipment_no"
-
 
 def dispatch_restatement(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per (day, plant, material) with a departure then or now: trucks, planned quantity and net weight.
@@ -25,21 +23,18 @@ def dispatch_restatement(records: DataFrame, fetches: DataFrame) -> DataFrame:
     maximum over those few rows gives the version that was current from each landing day to the next, so a
     departure was known when its day closed if that day lies in the span of its version.
     """
-    fields = [f for f in TYPED_FIELDS if f != _KEY]
     # A record landed exactly at midnight still belongs to the day that ends there.
     log = fetches.select("fetch_id", "requested_at",
                          plant_date(F.col("landed_at") - F.expr("INTERVAL '0.000001' SECOND")).alias("_since"))
-    rank = F.struct(parse_record_time("modifiedon").alias("_modified_at"), "requested_at", "fetch_id", *fields)
-    newest = records.select(*TYPED_FIELDS, "fetch_id").join(log, "fetch_id", "left").groupBy(_KEY, "_since").agg(
-        F.max(rank).alias("_newest"))
-    by_landing = Window.partitionBy(_KEY).orderBy(F.col("_since").asc_nulls_last())
+    typed = type_records(records.select(*TYPED_FIELDS, "fetch_id")).join(log, "fetch_id", "left")
+    newest = typed.groupBy("shipment_no", "_since").agg(F.max(F.struct(*RANK)).alias("_newest"))
+    by_landing = Window.partitionBy("shipment_no").orderBy(F.col("_since").asc_nulls_last())
     current = newest.select(
-        _KEY, "_since",
+        "_since",
         F.max("_newest").over(by_landing.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_current"),
         F.lead("_since").over(by_landing).alias("_until"),
-        F.lead(_KEY).over(by_landing).isNull().alias("_now"))
-    versions = type_records(current.select(_KEY, "_current.*", "_since", "_until", "_now"),
-                            {"_since": F.col("_since"), "_until": F.col("_until"), "_now": F.col("_now")})
+        F.lead("shipment_no").over(by_landing).isNull().alias("_now"))
+    versions = current.select("_current.*", "_since", "_until", "_now")
     day = F.to_date("weighout_ts")
     then = F.coalesce((F.col("_since") <= day) & (F.col("_until").isNull() | (day < F.col("_until"))), F.lit(False))
     departed = versions.where("weighout_ts IS NOT NULL AND plant IS NOT NULL AND material IS NOT NULL").select(

@@ -1,18 +1,15 @@
 """The current version of every shipment, chosen from all its landed records.
 
-Version rule: the greatest modified_at wins, an unparsable one ranking lowest; ties go to the
-record whose fetch was requested later, then to the larger fetch_id. Rows still tied are meant to
-be repeats, but landed data also holds tied rows that differ (a stamp filled in one and blank in
-the other). Those are settled by the delivered text of the fields the typed row is made from, in
-feed order, so the choice is deterministic and never depends on a field the snapshot drops; the
-carried-only fields (driver, dispatcher, ...) break ties last, among rows whose typed values agree.
-
-The choice is one hash-partitioned aggregation, `max(struct(rank, record))` per shipment number,
-over the records as delivered: only modified_at is parsed before the shuffle, and the other
-fields are typed after it, for the winning record alone. The typed snapshot never reads the
-carried-only fields, so the scan prunes them. Spark computes the maximum partially
-on the map side, so a shipment with very many records (repeats, refetches) is reduced before
-the shuffle instead of landing whole in one task, as a sort-based `row_number` would.
+Version rule: the greatest modified_at wins, an unparsable one ranking lowest; ties go to the record whose
+fetch was requested later, then to the larger fetch_id. Rows still tied may differ (a stamp filled in one and
+blank in the other). Their typed values are then compared from plant to created_at; at the first difference
+the greater value wins, NULL being lowest and text going by code point. A malformed quantity reads as NULL
+and therefore never beats a number.
+
+The choice is one aggregation, `max(struct(rank, values))` per shipment number, over typed rows: typed values
+are smaller than the delivered text, and Spark computes the maximum partially before the shuffle, so a
+shipment with very many records (repeats, refetches) never lands whole in one task. The carried-only fields
+(driver, dispatcher, ...) take no part, so the scan prunes them.
 """
 
 from __future__ import annotations
@@ -20,42 +17,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weighyard.functions.stamps import parse_record_time
 from weighyard.operators.ingest import type_records
-from weighyard.schema import CARRIED_FIELDS, FEED_FIELDS, TYPED_FIELDS
+from weighyard.schema import SHIPMENT_COLUMNS, TYPED_FIELDS
 
-_RANK = ["_modified_at", "requested_at", "fetch_id"]
-_KEY = "tedlr_shipment_no"
-_TYPED = [f for f in TYPED_FIELDS if f != _KEY]
+#: The columns that settle rows tied on modified_at, requested_at and fetch_id, in the order they are compared.
+SETTLING = [c for c in SHIPMENT_COLUMNS if c not in ("shipment_no", "fetch_id", "modified_at")]
+RANK = ["modified_at", "requested_at", "fetch_id", *SETTLING]
 
 
-def with_requested_at(records: DataFrame, fetches: DataFrame) -> DataFrame:
+def with_requested_at(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add the requested_at of each row's fetch (NULL when the fetch is unknown)."""
-    return records.join(fetches.select("fetch_id", "requested_at"), "fetch_id", "left")
+    return rows.join(fetches.select("fetch_id", "requested_at"), "fetch_id", "left")
 
 
-def latest_records(candidates: DataFrame, carried: bool = True) -> DataFrame:
-    """The winning landed record per shipment, from records carrying requested_at.
-
-    Returns the record columns plus requested_at, so the result can be merged again. With
-    `carried=False` only the fields the typed row needs take part (and come back), which picks
-    a record with the same typed values.
-    """
-    fields = _TYPED + (CARRIED_FIELDS if carried else [])
-    ranked = candidates.withColumn("_modified_at", parse_record_time("modifiedon"))
-    best = ranked.groupBy(_KEY).agg(F.max(F.struct(*[F.col(c) for c in _RANK + fields])).alias("best"))
-    out = [f for f in FEED_FIELDS if f == _KEY or f in fields]
-    return best.select(_KEY, *[F.col(f"best.{c}").alias(c) for c in fields + ["fetch_id", "requested_at"]]) \
-        .select(*out, "fetch_id", "requested_at")
+def latest_shipments(typed: DataFrame, fetches: DataFrame, extra=()) -> DataFrame:
+    """The current row of each shipment among typed rows. `extra` names further columns to keep; they settle
+    ties last."""
+    ranked = with_requested_at(typed, fetches)
+    best = ranked.groupBy("shipment_no").agg(F.max(F.struct(*RANK, *extra)).alias("_best"))
+    return best.select("shipment_no", "_best.*").select(*SHIPMENT_COLUMNS, *extra)
 
 
 def shipment_snapshot(records: DataFrame, fetches: DataFrame, extra=None) -> DataFrame:
     """The current typed row per shipment from raw landed records and the fetch log.
 
-    `extra` adds named expressions over the winning record's feed fields.
+    `extra` adds named expressions over the current record's feed fields.
     """
-    winners = latest_records(with_requested_at(records.select(*TYPED_FIELDS, "fetch_id"), fetches), carried=False)
-    return type_records(winners, extra)
+    typed = type_records(records.select(*TYPED_FIELDS, "fetch_id"), extra)
+    return latest_shipments(typed, fetches, list(extra or ()))
 
 
 def landed_by(records: DataFrame, fetches: DataFrame, cutoff_utc) -> tuple[DataFrame, DataFrame]:

@@ -1,14 +1,12 @@
 -- The typed records with their place among the versions of a shipment, the current one first (DuckDB
--- dialect): greatest modified_at, then the later requested fetch, then the larger fetch_id; remaining ties
--- are settled by the delivered text of the fields the typed row is made from, in feed order.
+-- dialect): greatest modified_at, then the later requested fetch, then the larger fetch_id; remaining ties are
+-- settled by the typed values from plant to created_at, the greater first and NULL last.
 SELECT t.*, f.landed_at, row_number() OVER (
     PARTITION BY t.shipment_no
     ORDER BY t.modified_at DESC NULLS LAST, f.requested_at DESC NULLS LAST, t.fetch_id DESC NULLS LAST,
-             tedlr_plant DESC NULLS LAST, tedlr_division DESC NULLS LAST, tedlr_customer_no DESC NULLS LAST,
-             tedlr_customer_name DESC NULLS LAST, tedlr_material_no DESC NULLS LAST, tedlr_material_description DESC NULLS LAST, tedlr_truck_number DESC NULLS LAST,
-             tedlr_packerid DESC NULLS LAST,
-             tedlr_planned_qty DESC NULLS LAST, tedlr_weighin DESC NULLS LAST, tedlr_weighout DESC NULLS LAST, tedlr_net_weight DESC NULLS LAST,
-             tedlr_planning_date DESC NULLS LAST, tedlr_planning_time DESC NULLS LAST, tedlr_weighin_date DESC NULLS LAST, tedlr_weighin_time DESC NULLS LAST,
-             tedlr_weighout_date DESC NULLS LAST, tedlr_weighout_time DESC NULLS LAST, createdon DESC NULLS LAST,
-             modifiedon DESC NULLS LAST) AS version_rank
+             plant DESC NULLS LAST, division DESC NULLS LAST, customer_no DESC NULLS LAST, customer DESC NULLS LAST,
+             material_no DESC NULLS LAST, material DESC NULLS LAST, truck_number DESC NULLS LAST, packer DESC NULLS LAST,
+             planned_qty DESC NULLS LAST, weighin_weight DESC NULLS LAST, weighout_weight DESC NULLS LAST,
+             net_weight DESC NULLS LAST, planning_ts DESC NULLS LAST, weighin_ts DESC NULLS LAST,
+             weighout_ts DESC NULLS LAST, created_at DESC NULLS LAST) AS version_rank
 FROM typed_records t LEFT JOIN feed_fetches f ON t.fetch_id = f.fetch_id

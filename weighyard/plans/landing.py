@@ -23,7 +23,7 @@ from weighyard.operators.pages import (
     record_quarantine,
     response_records,
 )
-from weighyard.operators.snapshot import latest_records, shipment_snapshot, snapshot_as_of, with_requested_at
+from weighyard.operators.snapshot import shipment_snapshot, snapshot_as_of
 from weighyard.plans import versions
 from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
@@ -191,8 +191,7 @@ def shipment_snapshot_all_sources(spark: SparkSession, tables_dir: str, workspac
     parsed, _, _ = ingest_pages(read_feed_pages(spark, tables_dir))
     candidates = read_shipment_records(spark, tables_dir).select(*RECORD_COLUMNS).unionByName(
         page_candidates(parsed))
-    snap = type_records(latest_records(with_requested_at(candidates, fetches)))
-    return _published(spark, snap, store.job_root(spark, "shipment_snapshot_all_sources", tables_dir, workspace))
+    return _published(spark, shipment_snapshot(candidates, fetches), store.job_root(spark, "shipment_snapshot_all_sources", tables_dir, workspace))
 
 
 # --- incremental merge -------------------------------------------------------------------------------
@@ -227,6 +226,6 @@ def merge_fetches(records: DataFrame, fetches: DataFrame, root: str, batch_size:
 def shipment_snapshot_merge(spark: SparkSession, tables_dir: str, workspace: str | None = None,
                             batch_size: int = 50) -> DataFrame:
     """The snapshot kept current by merging each fetch's records in landing order."""
-    root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=4)
+    root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=5)
     return merge_fetches(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir), root,
                          batch_size)

@@ -1,11 +1,11 @@
 """The stored shipment versions that snapshots are read from, kept current by adding changes.
 
-They are one plain Parquet table that is only appended to: the newest incoming records of the shipments a batch
-touches. The version rule picks one record per shipment on reading.
+They are one plain Parquet table that is only appended to: the newest incoming versions of the shipments a
+batch touches, typed. The version rule picks one of them per shipment on reading.
 
-Records are kept as delivered, and all that share a shipment's greatest modified_at stay: which of them is
-current depends on when their fetches were requested, and the fetch log may tell that later than the
-records land. Adding the same records twice changes nothing, so a batch that was stopped halfway is simply added again.
+All versions that share a shipment's greatest modified_at stay: which of them is current depends on when
+their fetches were requested, and the fetch log may tell that later than the records land. Adding the same
+records twice changes nothing, so a batch that was stopped halfway is simply added again.
 """
 
 from __future__ import annotations
@@ -13,29 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weighyard.functions.stamps import parse_record_time
 from weighyard.operators.ingest import type_records
-from weighyard.operators.snapshot import latest_records, with_requested_at
-from weighyard.schema import CARRIED_FIELDS, RECORD_COLUMNS, RECORD_SCHEMA, TYPED_FIELDS
+from weighyard.operators.snapshot import SETTLING, latest_shipments
+from weighyard.schema import SHIPMENT_COLUMNS, SHIPMENT_SCHEMA, TYPED_FIELDS
 from weighyard.sources import storage as store
 
-_KEY = "tedlr_shipment_no"
-_FIELDS = [f for f in TYPED_FIELDS + CARRIED_FIELDS if f != _KEY]
 
-
-def newest_records(records: DataFrame) -> DataFrame:
-    """The records that may be their shipment's current one: those of the greatest modified_at (an
+def newest_versions(records: DataFrame) -> DataFrame:
+    """The typed versions that may be their shipment's current one: those of the greatest modified_at (an
     unparsable one is lowest), one for each fetch. Repeats are reduced before the rows move."""
-    stamped = records.select(*RECORD_COLUMNS).withColumn("_modified_at", parse_record_time("modifiedon"))
-    one = stamped.groupBy(_KEY, "_modified_at", "fetch_id").agg(F.max(F.struct(*_FIELDS)).alias("r"))
-    newest = Window.partitionBy(_KEY).orderBy(F.col("_modified_at").desc_nulls_last())
+    typed = type_records(records.select(*TYPED_FIELDS, "fetch_id"))
+    one = typed.groupBy("shipment_no", "modified_at", "fetch_id").agg(F.max(F.struct(*SETTLING)).alias("_v"))
+    newest = Window.partitionBy("shipment_no").orderBy(F.col("modified_at").desc_nulls_last())
     kept = one.withColumn("_rank", F.rank().over(newest)).where("_rank = 1")
-    return kept.select(_KEY, "fetch_id", "r.*").select(*RECORD_COLUMNS)
+    return kept.select("shipment_no", "fetch_id", "modified_at", "_v.*").select(*SHIPMENT_COLUMNS)
 
 
 def add_records(spark: SparkSession, root: str, records: DataFrame, applied: DataFrame | None = None) -> None:
     """Add incoming records, and after them the (fetch_id, rows) they were counted under."""
-    newest_records(records).write.mode("append").parquet(f"{root}/records")
+    newest_versions(records).write.mode("append").parquet(f"{root}/versions")
     if applied is not None:
         applied.write.mode("append").parquet(f"{root}/applied")
 
@@ -45,8 +41,8 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if store.path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def stored_records(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/records", RECORD_SCHEMA)
+def stored_versions(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, f"{root}/versions", SHIPMENT_SCHEMA)
 
 
 def applied_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -56,4 +52,4 @@ def applied_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 def current_shipments(spark: SparkSession, root: str, fetches: DataFrame) -> DataFrame:
     """The typed current row of every stored shipment, with fetch times from the log as it is now."""
-    return type_records(latest_records(with_requested_at(stored_records(spark, root), fetches)))
+    return latest_shipments(stored_versions(spark, root), fetches)

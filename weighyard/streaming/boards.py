@@ -33,7 +33,7 @@ def live_table(spark: SparkSession, tables_dir: str, name: str, build: Build | N
     Returns the table built from everything landed so far, or the snapshot itself when `build` is None.
     The fetch log is read anew for every table, as it may have grown since the records landed.
     """
-    root = store.job_root(spark, f"streams/{name}", tables_dir, workspace, layout=4)
+    root = store.job_root(spark, f"streams/{name}", tables_dir, workspace, layout=5)
     published = f"{root}/published/{hashlib.sha1(repr(parameters).encode()).hexdigest()[:12]}"
 
     def snapshot() -> DataFrame:
