@@ -157,7 +157,7 @@ def test_streams_read_folders_of_part_files(spark, parted_tables, scratch, data_
         got = sorted(map(repr, stream(spark, parted_tables, workspace=scratch, **parameters).collect()))
         assert got == sorted(map(repr, batch(spark, parted_tables, **parameters).collect())) and got
 
-    same(boards.shipment_snapshot_stream, jobs.snapshot)
+    same(boards.shipment_snapshot_stream, landing.shipment_snapshot_job)
     same(boards.dispatch_status_stream, jobs.dispatch_status_every_plant)
     same(boards.dispatch_status_stream, jobs.dispatch_status_every_plant, as_of="2024-03-10 12:00:00")
     same(boards.packer_output_stream, jobs.packer_output)

@@ -23,8 +23,8 @@ def departed_rows(shipments: DataFrame, as_of, plants, history: int = DEFAULT_HI
     """Lookback rows of the given plants weighed out on the report day."""
     cols = columns or ["plant", "division", "customer", "material", "packer", "planned_qty", "net_weight",
                        "planning_ts", "weighout_ts"]
-    rows = for_plants(shipments.select(*cols), plants)
-    return lookback(rows, as_of, history).where(is_departed(as_of, day_match))
+    rows = for_plants(lookback(shipments, as_of, history).select(*cols), plants)
+    return rows.where(is_departed(as_of, day_match))
 
 
 def by_customer_and_division(departed: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from weighyard.functions.days import DAY_MATCH_DATE, DEFAULT_HISTORY, lookback_s
 
 BAGGED = "01"
 BULK = "02"
+#: The day a truck was planned for, as stored snapshots keep it for finding the files of a few days.
+PLANNED_ON = "planned_on"
 
 
 def lookback(df: DataFrame, as_of, history: int = DEFAULT_HISTORY, column: str = "planning_ts") -> DataFrame:
@@ -18,7 +20,9 @@ def lookback(df: DataFrame, as_of, history: int = DEFAULT_HISTORY, column: str =
     """
     if history is None:
         return df
-    return df.where(F.to_date(F.col(column)) >= F.lit(lookback_start(as_of, history)))
+    start = F.lit(lookback_start(as_of, history))
+    kept = df.where(F.to_date(F.col(column)) >= start)
+    return kept.where(F.col(PLANNED_ON) >= start) if column == "planning_ts" and PLANNED_ON in df.columns else kept
 
 
 def is_waiting() -> Column:

@@ -13,7 +13,7 @@ from weighyard.operators.ordering import number_rows
 def planning_order_listing(shipments: DataFrame, as_of, history: int = DEFAULT_HISTORY) -> DataFrame:
     """Lookback shipments numbered by planned arrival (ties by shipment number), seq from 1."""
     cols = ["shipment_no", "plant", "material", "customer", "planning_ts", "weighin_ts", "weighout_ts"]
-    rows = lookback(shipments.select(*cols), as_of, history)
+    rows = lookback(shipments, as_of, history).select(*cols)
     numbered = number_rows(rows, [F.col("planning_ts"), F.col("shipment_no")], name="seq")
     return numbered.select("seq", *cols)
 
@@ -23,5 +23,5 @@ def truck_status_detail(shipments: DataFrame, as_of, history: int = DEFAULT_HIST
     """Each lookback shipment with at least one status flag, NULL plant and material kept."""
     cols = ["shipment_no", "plant", "material", "customer", "truck_number", "planning_ts", "weighin_ts",
             "weighout_ts"]
-    rows = with_flags(lookback(shipments.select(*cols), as_of, history), as_of, day_match)
+    rows = with_flags(lookback(shipments, as_of, history).select(*cols), as_of, day_match)
     return rows.where(any_flag()).select(*cols, "waiting", "inside", "departed")

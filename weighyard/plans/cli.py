@@ -3,7 +3,7 @@
     python -m weighyard.plans.cli --tables /data/landed --as-of "2024-03-15 14:30:00" --history 8 \
         --plants 2000 1000 [--html] [--workspace /shared/weighyard]
 
-Prints the path of the published version.
+Prints the path of the report, which replaces the previous one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import argparse
 
 from weighyard.functions.days import DEFAULT_AS_OF, DEFAULT_HISTORY
 from weighyard.session import build_session
-from weighyard.sources import storage as store
 
 
 def main(argv=None) -> None:
@@ -31,8 +30,7 @@ def main(argv=None) -> None:
     job = jobs.dispatch_report_html if args.html else jobs.dispatch_report
     df = job(spark, args.tables, as_of=args.as_of, history=args.history, plants=args.plants,
              workspace=args.workspace)
-    name = "dispatch_report_html" if args.html else "dispatch_report"
-    print(store.latest_version(spark, store.job_root(spark, name, args.tables, args.workspace)) or df.inputFiles())
+    print(*df.inputFiles())
 
 
 if __name__ == "__main__":

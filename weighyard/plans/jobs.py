@@ -27,7 +27,8 @@ from weighyard.operators import names, planning, restatement, visits
 from weighyard.operators import packers as pack
 from weighyard.operators import status as st
 from weighyard.operators.plants import plant_codes
-from weighyard.operators.snapshot import shipment_snapshot, snapshot_as_of
+from weighyard.operators.snapshot import snapshot_as_of
+from weighyard.plans.landing import stored_snapshot
 from weighyard.sources import storage as store
 from weighyard.sources.feed import (
     read_feed_fetches,
@@ -38,9 +39,9 @@ from weighyard.sources.feed import (
 )
 
 
-def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current shipment rows computed from every landed record."""
-    return shipment_snapshot(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir))
+def snapshot(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """The current shipment rows, from the stored snapshot table."""
+    return stored_snapshot(spark, tables_dir, workspace)
 
 
 def snapshot_at(spark: SparkSession, tables_dir: str, cutoff_utc) -> DataFrame:
@@ -153,22 +154,22 @@ def packer_output_day_of_month(spark: SparkSession, tables_dir: str, as_of=DEFAU
 
 # --- report ------------------------------------------------------------------------------------
 
-def _report(spark, tables_dir, as_of, history, plants, shipments):
+def _report(spark, tables_dir, as_of, history, plants, shipments, workspace):
     from weighyard.operators.plants import plant_list
     from weighyard.plans.report import report_lines
 
     master = read_plants(spark, tables_dir)
     chosen = plant_list(master, plants) if plants is not None else plant_list(master)
-    rows = shipments if shipments is not None else snapshot(spark, tables_dir)
+    rows = shipments if shipments is not None else snapshot(spark, tables_dir, workspace)
     return report_lines(rows, chosen, as_of, history)
 
 
 def dispatch_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, history: int = DEFAULT_HISTORY,
                     plants=None, workspace: str | None = None, shipments: DataFrame | None = None) -> DataFrame:
-    """The daily report as displayed lines, published as the new current report and read back."""
-    lines = _report(spark, tables_dir, as_of, history, plants, shipments)
-    root = store.job_root(spark, "dispatch_report", tables_dir, workspace)
-    return spark.read.parquet(store.publish(lines, root))
+    """The daily report as displayed lines, written in place of the previous report and read back."""
+    lines = _report(spark, tables_dir, as_of, history, plants, shipments, workspace)
+    root = store.job_root(spark, "dispatch_report", tables_dir, workspace, layout=2)
+    return spark.read.parquet(store.publish_file(lines, root))
 
 
 def dispatch_report_point_in_time(spark: SparkSession, tables_dir: str, as_of=DEFAULT_PAST_AS_OF,
@@ -176,20 +177,20 @@ def dispatch_report_point_in_time(spark: SparkSession, tables_dir: str, as_of=DE
                                   workspace: str | None = None) -> DataFrame:
     """A past daily report rebuilt from the records landed by its moment, filed under its as_of."""
     rows = snapshot_at(spark, tables_dir, plant_time_to_utc(as_of))
-    lines = _report(spark, tables_dir, as_of, history, plants, rows)
+    lines = _report(spark, tables_dir, as_of, history, plants, rows, workspace)
     stamp = as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
-    root = f"{store.job_root(spark, 'dispatch_report_at', tables_dir, workspace)}/as_of={stamp}"
-    return spark.read.parquet(store.publish(lines, root))
+    root = f"{store.job_root(spark, 'dispatch_report_at', tables_dir, workspace, layout=2)}/as_of={stamp}"
+    return spark.read.parquet(store.publish_file(lines, root))
 
 
 def dispatch_report_html(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, history: int = DEFAULT_HISTORY,
                          plants=None, workspace: str | None = None) -> DataFrame:
-    """The report as one styled web page, published as a text file and returned as one row."""
+    """The report as one styled web page, written in place of the previous page and returned as one row."""
     from weighyard.plans.report import report_page
 
-    page = report_page(_report(spark, tables_dir, as_of, history, plants, None))
-    root = store.job_root(spark, "dispatch_report_html", tables_dir, workspace)
-    path = store.publish(page.coalesce(1), root, fmt="text")
+    page = report_page(_report(spark, tables_dir, as_of, history, plants, None, workspace))
+    root = store.job_root(spark, "dispatch_report_html", tables_dir, workspace, layout=2)
+    path = store.publish_file(page, root, fmt="text")
     return spark.read.text(path, wholetext=True).withColumnRenamed("value", "html")
 
 

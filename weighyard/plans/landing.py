@@ -9,12 +9,16 @@ the next run redoes that work, so nothing is lost or applied twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weighyard.functions.days import utc_instant
+from weighyard.operators.filters import PLANNED_ON
 from weighyard.operators.ingest import malformed_fields, type_records
+from weighyard.operators.ordering import number_rows
 from weighyard.operators.pages import (
     ingest_pages,
     page_quarantine,
@@ -27,7 +31,7 @@ from weighyard.operators.snapshot import shipment_snapshot, snapshot_as_of
 from weighyard.plans import versions
 from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
-from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records
+from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records, table_path
 
 COMMIT_MARKER = "_COMMITTED"
 DEFAULT_CUTOFF_UTC = dt.datetime(2024, 3, 10, 9, 0, 0, tzinfo=dt.timezone.utc)
@@ -168,10 +172,27 @@ def _published(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(SHIPMENT_SCHEMA).parquet(store.publish(df, root))
 
 
+def stored_snapshot(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """The current row per shipment from the stored snapshot table, which is written anew only if the landed
+    records or the fetch log have changed since.
+
+    The table is laid out by the day a truck was planned for (`planned_on`), so a board that looks back a
+    few days opens the files of those days alone, and no landed record.
+    """
+    root = store.job_root(spark, "shipment_snapshot", tables_dir, workspace, layout=3)
+    state = store.files_state(spark, *(table_path(tables_dir, t) for t in ("shipment_records", "feed_fetches")))
+    stored = [v for v in store.committed_versions(spark, root) if v.startswith(f"v={state}-")]
+    path = f"{root}/{stored[-1] if stored else f'v={state}-{uuid.uuid4().hex[:8]}'}"
+    if not stored:
+        snap = shipment_snapshot(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir))
+        by_day = snap.withColumn(PLANNED_ON, F.to_date("planning_ts")).hint("rebalance", F.col(PLANNED_ON))
+        by_day.write.partitionBy(PLANNED_ON).parquet(path)
+    return spark.read.schema(T.StructType([*SHIPMENT_SCHEMA.fields, T.StructField(PLANNED_ON, T.DateType())])).parquet(path)
+
+
 def shipment_snapshot_job(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """The current row per shipment, written as a new version of the snapshot table."""
-    snap = shipment_snapshot(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir))
-    return _published(spark, snap, store.job_root(spark, "shipment_snapshot", tables_dir, workspace))
+    """The current row per shipment, kept as the stored snapshot table."""
+    return stored_snapshot(spark, tables_dir, workspace).select(*SHIPMENT_COLUMNS)
 
 
 def shipment_snapshot_as_of(spark: SparkSession, tables_dir: str, cutoff_utc=DEFAULT_CUTOFF_UTC) -> DataFrame:
@@ -205,27 +226,31 @@ def pending_fetches(records: DataFrame, fetches: DataFrame, root: str) -> DataFr
     return new.join(fetches.select("fetch_id", "requested_at"), "fetch_id", "left")
 
 
-def merge_fetches(records: DataFrame, fetches: DataFrame, root: str, batch_size: int = 50,
+def merge_fetches(records: DataFrame, fetches: DataFrame, root: str, batch_size: int | None = None,
                   max_batches: int | None = None) -> DataFrame:
-    """Take in the pending fetches, `batch_size` at a time, in order of requested_at then fetch_id; those
-    missing from the log come last. Each batch is stored with the fetches it applied, so a stopped run
-    resumes where it was. Returns the current snapshot."""
+    """Take in the pending fetches and return the current snapshot.
+
+    All of them are taken in with one scan. With a `batch_size` they go in batches of so many, in order of
+    requested_at then fetch_id, those missing from the log last; each costs a scan, and a stopped run has kept the
+    batches before. A batch is stored with the fetches it applied, so the next run resumes where this one was.
+    """
     spark = records.sparkSession
-    done = 0
-    while max_batches is None or done < max_batches:
-        batch = pending_fetches(records, fetches, root).orderBy(
-            F.col("requested_at").asc_nulls_last(), "fetch_id").limit(batch_size).select("fetch_id", "rows").collect()
-        if not batch:
-            break
-        applied = spark.createDataFrame(batch, "fetch_id bigint, rows bigint")
-        versions.add_records(spark, root, records.where(F.col("fetch_id").isin([r["fetch_id"] for r in batch])), applied)
-        done += 1
+    store.ensure_checkpoint_dir(spark)
+    pending = pending_fetches(records, fetches, root).checkpoint()
+    if batch_size is None:
+        batches = [pending] if pending.limit(1).count() else []
+    else:
+        numbered = number_rows(pending, [F.col("requested_at").asc_nulls_last(), "fetch_id"], name="_n", start=0)
+        batches = [numbered.where(F.floor(F.col("_n") / batch_size) == i) for i in range(-(-pending.count() // batch_size))]
+    for batch in batches[:max_batches]:
+        versions.add_records(spark, root, records.join(batch.select("fetch_id"), "fetch_id", "left_semi"),
+                             batch.select("fetch_id", "rows"))
     return versions.current_shipments(spark, root, fetches)
 
 
 def shipment_snapshot_merge(spark: SparkSession, tables_dir: str, workspace: str | None = None,
-                            batch_size: int = 50) -> DataFrame:
-    """The snapshot kept current by merging each fetch's records in landing order."""
+                            batch_size: int | None = None) -> DataFrame:
+    """The snapshot kept current by merging the records of the fetches that have landed since the last run."""
     root = store.job_root(spark, "shipment_snapshot_merge", tables_dir, workspace, layout=5)
     return merge_fetches(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir), root,
                          batch_size)

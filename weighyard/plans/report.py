@@ -93,7 +93,7 @@ def report_lines(shipments: DataFrame, plants: list[Plant], as_of, history: int
     plan = section_plan(plants)
     codes = [p.code for p in plants]
     ensure_checkpoint_dir(spark)
-    shipments = lookback(shipments.select(*REPORT_COLUMNS), as_of, history).checkpoint(eager=True)
+    shipments = lookback(shipments, as_of, history).select(*REPORT_COLUMNS).checkpoint(eager=True)
 
     status = status_board(shipments, as_of, history, codes, include_all=True)
     status_section = F.when(F.col("scope") == "all", F.lit(1)).otherwise(_section_of(plan, "status", F.col("scope")))

@@ -1,10 +1,11 @@
-"""Where jobs keep their tables, and how they publish versions without deleting anything.
+"""Where jobs keep their tables, and how they publish them.
 
 Jobs write under a workspace folder: the one the cluster names in `spark.checkpoint.dir`, unless
 the caller passes another. A published table is a folder of versions; each write adds a new
 version folder, and Spark's `_SUCCESS` marker, written at job commit, makes it visible. Readers
 take the newest committed version, so a reader never sees a half-written table and a later
-version replaces an earlier one without removing it.
+version replaces an earlier one without removing it. Results for people, such as the daily report, are a
+single file that each run replaces.
 """
 
 from __future__ import annotations
@@ -92,22 +93,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    fs, p = _jvm_path(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def new_version_name(prefix: str = "v") -> str:
     """A version folder name that sorts by creation time and never repeats."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -120,11 +105,6 @@ def committed_versions(spark: SparkSession, root: str, prefix: str = "v") -> lis
     return [n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS")]
 
 
-def latest_version(spark: SparkSession, root: str, prefix: str = "v") -> str | None:
-    versions = committed_versions(spark, root, prefix)
-    return f"{root}/{versions[-1]}" if versions else None
-
-
 def publish(df: DataFrame, root: str, fmt: str = "parquet", name: str | None = None) -> str:
     """Write `df` as a new version of the table at `root` and return the version's path."""
     path = f"{root.rstrip('/')}/{name or new_version_name()}"
@@ -132,12 +112,35 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", name: str | None = N
     return path
 
 
-def read_latest(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """The newest committed version of a published table, or None if there is none."""
-    path = latest_version(spark, root)
-    if path is None:
-        return None
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def publish_file(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write `df` as the one file `current.<fmt>` in `folder`, replacing what was published there before, and
+    return the file's path.
+
+    The file is written aside and moved into place at once, so readers see the old one or the new one, and a
+    failed run leaves the old one. It passes through one task: for results that people read, not for tables.
+    """
+    spark = df.sparkSession
+    aside = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    df.coalesce(1).write.format(fmt).save(aside)
+    part = next(n for n in list_children(spark, aside) if n.startswith("part-"))
+    target = f"{folder.rstrip('/')}/current.{fmt}"
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, source = _jvm_path(spark, f"{aside}/{part}")
+    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(source, jvm.org.apache.hadoop.fs.Path(target), options)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(aside), True)  # made by this call, now without the file
+    return target
+
+
+def files_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and change times of all files under the paths: it changes when data does."""
+    listed, open_ = [], list(paths)
+    while open_:
+        fs, path = _jvm_path(spark, open_.pop())
+        for status in fs.listStatus(path):
+            text = re.sub(r"access_time=\d+", "", status.toString())
+            listed.append(text)
+            open_ += re.findall(r"path=(.+); isDirectory=true", text)
+    return hashlib.sha1("\n".join(sorted(listed)).encode()).hexdigest()
