@@ -28,7 +28,7 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 
 def test_scores_without_a_model_and_of_odd_texts(spark):
     texts = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 50_000)], "doc_id bigint, text string")
-    assert quality.fit_quality(texts.limit(0), texts) is None
+    assert quality.fit_quality(texts, texts.limit(0), texts) is None
     assert toxicity.fit_toxicity(texts, texts.selectExpr("doc_id", "CAST(NULL AS int) AS toxic")) is None
     # Labels of both classes, but none for a document that is there.
     assert toxicity.fit_toxicity(texts, spark.createDataFrame([(8, 0), (9, 1)], "doc_id bigint, toxic int")) is None
@@ -65,3 +65,29 @@ def test_pipeline_stages(spark, data_dir, scratch, folder):
             assert sum(i in after for i in good) >= 0.97 * len(good)
             assert sum(i in after for i in before if labels.get(i) == 0) <= 3
     assert {r[0] for r in docs.select("shard").distinct().collect()} == set(range(16))
+
+
+def _stage(name):
+    return dict(corpus_pipeline.STAGES)[name]
+
+
+def test_near_duplicates_go_by_row_not_by_id(spark):
+    a, b = "one made up sentence of several plain words", "another text that shares nothing with it at all"
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, None), (3, None), (4, ""), (None, b)]
+    kept = _stage("n-gram Jaccard join")(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", "", "", a, b])
+
+
+def test_mixing_keeps_the_columns_of_the_documents(spark):
+    rows = [(i, "some words " * (i + 1), f"s{i % 2}", "mine", "also mine", i, None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, target string, copies string, "
+                                       "source_size int, __size string")
+    mixed = _stage("mixing sources to target weights")(spark, docs, "")
+    assert mixed.schema == docs.schema
+    assert {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in docs.collect()}
+
+
+def test_stages_accept_an_empty_table(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, f"{data_dir}/odd").collect() == [], name

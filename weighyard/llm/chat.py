@@ -8,7 +8,6 @@ therefore never reach from a text into the template.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -17,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weighyard.llm import frames
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _TURN = re.compile(re.escape(START) + "(.*?)" + re.escape(SEPARATOR) + "(.*?)" + re.escape(END), re.DOTALL)
 _ENCODED_AT_ONCE = 64
@@ -76,8 +77,7 @@ def format_chats(turns: DataFrame, tokenizer_file: str | None = None, learn_from
     task; nothing else is held there. `tokenizer_file` is a byte-level tokenizer definition, by default
     byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
+    with open(frames.tokenizer_path(tokenizer_file, "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = turns.sparkSession.sparkContext.broadcast(file.read())
     wanted = frozenset(learn_from)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import pickle
 
 from pyspark import cloudpickle
@@ -22,9 +23,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only; every other character stays."""
-    return F.translate(text, UPPER, LOWER)
+def tokenizer_path(given: str | None, usual: str) -> str:
+    """The tokenizer file given, or else the usual one in the folder that TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not given and not folder:
+        raise ValueError(f"pass a tokenizer file, or set TOKENIZER_DIR to the folder that holds {usual}")
+    return given or os.path.join(folder, usual)
 
 
 def word_count(text: Column) -> Column:

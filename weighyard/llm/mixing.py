@@ -205,7 +205,8 @@ def dice(*keys: Column) -> Column:
 def apply_mix(docs: DataFrame, plans: list[SourcePlan], source: str = "source", size: str = "__size",
               dice_column: str = "__dice", total_share: float = 1.5, most: int = 2) -> DataFrame:
     """Add `copies` (0 to most), `source_size` and `target` to each document. Documents without tokens
-    are neither needed nor dropped by any target: they get one copy. No text is moved."""
+    are neither needed nor dropped by any target: they get one copy. No text is moved. Columns of those
+    three names are replaced."""
     whole, margin = _whole_and_margin(F.col(size), F.col(dice_column), total_share, most)
     shift = F.when(F.col(size) > F.col("__large"), F.col("__shift_large")).otherwise(F.col("__shift_small"))
     copies = F.when(F.col(size) <= 0, F.lit(1)).otherwise(

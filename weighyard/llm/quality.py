@@ -144,16 +144,20 @@ def _features_of(docs: DataFrame, text: str) -> np.ndarray:
     return np.array(found, float).reshape(-1, N_FEATURES)
 
 
-def fit_quality(trusted: DataFrame, unlabelled: DataFrame, text: str = "text", key: str = "doc_id",
+def fit_quality(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, text: str = "text", key: str = "doc_id",
                 fit_documents: int = FIT_DOCUMENTS) -> QualityModel | None:
-    """Fit on at most about `fit_documents` documents of each kind, chosen by a hash of the key. Returns
-    None if either kind is empty."""
+    """Fit on the documents of at most about `fit_documents` keys of each kind, chosen by a hash of the key.
+    `trusted` and `unlabelled` hold keys. Of rows that share a key one text is read; a null key is never
+    chosen. Returns None if either kind is empty.
+
+    The keys are chosen first and sent to the documents, so no text but those of the sample moves."""
     samples = []
-    for docs in (trusted, unlabelled):
-        share = fit_documents / max(1, docs.count())
-        chosen = docs if share >= 1 else docs.where(
-            F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)))
-        samples.append(_features_of(chosen, text))
+    for keys in (trusted, unlabelled):
+        keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+        share = min(1, fit_documents / max(1, keys.count()))
+        chosen = keys.where(F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)))
+        sample = docs.select(key, text).join(F.broadcast(chosen), key)
+        samples.append(_features_of(sample.groupBy(key).agg(F.min(text).alias(text)), text))
     if not len(samples[0]) or not len(samples[1]):
         return None
     # The order in which tasks answer must not change the model.

@@ -114,9 +114,9 @@ def _labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel | None:
     """Fit on documents labelled good and on unlabelled ones, none of them held out."""
-    fold = docs.select("doc_id", "text").where(_bucket(4) != 2)
+    fold = docs.select("doc_id").where(_bucket(4) != 2)
     labels = _labels(spark, tables_dir, "quality")
-    return quality.fit_quality(fold.join(labels.where("quality = 1"), "doc_id", "left_semi"),
+    return quality.fit_quality(docs, fold.join(labels.where("quality = 1"), "doc_id", "left_semi"),
                                fold.join(labels, "doc_id", "left_anti"))
 
 

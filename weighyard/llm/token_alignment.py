@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighyard.llm import pieces
-from weighyard.llm.frames import Shared, cut_lineage
+from weighyard.llm.frames import Shared, cut_lineage, tokenizer_path
 from weighyard.llm.perfect_hash import PerfectHash, perfect_hash
 
 #: Pairs in a vector; each takes 16 bytes on the driver and in every worker.
@@ -139,7 +138,7 @@ class _Tables:
     def __init__(self, spark, ranks_file: str | None, model_file: str | None):
         read = []
         for path, usual in ((ranks_file, "byte_bpe_50k.tiktoken"), (model_file, "piece_bpe_32k.model")):
-            with open(path or os.path.join(os.environ["TOKENIZER_DIR"], usual), "rb") as file:
+            with open(tokenizer_path(path, usual), "rb") as file:
                 read.append(file.read())
         self.version, self._files = [zlib.crc32(x) for x in read], Shared(spark, read)
 

@@ -14,7 +14,6 @@ expands these alone. The files are Parquet with one row for each shard; any stor
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weighyard.llm import pieces
+from weighyard.llm.frames import tokenizer_path
 
 #: A shard is closed once it holds so many ids.
 SHARD_IDS = 1 << 21
@@ -216,7 +216,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
     `tokenizer_file` is by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+    with open(tokenizer_path(tokenizer_file, "word_bpe_49k.json"), encoding="utf-8") as file:
         read = file.read()
     definition, digest = spark.sparkContext.broadcast(read), zlib.crc32(read.encode())
     kind = dict(docs.dtypes)[key]
