@@ -9,6 +9,7 @@ import pytest
 
 from weighyard.operators.sql import reference_sql
 from weighyard.plans import jobs, landing
+from weighyard.streaming import boards
 
 JOBS = {
     "shipment_snapshot": landing.shipment_snapshot_job,
@@ -41,6 +42,12 @@ JOBS = {
     "plan_fulfilment_by_day": jobs.plan_fulfilment_by_day,
     "packer_fill_weight": jobs.packer_fill_weight,
     "fetch_reconciliation": jobs.fetch_reconciliation,
+    "departure_reporting_delay": jobs.departure_reporting_delay,
+    "weighbridge_drift": jobs.weighbridge_drift,
+    "truck_departure_estimates": jobs.truck_departure_estimates,
+    "customer_name_matches": jobs.customer_name_matches,
+    "shipment_history": landing.shipment_history,
+    "trucks_overdue_inside": boards.trucks_overdue_inside,
 }
 
 

@@ -23,7 +23,7 @@ from weighyard.functions.days import (
 from weighyard.operators import customers as cust
 from weighyard.operators import feed_health as health
 from weighyard.operators import history as hist
-from weighyard.operators import names, planning, restatement, visits
+from weighyard.operators import departures, names, planning, restatement, visits, weighbridge
 from weighyard.operators import packers as pack
 from weighyard.operators import status as st
 from weighyard.operators.plants import plant_codes
@@ -270,6 +270,27 @@ def packer_fill_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.packer_fill_weight(snapshot(spark, tables_dir))
 
 
+def departure_reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant and day, how long after each weigh-out the feed first reported it."""
+    return departures.departure_reporting_delay(snapshot(spark, tables_dir), read_shipment_records(spark, tables_dir),
+                                                read_feed_fetches(spark, tables_dir))
+
+
+def truck_departure_estimates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """When each truck now inside will leave, judging by finished visits."""
+    return departures.truck_departure_estimates(snapshot(spark, tables_dir), as_of)
+
+
+def dispatch_forecast(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Departures expected in the next seven days per plant and material."""
+    return departures.dispatch_forecast(snapshot(spark, tables_dir), as_of)
+
+
+def weighbridge_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant and day, how far empty trucks weigh off their usual weight."""
+    return weighbridge.weighbridge_drift(snapshot(spark, tables_dir))
+
+
 def dispatch_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, plant and material, the departures known when the day closed and those known now."""
     landed = read_shipment_records(spark, tables_dir).unionByName(read_shipment_corrections(spark, tables_dir))
@@ -303,6 +324,11 @@ def customer_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.customer_name_collisions(read_shipment_records(spark, tables_dir))
 
 
+def customer_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer names one typing error apart."""
+    return names.customer_name_matches(snapshot(spark, tables_dir))
+
+
 def fetch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetch with the rows that landed under it, and where the log disagrees."""
     return health.fetch_reconciliation(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weighyard.functions.days import utc_instant
+from weighyard.operators import known_history
 from weighyard.operators.filters import PLANNED_ON
 from weighyard.operators.ingest import malformed_fields, type_records
 from weighyard.operators.ordering import number_rows
@@ -201,6 +202,13 @@ def shipment_snapshot_as_of(spark: SparkSession, tables_dir: str, cutoff_utc=DEF
                           utc_instant(cutoff_utc))
 
 
+def shipment_history(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Every state in which each shipment was known, and from when until when, written as a table that answers
+    for any past moment."""
+    history = known_history.shipment_history(read_shipment_records(spark, tables_dir), read_feed_fetches(spark, tables_dir))
+    return spark.read.parquet(store.publish(history, store.job_root(spark, "shipment_history", tables_dir, workspace)))
+
+
 def page_candidates(parsed: DataFrame) -> DataFrame:
     """Records parsed from pages in the landed-record layout (26 fields plus fetch_id)."""
     return parsed.select(*RECORD_COLUMNS)

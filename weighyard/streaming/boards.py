@@ -7,6 +7,7 @@ other parameters do not meet, and a table missing after a stop is built by the n
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weighyard.functions.days import DEFAULT_AS_OF, DEFAULT_HISTORY
 from weighyard.operators.customers import customer_dispatch
+from weighyard.operators.departures import DEFAULT_LIMIT
+from weighyard.operators.departures import trucks_overdue_inside as overdue
 from weighyard.operators.packers import packer_output
 from weighyard.operators.plants import plant_codes, plant_list
 from weighyard.operators.status import status_board
@@ -81,3 +84,14 @@ def dispatch_report_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     plants = plant_list(read_plants(spark, tables_dir))
     return live_table(spark, tables_dir, "dispatch_report",
                       lambda snap: report_lines(snap, plants, as_of, history), (str(as_of), history, plants), workspace)
+
+
+def trucks_overdue_inside(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, limit: dt.timedelta = DEFAULT_LIMIT,
+                          workspace: str | None = None) -> DataFrame:
+    """Warnings for trucks inside longer than `limit`, kept current as records land.
+
+    Every run judges all trucks at its `as_of`, so a warning appears once the limit has passed although no
+    record of the truck came, and goes when a newer version refutes it.
+    """
+    return live_table(spark, tables_dir, "trucks_overdue_inside", lambda snap: overdue(snap, as_of, limit),
+                      (str(as_of), limit), workspace)
