@@ -33,6 +33,8 @@ from weighyard.llm.hashing import LOWER_TABLE, TextHasher, mix, shingles
 
 _BATCH_SHINGLES = 1_000_000
 _BLOCK_SETS = 4_096
+# Text for each bucket of shingles: what a task holds at once stays the same at any size of the corpus.
+_BUCKET_BYTES = 1 << 23
 
 _PACKED = "bucket int, ids binary, sets binary, sizes binary, counts binary, high binary, low binary"
 _SCHEMA = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("ids", "sets", "sizes", "counts", "high", "low"))])
@@ -256,8 +258,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     with a null key are compared too and get a component_id if a partner has a key. Repeated keys give a
     row each.
     """
-    spark = docs.sparkSession
-    buckets = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(text)).alias("bytes")).first()["bytes"] or 0
+    buckets = max(64, size // _BUCKET_BYTES)
     kind = dict(docs.dtypes)[key]
     # A null key has no place in an array of numbers; the smallest number stands for it.
     null = -(1 << 63)
