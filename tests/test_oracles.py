@@ -112,5 +112,5 @@ def test_past_and_ingest_jobs_match_reference_sql(spark, data_dir, scratch, fold
 def test_snapshot_as_of_after_last_landing_equals_snapshot(spark, data_dir):
     tables = f"{data_dir}/odd"
     late = landing.shipment_snapshot_as_of(spark, tables, cutoff_utc=dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
-    now = jobs.snapshot(spark, tables)
+    now = landing.shipment_snapshot_job(spark, tables)
     assert Counter(tuple(map(_norm, r)) for r in late.collect()) == Counter(tuple(map(_norm, r)) for r in now.collect())
