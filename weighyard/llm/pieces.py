@@ -34,7 +34,7 @@ def cutting_places(vocabulary: list[bytes] | None = None) -> np.ndarray:
     return table
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Runs of rows that hold about `most_bytes` of text, or a single longer one."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
     part = np.cumsum(sizes) // most_bytes
@@ -82,7 +82,7 @@ class Memo:
     the memo starts anew, so its memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[pa.Array]], most: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], list[pa.Array]], most: int = 1_000_000):
         self._encode, self._most = encode, most
         self._known = pa.array([], pa.string())
         self.columns: list[pa.Array] = []

@@ -36,7 +36,7 @@ from weighyard.llm.perfect_hash import PerfectHash, perfect_hash
 #: Pairs in a vector; each takes 16 bytes on the driver and in every worker.
 MOST_PAIRS = 4_000_000
 _SEGMENT = 1 << 16
-_HELD_PAIRS = 2_000_000
+_HELD_PAIRS = 1_000_000
 
 # How the byte-level vocabulary expects texts to be split before its merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,10 +157,10 @@ def pair_counts(docs: DataFrame, tables: _Tables) -> DataFrame:
             found = aligner.align(texts)
             return [pa.array(found["failed"]), pieces.ragged(found["links"], found["n_links"])]
 
-        memo = pieces.kept_by_worker("aligned_pieces", tables.version, lambda: pieces.Memo(encode, 800_000))
+        memo = pieces.kept_by_worker("aligned_pieces", tables.version, lambda: pieces.Memo(encode, 500_000))
         held = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            for few in pieces.text_slices(batch, "text", 1 << 23):
+            for few in pieces.text_slices(batch, "text", 1 << 22):
                 cut, firsts = pieces.cut(_spaced(few.column("text")), aligner.places)
                 rows = memo.rows(cut)
                 fine = _sums(np.asarray(memo.columns[0])[rows], firsts) == 0
@@ -256,9 +256,9 @@ def _look_up(docs: DataFrame, tables: _Tables, table: PairTable, kind: str) -> D
             found |= {"n_best": _sums(best, firsts), "count_sum": _sums(counts, firsts)}
             return [pa.array(found["failed"]), found["names"], *(pa.array(found[n], pa.int64()) for n in names)]
 
-        memo = pieces.kept_by_worker("aligned_pieces", version, lambda: pieces.Memo(encode, 800_000))
+        memo = pieces.kept_by_worker("aligned_pieces", version, lambda: pieces.Memo(encode, 500_000))
         for batch in batches:
-            for few in pieces.text_slices(batch, "text", 1 << 23):
+            for few in pieces.text_slices(batch, "text", 1 << 22):
                 cut, firsts = pieces.cut(_spaced(few.column("text")), aligner.places)
                 rows = memo.rows(cut)
                 fine = _sums(np.asarray(memo.columns[0])[rows], firsts) == 0
