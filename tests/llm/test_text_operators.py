@@ -202,7 +202,7 @@ def test_urls_match_brute_force(spark):
         assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == (host, path, *want), link
 
 
-def test_neighbours_are_exact_in_small_tables_and_nearly_so_in_parts(spark):
+def test_neighbours_are_exact_in_small_tables_and_nearly_so_in_parts(spark, monkeypatch):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 8)) * 3
     made = [(i, (centres[i % 12] + rng.normal(size=8)).tolist()) for i in range(1200)]
@@ -221,5 +221,9 @@ def test_neighbours_are_exact_in_small_tables_and_nearly_so_in_parts(spark):
             found[r.query_id].append(r.vec_id)
         assert set(found) == {int(i) for i in ids if i % 100 == 0} and all(len(v) == 10 for v in found.values())
         assert np.mean([len(set(v) & set(exact(q))) / 10 for q, v in found.items()]) >= least
+    whole = neighbours.nearest(frame, F.col("vec_id") % 100 == 0, parts=1).collect()
+    monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 300)
+    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 4)
+    assert sorted(neighbours.nearest(frame, F.col("vec_id") % 100 == 0, parts=1).collect()) == sorted(whole)
     assert neighbours.nearest(frame.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0

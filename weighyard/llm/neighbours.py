@@ -25,7 +25,8 @@ MOST_PARTS = 256
 #: Share of a sampled vector's neighbours that must lie in the parts it is sent to.
 WANTED_RECALL = 0.98
 _GRAPH_NEIGHBOURS = 10
-_BLOCK_ROWS = 20_000
+#: A task compares about so many queries with about so many rows of one part.
+_BLOCK_ROWS, _BLOCK_QUERIES = 20_000, 20_000
 
 
 def _neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -147,7 +148,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
     rows = vectors.select(F.col(key).cast("bigint").alias("vec_id"), F.col(vector).cast("array<double>").alias("vec"),
                           is_query.alias("asks")).where("vec_id IS NOT NULL AND vec IS NOT NULL")
     rows = rows.where(sound & F.exists("vec", lambda x: x != 0))
-    lengths = rows.groupBy(F.size("vec").alias("d")).count().orderBy(F.desc("count"), "d").first()
+    lengths = rows.groupBy(F.size("vec").alias("d")).agg(
+        F.count(F.lit(1)).alias("count"), F.count_if("asks").alias("asking")).orderBy(F.desc("count"), "d").first()
     schema = "query_id bigint, rank int, vec_id bigint, score double"
     if lengths is None:
         return spark.createDataFrame([], schema)
@@ -186,9 +188,14 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", vect
                          lambda n, p: n + F.coalesce(size_of[p], F.lit(0)))
     visits = asked.select("query_id", "vec", "parts", F.posexplode("parts").alias("at", "part")).where(
         (F.col("at") < router.value.visits) | (before <= k)).where(lookup[F.col("part")].isNotNull())
-    visits = visits.select("query_id", "vec", "part", F.explode(F.sequence(F.lit(0), lookup[F.col("part")] - 1)).alias("block"))
-    placed = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), lookup[F.col("part")]).cast("int"))
-    found = placed.groupBy("part", "block").cogroup(visits.groupBy("part", "block")).applyInArrow(
+    # Many queries may visit one part, so they too are cut into batches, each of which meets every block of rows.
+    batches = -(-lengths["asking"] // _BLOCK_QUERIES) or 1
+    visits = visits.select("query_id", "vec", "part", F.pmod(F.xxhash64("query_id"), F.lit(batches)).cast("int").alias("batch"),
+                           F.explode(F.sequence(F.lit(0), lookup[F.col("part")] - 1)).alias("block"))
+    placed = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), lookup[F.col("part")]).cast("int")).withColumn(
+        "batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    pair = ["part", "block", "batch"]
+    found = placed.groupBy(*pair).cogroup(visits.groupBy(*pair)).applyInArrow(
         _rerank(k), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     best = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
