@@ -41,6 +41,8 @@ JOBS = {
     "truck_visit_conflicts": jobs.truck_visit_conflicts,
     "plan_fulfilment_by_day": jobs.plan_fulfilment_by_day,
     "packer_fill_weight": jobs.packer_fill_weight,
+    "turnaround_outliers": jobs.turnaround_outliers,
+    "active_customers_rolling": jobs.active_customers_rolling,
     "fetch_reconciliation": jobs.fetch_reconciliation,
     "departure_reporting_delay": jobs.departure_reporting_delay,
     "weighbridge_drift": jobs.weighbridge_drift,

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from weighyard.operators.pages import ingest_pages, page_quarantine, record_quarantine, response_records
+from weighyard.operators.pages import ingest_pages, page_quarantine, page_records, record_quarantine, response_records
 from weighyard.schema import FEED_FIELDS, PAGE_SCHEMA
 
 
@@ -166,7 +166,7 @@ def test_pages_stream_equals_brute_force_and_survives_a_rerun(spark, data_dir, s
         records = feed_pages_stream(spark, tables, workspace=scratch)
         rows = [((r.fetch_id, r.page_no, r.record_no), tuple(r[f] for f in FEED_FIELDS)) for r in records.collect()]
         assert len(rows) == len(want_records) and dict(rows) == want_records
-    root = job_root(spark, "streams/feed_pages", tables, scratch, layout=2)
+    root = job_root(spark, "streams/feed_pages", tables, scratch, layout=3)
     assert {(r.fetch_id, r.page_no) for r in page_quarantine(read_parsed(spark, root)).collect()} == want_pages
     missing = {(r.fetch_id, r.page_no, r.record_no): list(r.missing_fields)
                for r in record_quarantine(read_parsed(spark, root)).collect()}
@@ -185,3 +185,20 @@ def test_quarantine_jobs_match_brute_force(spark, data_dir, scratch, folder):
     incomplete = feed_records_incomplete(spark, tables, workspace=scratch).collect()
     assert {(r.fetch_id, r.page_no, r.record_no): list(r.missing_fields) for r in incomplete} == want_missing
     assert len(incomplete) == len(want_missing)
+
+
+def test_pages_stream_takes_repeated_pages_once_over_restarts(spark, scratch):
+    from weighyard.streaming.pages_stream import read_parsed, run_pages_stream
+
+    landing, root = f"{scratch}/pages", f"{scratch}/stream"
+    assert read_parsed(spark, root).count() == 0
+    record = json.dumps(_record("1"))
+    deliveries = [[(1, 1, f"[{record}]"), (1, 1, f"[{record}]"), (1, 2, "no JSON")],
+                  [(1, 1, f"[{record}]"), (2, 1, f"[{record},{record}]")], [], [(1, 2, "no JSON"), (2, 1, f"[{record},{record}]")]]
+    for rows in deliveries:
+        spark.createDataFrame([dict(zip(("fetch_id", "page_no", "body"), r)) for r in rows], PAGE_SCHEMA).write.mode(
+            "append").parquet(landing)
+        run_pages_stream(spark, landing, root, max_files_per_trigger=1)
+    parsed = read_parsed(spark, root)
+    assert sorted((r.fetch_id, r.page_no, r.record_no) for r in page_records(parsed).collect()) == [(1, 1, 1), (2, 1, 1), (2, 1, 2)]
+    assert [(r.fetch_id, r.page_no) for r in page_quarantine(parsed).collect()] == [(1, 2)]

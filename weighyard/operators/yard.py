@@ -1,7 +1,7 @@
 """Trucks inside the plant: how long they stay between the two weighings, and whether the
-weighbridge's recorded net weight agrees with the two weighings.
+weighbridge's recorded net weight agrees with the two weighings, and which stays were unusual.
 
-Both read the current shipment rows. Time at the plant is grouped by the day a truck left; its
+All read the current shipment rows. Time at the plant is grouped by the day a truck left; its
 quantiles are exact. Trucks are first counted by whole seconds of stay, on the map side already, so a
 plant and material with a third of all trucks is as small a group as any other.
 """
@@ -13,7 +13,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weighyard.operators.quantiles import counted_quantiles
+
 DEFAULT_TOLERANCE = Decimal("0.001")
+#: A stay is unusual this many times further from the median than half of all stays are; those count as a minute at least.
+UNUSUAL = 5
 
 
 def _seconds_inside() -> F.Column:
@@ -64,3 +68,21 @@ def weighbridge_mismatch(shipments: DataFrame, tolerance=DEFAULT_TOLERANCE) -> D
         difference.alias("difference"),
     ).where(F.col("weighout_ts").isNotNull() & (F.col("weighout_weight") > 0)
             & (F.abs(F.col("difference")) > F.lit(Decimal(tolerance))))
+
+
+def turnaround_outliers(shipments: DataFrame, times: int = UNUSUAL) -> DataFrame:
+    """Finished visits whose length is unusual for their plant and material, short or long.
+
+    The usual length is the median, and the usual distance from it the median distance, at least a minute. A few
+    extreme stays move neither. A visit more than `times` that distance from the median is listed. Columns:
+    shipment_no, plant, material, truck_number, weighin_ts, weighout_ts, stay_s, usual_s, distance_s (the usual one).
+    """
+    kind = ["plant", "material"]
+    stays = shipments.where("plant IS NOT NULL AND material IS NOT NULL AND weighout_ts > weighin_ts").select(
+        "shipment_no", *kind, "truck_number", "weighin_ts", "weighout_ts", _seconds_inside().alias("stay_s"))
+    usual = counted_quantiles(stays, kind, "stay_s", {"usual_s": (1, 2)}).drop("n")
+    compared = stays.join(usual, kind).withColumn("off_s", F.abs(F.col("stay_s") - F.col("usual_s")))
+    distance = counted_quantiles(compared, kind, "off_s", {"median_off_s": (1, 2)}).select(
+        *kind, F.greatest("median_off_s", F.lit(60)).alias("distance_s"))
+    return compared.join(distance, kind).where(F.col("off_s") > times * F.col("distance_s")).select(
+        "shipment_no", *kind, "truck_number", "weighin_ts", "weighout_ts", "stay_s", "usual_s", "distance_s")

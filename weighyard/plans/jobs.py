@@ -23,7 +23,7 @@ from weighyard.functions.days import (
 from weighyard.operators import customers as cust
 from weighyard.operators import feed_health as health
 from weighyard.operators import history as hist
-from weighyard.operators import departures, names, planning, restatement, visits, weighbridge
+from weighyard.operators import activity, departures, names, planning, restatement, visits, weighbridge
 from weighyard.operators import packers as pack
 from weighyard.operators import status as st
 from weighyard.operators.plants import plant_codes
@@ -247,6 +247,13 @@ def weighbridge_mismatch(spark: SparkSession, tables_dir: str, tolerance=None) -
     return mismatch(snapshot(spark, tables_dir), DEFAULT_TOLERANCE if tolerance is None else tolerance)
 
 
+def turnaround_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished visits whose length is unusual for their plant and material."""
+    from weighyard.operators.yard import turnaround_outliers as outliers
+
+    return outliers(snapshot(spark, tables_dir))
+
+
 def truck_queue_by_hour(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                         history: int = DEFAULT_HISTORY) -> DataFrame:
     """Per plant and full hour, the trucks planned by then but not yet weighed in."""
@@ -286,6 +293,11 @@ def dispatch_forecast(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     return departures.dispatch_forecast(snapshot(spark, tables_dir), as_of)
 
 
+def active_customers_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant and day, the customers served in the last 7 and 28 days, and those won and lost."""
+    return activity.active_customers_rolling(snapshot(spark, tables_dir))
+
+
 def weighbridge_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant and day, how far empty trucks weigh off their usual weight."""
     return weighbridge.weighbridge_drift(snapshot(spark, tables_dir))

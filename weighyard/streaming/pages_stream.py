@@ -1,48 +1,26 @@
 """Parse raw response pages continuously as they land, with both quarantines.
 
-Each micro-batch drops pages already ingested (by fetch_id and page_no) and writes what it parsed and
-the batch's page keys into one folder committed by a marker. A page delivered twice, or re-read after a restart, therefore yields its records once.
+Spark keeps the keys of the pages it has seen in the stream's state, partitioned by key, and the file sink
+logs which files each batch committed. A page delivered twice, or read again after a stop, therefore yields
+its records once, and a batch costs as much late in the stream's life as at its start.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weighyard.operators.pages import page_records, parse_pages
-from weighyard.plans.landing import COMMIT_MARKER, committed_batches
+from weighyard.operators.pages import PAGE_KEY, page_records, parse_distinct_pages
 from weighyard.schema import PAGE_SCHEMA
 from weighyard.sources import storage as store
 from weighyard.sources.feed import table_path
 from weighyard.streaming.snapshot_stream import stream_path
 
-_KEY = ["fetch_id", "page_no"]
-
-
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}-{store.new_version_name('x').split('=', 1)[1]}"
-
-
-def ingest_page_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
-    done = committed_batches(spark, root)
-    if any(b.rsplit("/", 1)[-1].startswith(f"batch={batch_id:012d}-") for b in done):
-        return
-    pages = batch.select("fetch_id", "page_no", "body")
-    if done:
-        seen = spark.read.parquet(*[f"{b}/pages" for b in done])
-        pages = pages.join(seen, _KEY, "left_anti")
-    folder = _batch_folder(root, batch_id)
-    pages.select(*_KEY).distinct().write.mode("errorifexists").parquet(f"{folder}/pages")
-    parse_pages(pages).write.mode("errorifexists").parquet(f"{folder}/parsed")
-    store.write_text_file(spark, f"{folder}/{COMMIT_MARKER}", str(batch_id))
-
 
 def read_parsed(spark: SparkSession, root: str) -> DataFrame:
     """Everything parsed so far; `weighyard.operators.pages` selects the records and quarantines from it."""
-    folders = committed_batches(spark, root)
-    if not folders:
-        return parse_pages(spark.createDataFrame([], PAGE_SCHEMA))
-    return spark.read.parquet(*[f"{b}/parsed" for b in folders])
+    none = parse_distinct_pages(spark.createDataFrame([], PAGE_SCHEMA))
+    path = f"{root}/parsed"
+    return spark.read.schema(none.schema).parquet(path) if store.path_exists(spark, path) else none
 
 
 def run_pages_stream(spark: SparkSession, landing_path: str, root: str, available_now: bool = True,
@@ -51,11 +29,9 @@ def run_pages_stream(spark: SparkSession, landing_path: str, root: str, availabl
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (
-        reader.parquet(stream_path(landing_path)).writeStream
-        .foreachBatch(lambda df, batch_id: ingest_page_batch(df, batch_id, root))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-    )
+    pages = reader.parquet(stream_path(landing_path)).select(*PAGE_KEY, "body").dropDuplicates(PAGE_KEY)
+    writer = parse_distinct_pages(pages).writeStream.format("parquet").option("path", f"{root}/parsed").option(
+        "checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -65,6 +41,6 @@ def run_pages_stream(spark: SparkSession, landing_path: str, root: str, availabl
 
 def feed_pages_stream(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Records parsed from streamed pages so far; quarantines sit beside them under the same root."""
-    root = store.job_root(spark, "streams/feed_pages", tables_dir, workspace, layout=2)
+    root = store.job_root(spark, "streams/feed_pages", tables_dir, workspace, layout=3)
     run_pages_stream(spark, table_path(tables_dir, "feed_pages"), root)
     return page_records(read_parsed(spark, root))
