@@ -76,13 +76,17 @@ def turnaround_outliers(shipments: DataFrame, times: int = UNUSUAL) -> DataFrame
     The usual length is the median, and the usual distance from it the median distance, at least a minute. A few
     extreme stays move neither. A visit more than `times` that distance from the median is listed. Columns:
     shipment_no, plant, material, truck_number, weighin_ts, weighout_ts, stay_s, usual_s, distance_s (the usual one).
+
+    Lengths are judged, not visits: equal ones are counted first, and the visits of unusual length looked up after.
     """
     kind = ["plant", "material"]
     stays = shipments.where("plant IS NOT NULL AND material IS NOT NULL AND weighout_ts > weighin_ts").select(
         "shipment_no", *kind, "truck_number", "weighin_ts", "weighout_ts", _seconds_inside().alias("stay_s"))
-    usual = counted_quantiles(stays, kind, "stay_s", {"usual_s": (1, 2)}).drop("n")
-    compared = stays.join(usual, kind).withColumn("off_s", F.abs(F.col("stay_s") - F.col("usual_s")))
-    distance = counted_quantiles(compared, kind, "off_s", {"median_off_s": (1, 2)}).select(
+    lengths = stays.groupBy(*kind, "stay_s").agg(F.count(F.lit(1)).alias("visits"))
+    usual = counted_quantiles(lengths, kind, "stay_s", {"usual_s": (1, 2)}, times="visits").drop("n")
+    compared = lengths.join(usual, kind).withColumn("off_s", F.abs(F.col("stay_s") - F.col("usual_s")))
+    distance = counted_quantiles(compared, kind, "off_s", {"median_off_s": (1, 2)}, times="visits").select(
         *kind, F.greatest("median_off_s", F.lit(60)).alias("distance_s"))
-    return compared.join(distance, kind).where(F.col("off_s") > times * F.col("distance_s")).select(
+    unusual = compared.join(distance, kind).where(F.col("off_s") > times * F.col("distance_s"))
+    return stays.join(unusual, [*kind, "stay_s"]).select(
         "shipment_no", *kind, "truck_number", "weighin_ts", "weighout_ts", "stay_s", "usual_s", "distance_s")
