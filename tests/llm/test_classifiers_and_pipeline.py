@@ -1,6 +1,7 @@
 """Held-out accuracy of the classifiers, and the stages of the corpus pipeline on the landed tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from weighyard.llm import quality, queries, toxicity
@@ -91,3 +92,15 @@ def test_stages_accept_an_empty_table(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, f"{data_dir}/odd").collect() == [], name
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    # Texts made up for the test: "vile" marks the toxic ones.
+    docs = spark.range(0, 12_000, 1, 4).selectExpr("id AS doc_id", "concat(IF(id % 2 = 1, 'vile', 'kind'), ' words ', id % 7) AS text")
+    seen, first = [], toxicity._first_weights
+    monkeypatch.setattr(toxicity, "_first_weights", lambda counts, documents, rng: seen.append(documents) or first(counts, documents, rng))
+    monkeypatch.setattr(toxicity, "SHARE_DOCUMENTS", 4_000)
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic"))
+    assert 9_000 < seen[0].sum() < 10_200  # the others are held back for the thresholds
+    wrong = docs.where((toxicity.toxicity_score(model, spark)("text") >= 0.5) != (F.col("doc_id") % 2 == 1))
+    assert wrong.count() == 0

@@ -5,10 +5,14 @@ forms of one stem share most of their vector. Filters over one, two and three ne
 max-pooled over the whole text: one strong place is enough, however long the document. Scores are shifted
 by a threshold for the language that the text's own function words show, so 0.5 is the calibrated cut in
 every language.
+
+All labelled documents take part. They are dealt into shares of bounded size; each share trains the same first
+model in a task of its own, and the trained weights are averaged. The driver only holds models, whose size is fixed.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighyard.llm.frames import Shared
+from weighyard.llm.frames import Shared, cut_lineage
 from weighyard.llm.hashing import NOT_ALNUM, TextHasher, mix
 
-#: At most so many labelled documents of each class are used to fit the model; every document is scored.
-FIT_DOCUMENTS = 4_000
+#: Labelled documents, and bytes of their text, that one task trains on.
+SHARE_DOCUMENTS, SHARE_BYTES = 16_000, 64 << 20
+#: So many labels are sent to the documents at most; more are joined by moving the documents.
+MOST_SENT = 2_000_000
 
 _BEGINNINGS = (4, 6, 8)  # bytes
 _PARTS = 1 + len(_BEGINNINGS)
@@ -91,14 +97,25 @@ class ToxicityModel:
     def logit(self, rows: np.ndarray) -> float:
         return float(self.pooled(rows)[0] @ self.out + self.out_bias)
 
+    def lines(self) -> np.ndarray:
+        """All trained weights, in lines as long as an embedding; the embeddings come first."""
+        parts = (self.embeddings, *self.filters, *self.biases, self.out, np.array([self.out_bias]))
+        flat = np.concatenate([w.ravel() for w in parts]).astype(np.float32)
+        return np.pad(flat, (0, -len(flat) % _DIMENSIONS)).reshape(-1, _DIMENSIONS)
+
+    def take_lines(self, lines: np.ndarray) -> None:
+        flat, at = lines.ravel(), 0
+        for w in (self.embeddings, *self.filters, *self.biases, self.out):
+            w[...] = flat[at:at + w.size].reshape(w.shape)
+            at += w.size
+        self.out_bias = float(flat[at])
 
-def _first_weights(documents: list[np.ndarray], labels: np.ndarray, rng) -> ToxicityModel:
+
+def _first_weights(counts: np.ndarray, documents: np.ndarray, rng) -> ToxicityModel:
     """Start the first embedding dimension from how much more often a row occurs in toxic documents, and
-    let one filter of each width read it; everything else starts at random and near zero."""
-    counts = np.zeros((2, _ROWS))
-    for rows, label in zip(documents, labels):
-        counts[label, np.unique(rows)] += 1
-    totals = np.bincount(labels, minlength=2) + 1.0
+    let one filter of each width read it; everything else starts at random and near zero. `counts` holds the
+    documents of each class with each row, `documents` those of each class."""
+    totals = documents + 1.0
     # Rows seen in few documents say little: half a document of each class is added to both counts.
     odds = np.log((counts[1] + 0.5) / totals[1]) - np.log((counts[0] + 0.5) / totals[0])
     odds *= np.minimum(counts.sum(0) / 5, 1)
@@ -113,23 +130,20 @@ def _first_weights(documents: list[np.ndarray], labels: np.ndarray, rng) -> Toxi
                          np.zeros(len(_FUNCTION_WORDS) + 1))
 
 
-def fit_cnn(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 8, seed: int = 3) -> ToxicityModel:
-    """Train by Adagrad, one document a step; the max pooling sends a gradient to a few windows only. The
-    last fifth of the documents is held back and sets the threshold of each language."""
+def train(model: ToxicityModel, documents: list[np.ndarray], labels: np.ndarray, class_weight: np.ndarray,
+          epochs: int = 8, seed: int = 3) -> None:
+    """Train by Adagrad, one document a step; the max pooling sends a gradient to a few windows only."""
     rng = np.random.default_rng(seed)
-    cut = max(1, len(documents) * 4 // 5)
-    model = _first_weights(documents[:cut], labels[:cut], rng)
     weights = [model.embeddings, *model.filters, *model.biases, model.out]
     seen = [np.full(w.shape, 1e-2, np.float32) for w in weights]
     seen_bias, n = 1e-2, len(_WIDTHS)
-    class_weight = len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1))
 
     def move(i, gradient, at=slice(None)):
         np.add.at(seen[i], at, gradient * gradient)
         np.add.at(weights[i], at, -0.03 * gradient / np.sqrt(seen[i][at]))
 
     for _ in range(epochs):
-        for d in rng.permutation(cut):
+        for d in rng.permutation(len(documents)):
             rows = documents[d]
             if not len(rows):
                 continue
@@ -153,68 +167,115 @@ def fit_cnn(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 8, se
             move(1 + 2 * n, slope * best)
             seen_bias += slope * slope
             model.out_bias -= 0.03 * slope / np.sqrt(seen_bias)
-    _calibrate(model, documents[cut:], labels[cut:])
-    return model
 
 
-def _calibrate(model: ToxicityModel, documents: list[np.ndarray], labels: np.ndarray) -> None:
+def _calibrate(model: ToxicityModel, languages: np.ndarray, logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> None:
     """For each language the logit that separates the held-back classes best; a share of clean documents
     called toxic weighs _CLEAN_FIRST times the same share of toxic ones missed. A language with fewer than
-    ten documents of either class takes the threshold of all."""
-    if not len(documents):
-        return
-    _, member = _language_rows()
-    logits = np.array([model.logit(rows) for rows in documents])
-    languages = np.array([language_of(rows, member) for rows in documents])
+    ten documents of either class takes the threshold of all. `toxic` and `clean` count the documents of a
+    language at a logit."""
 
     def best(chosen: np.ndarray) -> float:
-        z, y = logits[chosen], labels[chosen]
-        order = np.argsort(z)
-        z, y = z[order], y[order]
-        toxic, clean = max(1, y.sum()), max(1, (1 - y).sum())
+        z, at = np.unique(logits[chosen], return_inverse=True)
+        y, n = np.bincount(at, toxic[chosen]), np.bincount(at, clean[chosen])
         # Cutting before position i: the toxic below and the clean above are mistaken.
-        missed, blamed = np.concatenate(([0], np.cumsum(y))), clean - np.concatenate(([0], np.cumsum(1 - y)))
-        lost = missed / toxic + _CLEAN_FIRST * blamed / clean
+        missed, blamed = np.concatenate(([0], np.cumsum(y))), n.sum() - np.concatenate(([0], np.cumsum(n)))
+        lost = missed / y.sum() + _CLEAN_FIRST * blamed / n.sum()
         edges = np.concatenate(([z[0] - 1], (z[1:] + z[:-1]) / 2, [z[-1] + 1]))
         good = np.flatnonzero(lost <= lost.min() + 1e-9)
         return float(edges[good[len(good) // 2]])
 
-    everywhere = best(np.ones(len(labels), bool)) if 0 < labels.sum() < len(labels) else 0.0
-    model.thresholds[:] = everywhere
+    model.thresholds[:] = best(np.ones(len(logits), bool)) if toxic.sum() and clean.sum() else 0.0
     for language in range(len(model.thresholds)):
         own = languages == language
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= 10:
+        if min(toxic[own].sum(), clean[own].sum()) >= 10:
             model.thresholds[language] = best(own)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-                 fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel | None:
-    """Fit on the documents of at most about `fit_documents` keys of each class, chosen by a hash of the key.
-    Rows of `labels` without a label are left out, and of rows that share a key one text is read. Returns
-    None unless documents of both classes are found.
-
-    The keys are chosen first and sent to the documents, so no text but those of the sample moves."""
+def _labelled(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str) -> DataFrame:
+    """The labelled documents: y, text, a hash of the key, and whether they are held back for the thresholds
+    (a fifth). Of rows that share a key one text is read."""
     labels = labels.where(F.col(label).isNotNull()).select(key, (F.col(label) > 0).cast("int").alias("y"))
-    counts = {r["y"]: r["count"] for r in labels.groupBy("y").count().collect()}
-    if len(counts) < 2:
-        return None
-    limit = F.create_map(*[F.lit(v) for y, n in counts.items() for v in (y, int(min(1, fit_documents / n) * (1 << 30)))])
-    chosen = labels.where(F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1 << 30)) < limit[F.col("y")])
-    sample = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).groupBy(key).agg(
-        F.min("y").alias("y"), F.min("text").alias("text"))
+    few = labels.limit(MOST_SENT + 1).count() <= MOST_SENT
+    found = docs.select(key, F.col(text).alias("text")).join(F.broadcast(labels) if few else labels, key).groupBy(key).agg(
+        F.min("y").alias("y"), F.coalesce(F.min("text"), F.lit("")).alias("text"))
+    return cut_lineage(found.select("y", "text", F.xxhash64(F.lit("share"), key).alias("place"),
+                                    (F.pmod(F.xxhash64(F.lit("fit"), key), F.lit(5)) == 0).alias("held_back")))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = TextHasher(NOT_ALNUM)
+
+def _count_rows(examples: DataFrame) -> np.ndarray:
+    """In how many documents of each class each embedding row occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, counts = TextHasher(NOT_ALNUM), np.zeros((2, _ROWS), np.int64)
+        for batch in batches:
+            for y, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts[y, np.unique(word_rows(hasher, text.as_py()))] += 1
+        found = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (found, *counts[:, found])], ["row", "clean", "toxic"])
+
+    sums = examples.select("y", "text").mapInArrow(count, "row bigint, clean bigint, toxic bigint").groupBy("row").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, _ROWS))
+    counts[:, sums.column("row").to_numpy()] = sums.column("clean").to_numpy(), sums.column("toxic").to_numpy()
+    return counts
+
+
+def _train_shares(first: ToxicityModel, examples: DataFrame, shares: int, class_weight: np.ndarray) -> None:
+    """Train the first model on each share and give it the average of what they learned. An embedding is
+    averaged over the shares that changed it."""
+    shared, lines = Shared(examples.sparkSession, first), first.lines()
+    names = [f"w{i}" for i in range(_DIMENSIONS)]
+
+    def learn(share: pa.Table) -> pa.Table:
+        hasher, model = TextHasher(NOT_ALNUM), copy.deepcopy(shared.value)
+        pairs = sorted(zip(share.column("text").to_pylist(), share.column("y").to_pylist()))  # not the order of the tasks
+        train(model, [word_rows(hasher, text) for text, _ in pairs], np.array([y for _, y in pairs]), class_weight)
+        before, after = shared.value.lines(), model.lines()
+        moved = (before != after).any(1)
+        moved[_ROWS:] = True
+        line = np.flatnonzero(moved)
+        return pa.table([pa.array(line), *[pa.array(w.astype(float)) for w in after[line].T]], ["line", *names])
+
+    dealt = examples.select("y", "text", F.pmod("place", F.lit(shares)).alias("share"))
+    learned = dealt.groupBy("share").applyInArrow(learn, ", ".join(["line bigint", *[f"{n} double" for n in names]]))
+    found = learned.groupBy("line").agg(*[F.avg(n).alias(n) for n in names]).toArrow()
+    lines[found.column("line").to_numpy()] = np.stack([found.column(n).to_numpy() for n in names], 1)
+    first.take_lines(lines)
+
+
+def _judge(model: ToxicityModel, examples: DataFrame) -> list[np.ndarray]:
+    """Held-back documents by language and logit, to a thousandth: language, logit, toxic, clean."""
+    shared = Shared(examples.sparkSession, model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, (_, member) = TextHasher(NOT_ALNUM), _language_rows()
         for batch in batches:
-            rows = [word_rows(hasher, v.as_py()).tobytes() for v in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["y", "rows"])
-
-    found = sample.select("y", "text").mapInArrow(extract, "y int, rows binary").toArrow()
-    pairs = sorted(zip(found.column("rows").to_pylist(), found.column("y").to_pylist()))  # not the order of the tasks
-    order = np.random.default_rng(1).permutation(len(pairs))
-    documents = [np.frombuffer(pairs[i][0], np.int32).reshape(-1, _PARTS) for i in order]
-    found_labels = np.array([pairs[i][1] for i in order], int)
-    return fit_cnn(documents, found_labels) if len(np.unique(found_labels)) == 2 else None
+            rows = [word_rows(hasher, text.as_py()) for text in batch.column(1)]
+            steps = [round(1000 * min(max(shared.value.logit(r), -30), 30)) for r in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([language_of(r, member) for r in rows], pa.int32()),
+                                              pa.array(steps, pa.int32())], ["y", "language", "step"])
+
+    found = examples.select("y", "text").mapInArrow(judge, "y int, language int, step int").groupBy("language", "step").agg(
+        F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean")).toArrow()
+    language, step, toxic, clean = (found.column(n).to_numpy() for n in ("language", "step", "toxic", "clean"))
+    return [language, step / 1000, toxic, clean]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
+                 key: str = "doc_id") -> ToxicityModel | None:
+    """Fit on all documents that have a label: four fifths train the model, the others set its thresholds.
+    Returns None unless there are documents of both classes to train on."""
+    examples = _labelled(docs, labels, text, label, key)
+    fit = examples.where("NOT held_back")
+    sizes = {r.y: r for r in fit.groupBy("y").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes")).collect()}
+    if len(sizes) < 2:
+        return None
+    documents = np.array([sizes[0].n, sizes[1].n])
+    model = _first_weights(_count_rows(fit), documents, np.random.default_rng(3))
+    shares = -(-max(documents.sum() / SHARE_DOCUMENTS, (sizes[0].bytes + sizes[1].bytes) / SHARE_BYTES) // 1)
+    _train_shares(model, fit, int(max(1, shares)), documents.sum() / (2 * documents))
+    _calibrate(model, *_judge(model, examples.where("held_back")))
+    return model
 
 
 def toxicity_score(model: ToxicityModel | None, spark) -> Column:
