@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from weighyard.operators.pages import ingest_pages, page_quarantine, page_records, record_quarantine, response_records
+from weighyard.operators.pages import elements, ingest_pages, page_quarantine, page_records, record_quarantine, response_records
 from weighyard.schema import FEED_FIELDS, PAGE_SCHEMA
 
 
@@ -202,3 +202,10 @@ def test_pages_stream_takes_repeated_pages_once_over_restarts(spark, scratch):
     parsed = read_parsed(spark, root)
     assert sorted((r.fetch_id, r.page_no, r.record_no) for r in page_records(parsed).collect()) == [(1, 1, 1), (2, 1, 1), (2, 1, 2)]
     assert [(r.fetch_id, r.page_no) for r in page_quarantine(parsed).collect()] == [(1, 2)]
+
+
+def test_numbers_are_quoted_outside_of_strings_alone(spark):
+    body = r'[{"a": 780.00, "b 1": "2 \\", "c": [-3, "4\" 5", 6e7]}, 8, "9"]'
+    read = spark.createDataFrame([(body,), ('[{"a": "1}]',)], "body string").select(elements("body").alias("e")).collect()
+    assert read[0].e == [r'{"a":"780.00","b 1":"2 \\","c":["-3","4\" 5","6e7"]}', "8", "9"]
+    assert read[1].e is None
