@@ -4,12 +4,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from fixtures import record, records_frame
 
 from weighyard.functions.numbers import parse_quantity, quantity_is_malformed, to_whole
 from weighyard.functions.stamps import parse_stamp, stamp_is_malformed
 from weighyard.operators.ingest import malformed_fields, type_records
-from weighyard.schema import require_columns
+from weighyard.schema import FEED_FIELDS, require_columns
 
 STAMPS = [
     ("20240315", "143000", dt.datetime(2024, 3, 15, 14, 30), False),
@@ -171,3 +172,11 @@ def test_quantities_and_stamps_match_plain_python_on_odd_text(spark):
     for r in got:
         assert r.qty == _python_quantity(r.q), r.q
         assert r.ts == _python_stamp(r.d, r.t), (r.d, r.t)
+
+
+def test_malformed_fields_show_in_the_typed_columns(spark):
+    rows = [record(tedlr_planned_qty=q, tedlr_planning_date=d, tedlr_planning_time=t)
+            for (q, _, _), (d, t, _, _) in zip(QUANTITIES, STAMPS + STAMPS)]
+    typed = type_records(records_frame(spark, rows), {f: F.col(f) for f in FEED_FIELDS})
+    found = typed.select(malformed_fields(), malformed_fields(typed=True)).collect()
+    assert all(a == b for a, b in found) and len({tuple(a) for a, _ in found}) == 4

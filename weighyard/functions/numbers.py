@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from weighyard.schema import QTY_TYPE, SUM_TYPE
 
-# A well-formed quantity: optional minus sign, digits, optionally a point and one to three digits.
-QUANTITY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,3})?\z"
+# A well-formed quantity: optional minus sign, digits, optionally a point and one to three digits. White space
+# may surround it.
+QUANTITY_PATTERN = r"^[ \t\n\x0b\f\r]*-?[0-9]+(\.[0-9]{1,3})?[ \t\n\x0b\f\r]*\z"
 
 
 def _col(c) -> Column:
@@ -21,14 +22,18 @@ def _stripped(text) -> Column:
 
 def parse_quantity(text) -> Column:
     """Text to decimal(18,3). Surrounding white space is ignored; '' and malformed text give NULL."""
-    s = _stripped(text)
-    return F.when(s.rlike(QUANTITY_PATTERN), s.try_cast(QTY_TYPE))
+    c = _col(text)
+    return F.when(c.rlike(QUANTITY_PATTERN), c.try_cast(QTY_TYPE))
+
+
+def quantity_is_absent(text) -> Column:
+    """True where the text is NULL or blank."""
+    return _col(text).isNull() | (_stripped(text) == "")
 
 
 def quantity_is_malformed(text) -> Column:
     """True where the text is present, not blank, and not a well-formed quantity."""
-    c = _col(text)
-    return F.coalesce(c.isNotNull() & (_stripped(c) != "") & parse_quantity(c).isNull(), F.lit(False))
+    return ~quantity_is_absent(text) & parse_quantity(text).isNull()
 
 
 def null_to_zero(c, data_type=SUM_TYPE) -> Column:

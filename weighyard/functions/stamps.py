@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed stamp is exactly fourteen digits: yyyyMMddHHmmss.
-STAMP_PATTERN = r"^[0-9]{14}\z"
+STAMP_PATTERN = r"(?s)^(?:([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})|.*)\z"
 # Record creation and change times are written as yyyy-MM-dd HH:mm:ss.
 RECORD_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -26,17 +26,11 @@ def stamp_is_absent(date, time) -> Column:
     return d.isNull() | t.isNull() | ((d == "") & (t == ""))
 
 
-def _iso_text(text: Column) -> Column:
-    return F.concat(
-        F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"), F.substring(text, 7, 2),
-        F.lit(" "), F.substring(text, 9, 2), F.lit(":"), F.substring(text, 11, 2), F.lit(":"),
-        F.substring(text, 13, 2),
-    )
-
-
 def _parsed(date, time) -> Column:
-    text = F.concat(_col(date), _col(time))
-    return F.when(text.rlike(STAMP_PATTERN), _iso_text(text).try_cast("timestamp_ntz"))
+    # Text of another form loses all its characters and so gives NULL. One short expression a stamp keeps the
+    # generated code of a whole record small enough for the JVM to compile.
+    text = F.regexp_replace(F.concat(_col(date), _col(time)), STAMP_PATTERN, "$1-$2-$3 $4:$5:$6")
+    return text.try_cast("timestamp_ntz")
 
 
 def stamp_is_malformed(date, time) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighyard.functions.numbers import parse_quantity, quantity_is_malformed
-from weighyard.functions.stamps import parse_record_time, parse_stamp, stamp_is_malformed
+from weighyard.functions.numbers import parse_quantity, quantity_is_absent, quantity_is_malformed
+from weighyard.functions.stamps import parse_record_time, parse_stamp, stamp_is_absent, stamp_is_malformed
 from weighyard.schema import (
     QUANTITY_COLUMNS,
     RECORD_TIME_COLUMNS,
@@ -46,12 +46,21 @@ def type_records(records: DataFrame, extra: dict[str, Column] | None = None) ->
     return records.select(*[expr.alias(name) for name, expr in exprs.items()])
 
 
-def malformed_fields() -> Column:
+def malformed_fields(typed: bool = False) -> Column:
     """Names of the feed fields whose text is malformed, as an array (empty if none). A malformed stamp
-    names both its date and its time field, since they only mean something together."""
-    checks = [F.when(stamp_is_malformed(*parts), F.lit(part)) for parts in STAMP_COLUMNS.values() for part in parts]
-    checks += [F.when(quantity_is_malformed(field), F.lit(field)) for field in QUANTITY_COLUMNS.values()]
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    names both its date and its time field, since they only mean something together.
+
+    With `typed`, the rows hold the typed columns beside the feed fields: a value that is there but has a NULL
+    column is malformed, and nothing is parsed again.
+    """
+    stamps = {parts: ~stamp_is_absent(*parts) & F.col(name).isNull() if typed else stamp_is_malformed(*parts)
+              for name, parts in STAMP_COLUMNS.items()}
+    quantities = {field: ~quantity_is_absent(field) & F.col(name).isNull() if typed else quantity_is_malformed(field)
+                  for name, field in QUANTITY_COLUMNS.items()}
+    checks = [F.when(bad, F.lit(part)) for parts, bad in stamps.items() for part in parts]
+    checks += [F.when(bad, F.lit(field)) for field, bad in quantities.items()]
+    named = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return F.when(F.coalesce(*checks).isNotNull(), named).otherwise(F.array().cast("array<string>"))
 
 
 def stamp_malformed_any() -> Column:

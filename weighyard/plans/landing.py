@@ -30,7 +30,7 @@ from weighyard.operators.pages import (
 )
 from weighyard.operators.snapshot import shipment_snapshot, snapshot_as_of
 from weighyard.plans import versions
-from weighyard.schema import RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
+from weighyard.schema import FEED_FIELDS, RECORD_COLUMNS, RECORD_SCHEMA, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
 from weighyard.sources import storage as store
 from weighyard.sources.feed import read_feed_fetches, read_feed_pages, read_shipment_records, table_path
 
@@ -65,11 +65,13 @@ def ingest_records(records: DataFrame, root: str) -> DataFrame:
         ingested = _batch_fetches(spark, done).groupBy("fetch_id").agg(F.max_by("rows", "batch").alias("rows"))
         whole = _rows_by_fetch(records).join(ingested, ["fetch_id", "rows"], "left_semi")
         new = new.join(whole, "fetch_id", "left_anti").select(*RECORD_COLUMNS)
-    bad = malformed_fields()
     name = store.new_version_name("batch")
     batch = f"{root}/{name}"
-    type_records(new, {"malformed_fields": bad, "delivered": F.when(F.size(bad) > 0, F.struct(*RECORD_COLUMNS)),
-                       "batch": F.lit(name)}).write.mode("errorifexists").parquet(f"{batch}/typed")
+    # Each value is parsed once: what is malformed shows in the typed columns.
+    typed = type_records(new, {f: F.col(f) for f in FEED_FIELDS}).withColumn("malformed_fields", malformed_fields(typed=True))
+    typed.select(*SHIPMENT_COLUMNS, "malformed_fields",
+                 F.when(F.size("malformed_fields") > 0, F.struct(*RECORD_COLUMNS)).alias("delivered"),
+                 F.lit(name).alias("batch")).write.mode("errorifexists").parquet(f"{batch}/typed")
     _rows_by_fetch(spark.read.parquet(f"{batch}/typed")).withColumn("batch", F.lit(name)).write.parquet(f"{batch}/fetches")
     _commit(spark, batch)
     return read_typed(spark, root)
