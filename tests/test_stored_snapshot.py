@@ -4,6 +4,7 @@ import datetime as dt
 
 from weighyard.operators.snapshot import shipment_snapshot
 from weighyard.plans import jobs, landing
+from weighyard.plans.versions import newest_versions
 from weighyard.schema import SHIPMENT_COLUMNS
 from weighyard.sources.feed import read_feed_fetches, read_shipment_records
 
@@ -49,3 +50,8 @@ def test_report_location_holds_one_report_after_two_runs(spark, data_dir, scratc
     published = spark.read.parquet(path.rsplit("/", 1)[0])
     titles = [r.cells[0] for r in published.where("section = 0").collect()]
     assert titles == ["Dispatch Status for 14-03-2024 at 10:00"] and lines > 10
+
+
+def test_newest_versions_move_once(spark, data_dir):
+    newest = newest_versions(read_shipment_records(spark, f"{data_dir}/sf0.001"))
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

@@ -21,12 +21,15 @@ from weighyard.sources import storage as store
 
 def newest_versions(records: DataFrame) -> DataFrame:
     """The typed versions that may be their shipment's current one: those of the greatest modified_at (an
-    unparsable one is lowest), one for each fetch. Repeats are reduced before the rows move."""
+    unparsable one is lowest), one for each fetch.
+
+    The rank comes first: Spark then drops older versions before any row moves, and the rows that are left move
+    once, since both steps find a shipment's rows together."""
     typed = type_records(records.select(*TYPED_FIELDS, "fetch_id"))
-    one = typed.groupBy("shipment_no", "modified_at", "fetch_id").agg(F.max(F.struct(*SETTLING)).alias("_v"))
     newest = Window.partitionBy("shipment_no").orderBy(F.col("modified_at").desc_nulls_last())
-    kept = one.withColumn("_rank", F.rank().over(newest)).where("_rank = 1")
-    return kept.select("shipment_no", "fetch_id", "modified_at", "_v.*").select(*SHIPMENT_COLUMNS)
+    kept = typed.withColumn("_rank", F.rank().over(newest)).where("_rank = 1")
+    one = kept.groupBy("shipment_no", "modified_at", "fetch_id").agg(F.max(F.struct(*SETTLING)).alias("_v"))
+    return one.select("shipment_no", "fetch_id", "modified_at", "_v.*").select(*SHIPMENT_COLUMNS)
 
 
 def add_records(spark: SparkSession, root: str, records: DataFrame, applied: DataFrame | None = None) -> None:
