@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 from weighyard.functions.days import PLANT_UTC_OFFSET, plant_date, whole_seconds_between
 from weighyard.operators.ingest import quantity_malformed_any, stamp_malformed_any, type_records
 from weighyard.schema import RECORD_COLUMNS
+from weighyard.sources.storage import ensure_checkpoint_dir
+
+
+#: So many row hashes (8 bytes each) are sent to the rows at most; more are joined by moving the rows.
+MOST_SENT = 4_000_000
+
+
+def duplicate_rows(records: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """Landed rows occurring two or more times, identical in every column, with their copies.
+
+    Rows are wide and few are repeated. So their hashes are counted first, and only rows whose hash occurs again
+    are moved and compared in full.
+    """
+    hashed = records.select(*RECORD_COLUMNS, F.xxhash64(*RECORD_COLUMNS).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    ensure_checkpoint_dir(records.sparkSession)
+    again = again.checkpoint()
+    candidates = hashed.join(F.broadcast(again) if again.count() <= most_sent else again, "_hash", "left_semi")
+    return candidates.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
 
 
 def distinct_rows_with_copies(records: DataFrame) -> DataFrame:
@@ -15,11 +34,6 @@ def distinct_rows_with_copies(records: DataFrame) -> DataFrame:
     return records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def duplicate_rows(records: DataFrame) -> DataFrame:
-    """Landed rows occurring two or more times, identical in every column, with their copies."""
-    return distinct_rows_with_copies(records).where(F.col("copies") >= 2)
-
-
 def feed_quality_by_fetch(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per fetch that landed records: rows, repeats, malformed stamps and quantities, missing keys.
 
