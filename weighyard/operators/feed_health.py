@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighyard.functions.days import PLANT_UTC_OFFSET, plant_date, whole_seconds_between
@@ -15,6 +15,14 @@ from weighyard.sources.storage import ensure_checkpoint_dir
 MOST_SENT = 4_000_000
 
 
+def row_digest() -> Column:
+    """SHA-256 of a landed row: equal for rows identical in every column, NULL equal to NULL. The lengths come
+    first, so no two different rows give the same text."""
+    texts = [F.col(c).cast("string") for c in RECORD_COLUMNS]
+    lengths = F.concat_ws(",", *[F.coalesce(F.octet_length(t).cast("string"), F.lit("-")) for t in texts])
+    return F.unhex(F.sha2(F.concat_ws("", lengths, F.lit(":"), *texts), 256))
+
+
 def duplicate_rows(records: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
     """Landed rows occurring two or more times, identical in every column, with their copies.
 
@@ -29,29 +37,22 @@ def duplicate_rows(records: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
     return candidates.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
 
 
-def distinct_rows_with_copies(records: DataFrame) -> DataFrame:
-    """Each distinct landed row (all columns, NULL equal to NULL) with its number of copies."""
-    return records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def feed_quality_by_fetch(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per fetch that landed records: rows, repeats, malformed stamps and quantities, missing keys.
 
-    Rows are first collapsed to distinct rows with their copy counts (the flags depend on the
-    row only), so the per-fetch roll-up reads one row per distinct record.
+    All but the repeats are counted where the rows are read; for the repeats, a digest of each row moves.
     """
-    distinct = distinct_rows_with_copies(records)
     missing_key = (
         F.col("tedlr_plant").isNull() | F.col("tedlr_division").isNull()
         | F.col("tedlr_customer_name").isNull() | F.col("tedlr_material_description").isNull()
     )
-    copies = F.col("copies")
-    per_fetch = distinct.groupBy("fetch_id").agg(
-        F.sum(copies).alias("n_rows"),
-        (F.sum(copies) - F.count(F.lit(1))).alias("repeated_rows"),
-        F.sum(F.when(stamp_malformed_any(), copies).otherwise(0)).alias("malformed_stamp_rows"),
-        F.sum(F.when(quantity_malformed_any(), copies).otherwise(0)).alias("malformed_qty_rows"),
-        F.sum(F.when(missing_key, copies).otherwise(0)).alias("missing_key_rows"),
+    rows = F.count(F.lit(1))
+    per_fetch = records.groupBy("fetch_id").agg(
+        rows.alias("n_rows"),
+        (rows - F.count_distinct(row_digest())).alias("repeated_rows"),
+        F.count_if(stamp_malformed_any()).alias("malformed_stamp_rows"),
+        F.count_if(quantity_malformed_any()).alias("malformed_qty_rows"),
+        F.count_if(missing_key).alias("missing_key_rows"),
     )
     landed = fetches.where(F.col("landing") == "records").select("fetch_id", "requested_at")
     counts = ["n_rows", "repeated_rows", "malformed_stamp_rows", "malformed_qty_rows", "missing_key_rows"]
