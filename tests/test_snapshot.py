@@ -5,7 +5,7 @@ import random
 
 from fixtures import record, records_frame
 
-from weighyard.operators.snapshot import shipment_snapshot, snapshot_as_of
+from weighyard.operators.snapshot import for_records, shipment_snapshot, snapshot_as_of
 from weighyard.schema import FETCH_SCHEMA
 
 UTC = dt.timezone.utc
@@ -99,3 +99,22 @@ def test_differing_ties_settle_on_typed_values(spark):
     snap = shipment_snapshot(records_frame(spark, rows), _fetches(spark)).collect()
     got = {r.shipment_no: (r.plant, None if r.planned_qty is None else float(r.planned_qty), r.weighin_ts) for r in snap}
     assert got == {no: values for no, (_, values) in best.items()}
+
+
+def test_records_move_once_whatever_the_planner_broadcasts(spark):
+    """The log is sent to the records even if the planner would rather deal both out by fetch."""
+    rows = [record(tedlr_shipment_no="A", fetch_id=f, modifiedon="2024-03-01 10:00:00", tedlr_plant=str(f)) for f in (1, 2, 5, 9)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        snap = snapshot_as_of(records_frame(spark, rows), _fetches(spark), dt.datetime(2024, 3, 1, 3, 0, tzinfo=UTC))
+        assert snap._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert [r.plant for r in snap.collect()] == ["2"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_log_too_long_to_send_gives_the_same_join(spark):
+    log = _fetches(spark).select("fetch_id")
+    records = spark.range(1, 10).withColumnRenamed("id", "fetch_id")
+    sent, moved = (sorted(r.fetch_id for r in records.join(for_records(log, most), "fetch_id").collect()) for most in (6, 5))
+    assert sent == moved == [1, 2, 3, 4, 5, 6]

@@ -23,11 +23,22 @@ from weighyard.schema import SHIPMENT_COLUMNS, TYPED_FIELDS
 #: The columns that settle rows tied on modified_at, requested_at and fetch_id, in the order they are compared.
 SETTLING = [c for c in SHIPMENT_COLUMNS if c not in ("shipment_no", "fetch_id", "modified_at")]
 RANK = ["modified_at", "requested_at", "fetch_id", *SETTLING]
+#: So many fetches of the log are sent to the records at most; with more, the records are moved to the log.
+MOST_FETCHES = 2_000_000
+
+
+def for_records(log: DataFrame, most_sent: int = MOST_FETCHES) -> DataFrame:
+    """Rows of the fetch log (few and narrow columns), ready to be joined to landed records.
+
+    A fetch delivers hundreds of wide records. So the log is sent to them: dealing the records out by fetch would
+    sort them all once more, and part the versions of a shipment before the older ones are dropped.
+    """
+    return F.broadcast(log) if log.count() <= most_sent else log
 
 
 def with_requested_at(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add the requested_at of each row's fetch (NULL when the fetch is unknown)."""
-    return rows.join(fetches.select("fetch_id", "requested_at"), "fetch_id", "left")
+    return rows.join(for_records(fetches.select("fetch_id", "requested_at")), "fetch_id", "left")
 
 
 def latest_shipments(typed: DataFrame, fetches: DataFrame, extra=()) -> DataFrame:
@@ -50,7 +61,7 @@ def shipment_snapshot(records: DataFrame, fetches: DataFrame, extra=None) -> Dat
 def landed_by(records: DataFrame, fetches: DataFrame, cutoff_utc) -> tuple[DataFrame, DataFrame]:
     """Records and fetches restricted to fetches whose data had landed at or before `cutoff_utc`."""
     landed = fetches.where(F.col("landed_at") <= F.lit(cutoff_utc))
-    kept = records.join(landed.select("fetch_id"), "fetch_id", "left_semi")
+    kept = records.join(for_records(landed.select("fetch_id")), "fetch_id", "left_semi")
     return kept, landed
 
 
