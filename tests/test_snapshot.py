@@ -5,6 +5,10 @@ import random
 
 from fixtures import record, records_frame
 
+from weighyard.operators.changes import shipment_version_changes
+from weighyard.operators.feed_health import late_rows
+from weighyard.operators.known_history import shipment_history
+from weighyard.operators.restatement import dispatch_restatement
 from weighyard.operators.snapshot import for_records, shipment_snapshot, snapshot_as_of
 from weighyard.schema import FETCH_SCHEMA
 
@@ -118,3 +122,15 @@ def test_a_log_too_long_to_send_gives_the_same_join(spark):
     records = spark.range(1, 10).withColumnRenamed("id", "fetch_id")
     sent, moved = (sorted(r.fetch_id for r in records.join(for_records(log, most), "fetch_id").collect()) for most in (6, 5))
     assert sent == moved == [1, 2, 3, 4, 5, 6]
+
+
+def test_no_job_deals_whole_records_out_by_fetch(spark):
+    """The stored snapshot behind the boards and the customer table, and the histories of shipments."""
+    records = records_frame(spark, [record(tedlr_shipment_no="A", fetch_id=1, modifiedon="2024-03-01 10:00:00")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (shipment_snapshot, shipment_history, dispatch_restatement, shipment_version_changes, late_rows):
+            plan = job(records, _fetches(spark))._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, job.__name__
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weighyard.functions.days import PLANT_UTC_OFFSET, as_datetime
 from weighyard.functions.stamps import parse_stamp
 from weighyard.operators.quantiles import counted_quantiles
+from weighyard.operators.snapshot import for_records
 from weighyard.schema import STAMP_COLUMNS
 
 DEFAULT_LIMIT = dt.timedelta(hours=4)
@@ -33,7 +34,8 @@ def departure_reporting_delay(shipments: DataFrame, records: DataFrame, fetches:
     complete_at (the latest first report).
     """
     reported = records.where(parse_stamp(*STAMP_COLUMNS["weighout_ts"]).isNotNull()).select(
-        F.col("tedlr_shipment_no").alias("shipment_no"), "fetch_id").join(fetches.select("fetch_id", "landed_at"), "fetch_id")
+        F.col("tedlr_shipment_no").alias("shipment_no"), "fetch_id").join(
+        for_records(fetches.select("fetch_id", "landed_at")), "fetch_id")
     first = reported.groupBy("shipment_no").agg(F.min("landed_at").alias("first_report"))
     departed = shipments.where("weighout_ts IS NOT NULL AND plant IS NOT NULL").select(
         "shipment_no", "plant", "weighout_ts").join(first, "shipment_no", "left")

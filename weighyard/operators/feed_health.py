@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weighyard.functions.days import PLANT_UTC_OFFSET, plant_date, whole_seconds_between
 from weighyard.operators.ingest import quantity_malformed_any, stamp_malformed_any, type_records
+from weighyard.operators.snapshot import with_requested_at
 from weighyard.schema import RECORD_COLUMNS
 from weighyard.sources.storage import ensure_checkpoint_dir
 
@@ -70,7 +71,7 @@ def late_rows(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     typed = type_records(records).select("shipment_no", "fetch_id", "modified_at") \
         .where(F.col("modified_at").isNotNull())
-    typed = typed.join(fetches.select("fetch_id", "requested_at"), "fetch_id", "left")
+    typed = with_requested_at(typed, fetches)
     versions = typed.where(F.col("requested_at").isNotNull()).distinct()
     earlier = (
         Window.partitionBy("shipment_no").orderBy(F.unix_micros("requested_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighyard.operators.ingest import type_records
-from weighyard.operators.snapshot import RANK
+from weighyard.operators.snapshot import RANK, for_records
 from weighyard.schema import SHIPMENT_COLUMNS, TYPED_FIELDS
 
 
@@ -21,7 +21,7 @@ def shipment_history(records: DataFrame, fetches: DataFrame) -> DataFrame:
     the version that was current from each landing on.
     """
     log = fetches.select("fetch_id", "requested_at", F.col("landed_at").alias("known_from"))
-    typed = type_records(records.select(*TYPED_FIELDS, "fetch_id")).join(log, "fetch_id")
+    typed = type_records(records.select(*TYPED_FIELDS, "fetch_id")).join(for_records(log), "fetch_id")
     landed = typed.groupBy("shipment_no", "known_from").agg(F.max(F.struct(*RANK)).alias("_newest"))
     in_time = Window.partitionBy("shipment_no").orderBy("known_from")
     current = landed.select("shipment_no", "known_from", F.max("_newest").over(

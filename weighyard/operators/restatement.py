@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weighyard.functions.days import plant_date
 from weighyard.functions.numbers import sum_or_zero
 from weighyard.operators.ingest import type_records
-from weighyard.operators.snapshot import RANK
+from weighyard.operators.snapshot import RANK, for_records
 from weighyard.schema import TYPED_FIELDS
 
 
@@ -26,7 +26,7 @@ def dispatch_restatement(records: DataFrame, fetches: DataFrame) -> DataFrame:
     # A record landed exactly at midnight still belongs to the day that ends there.
     log = fetches.select("fetch_id", "requested_at",
                          plant_date(F.col("landed_at") - F.expr("INTERVAL '0.000001' SECOND")).alias("_since"))
-    typed = type_records(records.select(*TYPED_FIELDS, "fetch_id")).join(log, "fetch_id", "left")
+    typed = type_records(records.select(*TYPED_FIELDS, "fetch_id")).join(for_records(log), "fetch_id", "left")
     newest = typed.groupBy("shipment_no", "_since").agg(F.max(F.struct(*RANK)).alias("_newest"))
     by_landing = Window.partitionBy("shipment_no").orderBy(F.col("_since").asc_nulls_last())
     current = newest.select(
